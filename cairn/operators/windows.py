@@ -91,3 +91,30 @@ def top_k(df: DataFrame, partition_by: Sequence[str], order: Sequence[Column], k
     """
     w = Window.partitionBy(*partition_by).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
+
+
+def cumulative(
+    df: DataFrame, order: Sequence[Column], sums: Sequence[str], suffix: str = "_cum", num_partitions: int | None = None
+) -> DataFrame:
+    """Running totals of ``sums`` along a global ``order`` without a single-task window.
+
+    Rows are range-partitioned and sorted (checkpointed once, as in
+    :func:`numbered`); each range is summed locally and shifted by the
+    totals of the earlier ranges.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+        .withColumn("_pid", F.spark_partition_id())
+    )
+    totals = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col("_pid").alias("_opid"), *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_o_{c}") for c in sums]
+    )
+    local_w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select("*", *[F.sum(c).over(local_w).alias(f"_l_{c}") for c in sums])
+    joined = local.join(F.broadcast(offsets), F.col("_pid") == F.col("_opid"))
+    return joined.select(*df.columns, *[(F.col(f"_o_{c}") + F.col(f"_l_{c}")).alias(f"{c}{suffix}") for c in sums])
