@@ -1,11 +1,12 @@
 """Feature preparation: encoding, scaling, splitting, sampling and resampling.
 
-Statistics a row needs (means, extremes, counts) are computed once and read
-as scalar subqueries, never by cross joins or driver loops over rows.
+Statistics a row needs (means, extremes, counts) are computed by one
+aggregate and applied as constants: a handful of numbers, never rows.
 """
 
 from __future__ import annotations
 
+import decimal
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,23 +17,17 @@ from cairn.operators.windows import numbered
 from cairn.session import bounded_broadcast
 
 
-def _n_half_up(share: float, n: Column) -> Column:
-    """round(share * n), half up, computed in decimals."""
-    return F.floor(F.lit(str(share)).cast("decimal(12,6)") * n + F.lit(0.5)).cast("bigint")
-
-
 def split_by_hash(df: DataFrame, key: str, test_share: float, seed: int, name: str = "split") -> DataFrame:
     """Add ``name`` = 'test' for the first round(test_share * n) rows by (hash key, key), else 'train'.
 
     The order is a global sort done by range partitions, so no task holds
     more than its range.
     """
-    n = df.select(F.count(F.lit(1))).scalar()
+    n = df.count()
+    n_test = int(decimal.Decimal(str(test_share)) * n + decimal.Decimal("0.5"))
     keyed = df.withColumn("_h", hash_key(key, seed))
     ranked = numbered(keyed, [F.col("_h").asc(), F.col(key).asc()], name="_pos")
-    return ranked.withColumn(name, F.when(F.col("_pos") <= _n_half_up(test_share, n), "test").otherwise("train")).drop(
-        "_h", "_pos"
-    )
+    return ranked.withColumn(name, F.when(F.col("_pos") <= n_test, "test").otherwise("train")).drop("_h", "_pos")
 
 
 def sample_by_hash(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
@@ -72,12 +67,11 @@ def standard_scale(df: DataFrame, cols: Sequence[str], stats_from: DataFrame | N
     ``stats_from`` (default ``df``) supplies the mean and deviation, e.g. the training rows.
     """
     src = stats_from if stats_from is not None else df
-    stats = src.select(F.struct(*[F.avg(c).alias(f"m_{c}") for c in cols],
-                                *[F.stddev_pop(c).alias(f"s_{c}") for c in cols])).scalar()
+    stats = src.select(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
     out = df
     for c in cols:
-        m = stats.getField(f"m_{c}")
-        s = stats.getField(f"s_{c}")
+        m = F.lit(stats[f"m_{c}"]).cast("double")
+        s = F.lit(stats[f"s_{c}"]).cast("double")
         out = out.withColumn(c, F.when(F.col(c).isNull(), None).when(s == 0, F.lit(0.0))
                              .otherwise((F.col(c) - m) / s).cast("double"))
     return out
@@ -86,12 +80,12 @@ def standard_scale(df: DataFrame, cols: Sequence[str], stats_from: DataFrame | N
 def minmax_scale(df: DataFrame, cols: Sequence[str], stats_from: DataFrame | None = None) -> DataFrame:
     """(x - min) / (max - min) per column, 0 for a constant column; NULL stays NULL."""
     src = stats_from if stats_from is not None else df
-    stats = src.select(F.struct(*[F.min(c).cast("double").alias(f"lo_{c}") for c in cols],
-                                *[F.max(c).cast("double").alias(f"hi_{c}") for c in cols])).scalar()
+    stats = src.select(*[F.min(c).cast("double").alias(f"lo_{c}") for c in cols],
+                       *[F.max(c).cast("double").alias(f"hi_{c}") for c in cols]).first()
     out = df
     for c in cols:
-        lo = stats.getField(f"lo_{c}")
-        hi = stats.getField(f"hi_{c}")
+        lo = F.lit(stats[f"lo_{c}"]).cast("double")
+        hi = F.lit(stats[f"hi_{c}"]).cast("double")
         out = out.withColumn(c, F.when(F.col(c).isNull(), None).when(hi == lo, F.lit(0.0))
                              .otherwise((F.col(c) - lo) / (hi - lo)).cast("double"))
     return out
@@ -100,20 +94,20 @@ def minmax_scale(df: DataFrame, cols: Sequence[str], stats_from: DataFrame | Non
 def impute_mode(df: DataFrame, cols: Sequence[str], stats_from: DataFrame | None = None) -> DataFrame:
     """Fill NULLs with the column's most frequent value (the smallest on ties)."""
     src = stats_from if stats_from is not None else df
-    modes = src.select(F.struct(*[F.mode(c, deterministic=True).alias(c) for c in cols])).scalar()
+    modes = src.select(*[F.mode(c, deterministic=True).alias(c) for c in cols]).first()
     out = df
     for c in cols:
-        out = out.withColumn(c, F.coalesce(F.col(c), modes.getField(c)))
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(modes[c]).cast(df.schema[c].dataType)))
     return out
 
 
 def impute_median(df: DataFrame, cols: Sequence[str], stats_from: DataFrame | None = None) -> DataFrame:
     """Fill NULLs with the column's median."""
     src = stats_from if stats_from is not None else df
-    meds = src.select(F.struct(*[F.median(c).alias(c) for c in cols])).scalar()
+    meds = src.select(*[F.median(c).alias(c) for c in cols]).first()
     out = df
     for c in cols:
-        out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), meds.getField(c)))
+        out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(meds[c]).cast("double")))
     return out
 
 
