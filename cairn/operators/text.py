@@ -64,10 +64,11 @@ def bag_of_words(df: DataFrame, key: str, text: str, size: int = 1000, vocab_fro
 
 
 def assemble_text(df: DataFrame, doc: str, order: Sequence[str], text: str) -> DataFrame:
-    """(doc, text, fragments): fragments in ``order``, each followed by a newline, concatenated."""
+    """(doc, text, fragments): fragments in ``order`` (NULLs last), each followed by a newline, concatenated."""
     frags = df.filter(F.col(text).isNotNull())
+    keys = [x for i, c in enumerate(order) for x in (F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_k{i}"))]
     agg = frags.groupBy(doc).agg(
-        F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(text).alias("_t")))).alias("_f"),
+        F.array_sort(F.collect_list(F.struct(*keys, F.col(text).alias("_t")))).alias("_f"),
         F.count(F.lit(1)).alias("fragments"),
     )
     return agg.select(doc, F.array_join(F.transform("_f", lambda s: F.concat(s["_t"], F.lit("\n"))), "").alias(text),
