@@ -140,7 +140,7 @@ def season_batting_table(deliveries: DataFrame, matches: DataFrame) -> DataFrame
     """Season batting aggregates per player with one ranking over all seasons by runs."""
     rows = distinct_deliveries(deliveries, ["batter", "batsman_run", "extra_type", "player_out"])
     per_match = rows.groupBy("id", "batter").agg(
-        F.count_distinct("innings").alias("inns"),
+        F.size(F.collect_set("innings")).cast("bigint").alias("inns"),
         F.count_if(F.col("player_out") == F.col("batter")).alias("outs"),
         F.sum("batsman_run").cast("bigint").alias("runs"),
         F.count_if(F.col("extra_type").isin(FACED_IN_SEASON_TABLE)).alias("bf"),
@@ -180,11 +180,11 @@ def bowling_spells(deliveries: DataFrame) -> DataFrame:
         F.col("extra_type").isNotNull() & ~F.col("extra_type").isin(NOT_BOWLED),
     )
     return rows.groupBy("id", "bowler").agg(
-        F.count_distinct("innings").alias("inns"),
+        F.size(F.collect_set("innings")).cast("bigint").alias("inns"),
         F.count_if(F.col("kind").isin(BOWLER_WICKETS)).alias("wk"),
         F.count_if(F.col("player_out") != "NA").alias("outs"),
         F.sum("total_run").cast("bigint").alias("runs"),
-        F.count_distinct("overs").alias("ov"),
+        F.size(F.collect_set("overs")).cast("bigint").alias("ov"),
         F.sum("iswicketdelivery").alias("dels"),
         F.min("battingteam").alias("battingteam"),
     )
