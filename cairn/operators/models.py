@@ -249,6 +249,18 @@ def mlp_predict(model, labels: Sequence[int], df: DataFrame, vec: str) -> DataFr
     return out.withColumn("predicted", F.element_at(back, F.col("prediction").cast("int") + 1)).drop("features")
 
 
+def parallel_map(fn, items, workers: int = 8) -> list:
+    """``[fn(x) for x in items]`` with the fits submitted from ``workers`` threads.
+
+    Each call runs its own Spark jobs; the scheduler interleaves them, as
+    ``CrossValidator(parallelism=...)`` does, so small fits keep all cores busy.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(fn, items))
+
+
 def sample_grid(space: dict[str, Sequence], n: int, seed: int) -> list[dict]:
     """``n`` distinct combinations drawn uniformly from a parameter grid, reproducibly."""
     combos = [dict(zip(space, vals)) for vals in _product(list(space.values()))]

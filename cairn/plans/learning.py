@@ -7,6 +7,7 @@ Every split is the hash split of ``cairn.operators.features.split_by_hash``
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, predict_batch_udf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,14 +172,15 @@ def propensity_workflow(spark: SparkSession, tables_dir: str) -> DataFrame:
                        (p >= 0.5).cast("int").alias("prediction"))
 
 
+def _accuracy(pred: DataFrame, label: str = "y", col: str = "prediction") -> float:
+    return float(pred.select(F.avg((F.col(label) == F.col(col)).cast("double"))).first()[0])
+
+
 def _fold_accuracy(train: DataFrame, fit, folds: int) -> float:
-    accs = []
-    for f in range(folds):
-        fit_rows = train.filter(F.col("fold") != f)
-        val = train.filter(F.col("fold") == f)
-        pred = fit(fit_rows, val)
-        accs.append(pred.select(F.avg((F.col("y") == F.col("prediction")).cast("double"))).first()[0])
-    return float(np.mean(accs))
+    """Mean validation accuracy over the folds, the folds fitted concurrently."""
+    def one(f: int) -> float:
+        return _accuracy(fit(train.filter(F.col("fold") != f), train.filter(F.col("fold") == f)))
+    return float(np.mean(mx.parallel_map(one, range(folds), workers=folds)))
 
 
 def grid_search(spark: SparkSession, tables_dir: str, grid=(0.01, 0.1, 1.0, 10.0), folds: int = 4) -> DataFrame:
@@ -190,7 +192,7 @@ def grid_search(spark: SparkSession, tables_dir: str, grid=(0.01, 0.1, 1.0, 10.0
     def fitter(C):
         return lambda fit_rows, val: mx.score(mx.logistic(fit_rows, APPROVAL, "y", C), val, APPROVAL)
 
-    results = [(C, _fold_accuracy(train, fitter(C), folds)) for C in grid]
+    results = mx.parallel_map(lambda C: (C, _fold_accuracy(train, fitter(C), folds)), list(grid), workers=len(grid))
     best = min(results, key=lambda r: (-r[1], r[0]))[0]
     test_acc = fitter(best)(train, test).select(F.avg((F.col("y") == F.col("prediction")).cast("double"))).first()[0]
     out = [(float(C), m, C == best, float(test_acc) if C == best else None) for C, m in results]
@@ -202,13 +204,14 @@ def random_search(spark: SparkSession, tables_dir: str, n_iter: int = 10, folds:
     rows = approval_rows(spark, tables_dir).withColumn("fold", F.pmod(hash_key("Loan_ID", SEED), F.lit(folds)))
     train, _ = _train_test(rows.checkpoint(eager=True))
     space = {"trees": [50, 100, 200], "depth": [3, 5, 8, 12], "min_leaf": [1, 2, 5]}
-    results = []
-    for p in mx.sample_grid(space, n_iter, SEED):
-        def fit(fit_rows, val, p=p):
+    def evaluate(p: dict) -> tuple:
+        def fit(fit_rows, val):
             m = mx.random_forest_classifier(fit_rows, APPROVAL, "y", trees=p["trees"], seed=SEED, depth=p["depth"],
                                             min_leaf=p["min_leaf"])
             return mx.score(m, val, APPROVAL)
-        results.append((p["trees"], p["depth"], p["min_leaf"], _fold_accuracy(train, fit, folds)))
+        return (p["trees"], p["depth"], p["min_leaf"], _fold_accuracy(train, fit, folds))
+
+    results = mx.parallel_map(evaluate, mx.sample_grid(space, n_iter, SEED), workers=4)
     best = max(range(len(results)), key=lambda i: (results[i][3], -i))
     out = [(*r, i == best) for i, r in enumerate(results)]
     return spark.createDataFrame(out, "trees int, depth int, min_leaf int, mean_cv_accuracy double, best boolean")
@@ -219,15 +222,22 @@ def seed_sweep(spark: SparkSession, tables_dir: str, seeds: int = 1000, trees: i
     rows = approval_rows(spark, tables_dir).withColumn("fold", F.pmod(hash_key("Loan_ID", SEED), F.lit(4)))
     rows = rows.checkpoint(eager=True)
     train, test = _train_test(rows)
-    fit_rows, val = train.filter("fold <> 0").cache(), train.filter("fold = 0").cache()
-    accs = []
-    for s in range(seeds):
-        m = mx.random_forest_classifier(fit_rows, APPROVAL, "y", trees=trees, seed=s, depth=5)
-        accs.append(mx.score(m, val, APPROVAL).select(F.avg((F.col("y") == F.col("prediction")).cast("double")))
-                    .first()[0])
+    # Size the cached inputs to their data (about 100k rows per partition), so
+    # the many small fits do not pay for empty tasks.
+    parts = max(1, -(-train.count() // 100_000))
+    fit_rows = mx.assemble(train.filter("fold <> 0"), APPROVAL).coalesce(parts).cache()
+    val = mx.assemble(train.filter("fold = 0"), APPROVAL).coalesce(parts).cache()
+
+    def forest(s: int):
+        return RandomForestClassifier(featuresCol="features", labelCol="y", numTrees=trees, seed=s, maxDepth=5
+                                      ).fit(fit_rows)
+
+    def val_accuracy(s: int) -> float:
+        return _accuracy(forest(s).transform(val))
+
+    accs = mx.parallel_map(val_accuracy, range(seeds), workers=8)
     chosen = max(range(seeds), key=lambda s: (accs[s], -s))
-    m = mx.random_forest_classifier(fit_rows, APPROVAL, "y", trees=trees, seed=chosen, depth=5)
-    test_acc = mx.score(m, test, APPROVAL).select(F.avg((F.col("y") == F.col("prediction")).cast("double"))).first()[0]
+    test_acc = _accuracy(forest(chosen).transform(mx.assemble(test, APPROVAL)))
     fit_rows.unpersist()
     val.unpersist()
     out = [(s, float(accs[s]), s == chosen, float(test_acc) if s == chosen else None) for s in range(seeds)]
