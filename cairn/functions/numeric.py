@@ -43,3 +43,25 @@ def round_half_even(x: Column | str, scale: int = 0) -> Column:
 def safe_ratio(num: Column | str, den: Column | str) -> Column:
     """``num / den`` as a double, NULL when the divisor is 0 or NULL."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
+
+
+def round_values(x: Column | str, mode: str = "half_up", scale: int = 0) -> Column:
+    """floor, ceil, half_up (SQL) or half_even (NumPy and pandas) rounding."""
+    c = _col(x)
+    if mode == "floor":
+        return F.floor(c * 10**scale) / 10**scale if scale else F.floor(c)
+    if mode == "ceil":
+        return F.ceil(c * 10**scale) / 10**scale if scale else F.ceil(c)
+    if mode == "half_even":
+        return F.bround(c, scale)
+    return F.round(c, scale)
+
+
+def affine(x: Column | str, divisor: float = 1.0, offset: float = 0.0) -> Column:
+    """x / divisor + offset, e.g. rings + 1.5 or age / 100."""
+    return _col(x) / divisor + offset
+
+
+def coerce_numeric(x: Column | str, dtype: str = "double") -> Column:
+    """Cast text to a number; unreadable text such as '?' gives NULL."""
+    return _col(x).try_cast(dtype)

@@ -73,3 +73,36 @@ def terms(c: Column | str, stop_words: Sequence[str] = ENGLISH_STOP_WORDS) -> Co
     stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
     found = F.regexp_extract_all(_col(c), F.lit(TERM), 0)
     return F.filter(found, lambda t: ~F.array_contains(stops, t))
+
+
+def drop_short_words(c: Column | str, min_len: int = 4) -> Column:
+    """Split on whitespace, keep tokens of at least ``min_len`` characters, rejoin with spaces."""
+    return F.array_join(F.filter(F.split(_col(c), WHITESPACE), lambda t: F.length(t) >= min_len), " ")
+
+
+def remove_stopwords(tokens: Column | str, words: Sequence[str] = ENGLISH_STOP_WORDS) -> Column:
+    """Drop stop words from a token array, keeping order and repeats."""
+    stops = F.array(*[F.lit(w) for w in sorted(set(words))])
+    return F.filter(_col(tokens), lambda t: ~F.array_contains(stops, t))
+
+
+def concat_columns(*parts: Column | str, sep: str | None = None) -> Column:
+    """Concatenate text (NULL in any part gives NULL), optionally with a separator."""
+    cols = [_col(p) for p in parts]
+    if sep is None:
+        return F.concat(*cols)
+    joined = cols[0]
+    for c in cols[1:]:
+        joined = F.concat(joined, F.lit(sep), c)
+    return joined
+
+
+def parse_json(c: Column | str, schema) -> Column:
+    """Fields of a JSON object with a declared schema (NULL for text that is not such an object)."""
+    return F.from_json(_col(c), schema)
+
+
+def parse_name_value_list(c: Column | str) -> Column:
+    """A ``[{"name": ..., "value": ...}]`` JSON list as a map of name to value."""
+    entries = F.from_json(_col(c), "array<struct<name:string,value:string>>")
+    return F.map_from_entries(F.filter(entries, lambda e: e["name"].isNotNull()))

@@ -85,3 +85,53 @@ def csv_sink(df: DataFrame, path: str, header: bool = True, sep: str = ",", mode
 def tsv_sink(df: DataFrame, path: str, mode: str = "append") -> None:
     """Headerless tab-separated files."""
     csv_sink(df, path, header=False, sep="\t", mode=mode)
+
+
+def catalog_scan(spark: SparkSession, table: str, db: str | None = None) -> DataFrame:
+    """A table by catalog name."""
+    return spark.table(f"{db}.{table}" if db else table)
+
+
+def csv_scan_named(spark: SparkSession, path: str, names: Sequence[str], types: Sequence[str] | None = None) -> DataFrame:
+    """Headerless CSV whose columns the caller names (all text unless ``types`` are given)."""
+    kinds = list(types) if types else ["string"] * len(names)
+    schema = T.StructType([T.StructField(n, _simple_type(k)) for n, k in zip(names, kinds)])
+    return csv_scan(spark, path, schema, header=False)
+
+
+def _simple_type(kind: str) -> T.DataType:
+    return {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(),
+            "date": T.DateType(), "timestamp": T.TimestampType()}[kind]
+
+
+def tensor_scan(spark: SparkSession, path: str, column: str, length: int) -> DataFrame:
+    """Labelled tensors stored as flat float arrays; rows whose array is not ``length`` long are dropped."""
+    from cairn.functions.tensors import valid_tensor
+
+    df = spark.read.parquet(path)
+    return df.filter(valid_tensor(column, length))
+
+
+def json_records(df: DataFrame, cols: Sequence[str], key: str, out: str = "record") -> DataFrame:
+    """(key, JSON object of ``cols``) with every value as text and NULL as ''."""
+    from pyspark.sql import functions as F
+
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in cols]
+    return df.select(key, F.to_json(F.struct(*fields)).alias(out))
+
+
+def table_append(df: DataFrame, table: str) -> None:
+    """Create the catalog table or append to it."""
+    df.write.mode("append").saveAsTable(table)
+
+
+def drop_tables(spark: SparkSession, names: Sequence[str]) -> None:
+    """Drop catalog tables if they exist."""
+    for name in names:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def load_files(spark: SparkSession, path: str, table: str, sep: str = ",") -> None:
+    """Append delimited files to an existing catalog table, binding columns by position."""
+    schema = spark.table(table).schema
+    csv_scan(spark, path, schema, header=False, sep=sep).write.insertInto(table)
