@@ -209,14 +209,14 @@ def vote_every_k(neighbours: DataFrame, k_max: int) -> DataFrame:
 
 def kmeans_best_of(df: DataFrame, vec: str, k: int, starts: int, seed: int, max_iter: int = 300):
     """k-means from ``starts`` seeded starts; the fit with the lowest inertia is returned."""
-    data = df.select("*", array_to_vector(F.col(vec)).alias("features"))
-    best = None
-    for i in range(starts):
+    data = df.select("*", array_to_vector(F.col(vec)).alias("features")).cache()
+
+    def start(i: int):
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-12, featuresCol="features").fit(data)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    return best[1], data
+        return model.summary.trainingCost, i, model
+
+    fits = parallel_map(start, range(starts), workers=min(starts, 8))
+    return min(fits, key=lambda f: (f[0], f[1]))[2], data
 
 
 def assign_clusters(model, data: DataFrame, key: str) -> DataFrame:
