@@ -184,3 +184,20 @@ def compare_models(predictions: DataFrame, model: str, label: str, pred: str) ->
     return predictions.groupBy(model).agg(
         F.count(F.lit(1)).alias("n"), F.avg((F.col(label) == F.col(pred)).cast("double")).alias("accuracy")
     )
+
+
+def clusters_to_classes(df: DataFrame, cluster: str, label: str, mapping: dict | None = None,
+                        tie_break: Column | None = None, out: str = "mapped_class") -> DataFrame:
+    """Map each cluster to a class: the given ``mapping``, else the most frequent label among its rows.
+
+    Ties go to the row that sorts first by ``tie_break`` (default: the smallest label). The
+    cluster-to-class table has one row per cluster, so it is broadcast.
+    """
+    if mapping is not None:
+        m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+        return df.withColumn(out, F.element_at(m, F.col(cluster)))
+    counts = df.groupBy(cluster, label).agg(F.count(F.lit(1)).alias("_c"))
+    order = [F.col("_c").desc(), tie_break if tie_break is not None else F.col(label).asc()]
+    w = Window.partitionBy(cluster).orderBy(*order)
+    major = counts.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select(cluster, F.col(label).alias(out))
+    return df.join(F.broadcast(major), cluster, "left")

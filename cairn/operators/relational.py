@@ -207,3 +207,24 @@ def rank_global(df: DataFrame, order: Sequence[Column], name: str = "POS") -> Da
 def sequence_number(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "seq") -> DataFrame:
     """Position of each row within a small group (e.g. balls of one innings)."""
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))
+
+
+def select_by_type(df: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The columns whose type name (``string``, ``double``, ...) is one of ``kinds``, driven by the schema."""
+    return df.select(*[f.name for f in df.schema.fields if f.dataType.simpleString() in set(kinds)])
+
+
+def slice_frame(df: DataFrame, order: Sequence[Column], skip_rows: int = 0, first_col: int = 0,
+                last_col: int | None = None) -> DataFrame:
+    """Skip the first ``skip_rows`` rows in ``order`` and keep columns by position [first_col, last_col)."""
+    cols = df.columns[first_col:last_col]
+    ranked = numbered(df, order, (), "_row")
+    return ranked.filter(F.col("_row") > skip_rows).select(*cols)
+
+
+def join_broadcast(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner",
+                   max_rows: int = 1_000_000) -> DataFrame:
+    """Join a dimension that is broadcast only if it has at most ``max_rows`` rows, else shuffled."""
+    from cairn.session import bounded_broadcast
+
+    return fact.join(bounded_broadcast(dim, max_rows), on, how)

@@ -374,10 +374,9 @@ def cluster_diagnosis_workflow(spark: SparkSession, tables_dir: str) -> DataFram
     df = df.withColumn("v", F.array(*feats))
     model, data = mx.kmeans_best_of(df, "v", 2, 10, SEED)
     assigned = mx.assign_clusters(model, data, "Loan_ID").join(df.select("Loan_ID", "Loan_Status"), "Loan_ID")
-    counts = assigned.groupBy("cluster", "Loan_Status").agg(F.count(F.lit(1)).alias("c"))
-    major = counts.groupBy("cluster").agg(
-        F.max_by("Loan_Status", F.struct(F.col("c"), (F.col("Loan_Status") == "N").cast("int"))).alias("mapped_class"))
-    return assigned.join(major, "cluster").groupBy("cluster", "mapped_class").agg(
+    mapped = metrics.clusters_to_classes(assigned, "cluster", "Loan_Status",
+                                         tie_break=(F.col("Loan_Status") == "N").desc())
+    return mapped.groupBy("cluster", "mapped_class").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("Loan_Status") != F.col("mapped_class")).alias("errors")
     ).withColumn("error_rate", F.col("errors") / F.col("rows"))
 

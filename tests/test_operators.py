@@ -57,3 +57,22 @@ def test_text_helpers_and_lemmas(spark):
     assert out[1] == ["the", "cat", "were", "run", "fast"]
     m = spark.createDataFrame([('[{"name": "a", "value": "1"}]',)], "j string").select(parse_name_value_list("j"))
     assert m.first()[0] == {"a": "1"}
+
+
+def test_select_slice_and_broadcast_join(spark):
+    df = spark.createDataFrame([(3, "c", 1.0), (1, "a", 2.0), (2, "b", 3.0)], "id int, s string, x double")
+    assert rel.select_by_type(df, ["string"]).columns == ["s"]
+    sliced = rel.slice_frame(df, [F.col("id")], skip_rows=1, first_col=1)
+    assert sorted(tuple(r) for r in sliced.collect()) == [("b", 3.0), ("c", 1.0)]
+    dim = spark.createDataFrame([(1, "one")], "id int, name string")
+    assert [tuple(r) for r in rel.join_broadcast(df, dim, "id").select("id", "name").collect()] == [(1, "one")]
+
+
+def test_clusters_to_classes(spark):
+    from cairn.operators.metrics import clusters_to_classes
+
+    df = spark.createDataFrame([(0, "Y"), (0, "Y"), (0, "N"), (1, "N"), (1, "Y")], "cluster int, label string")
+    got = {r.cluster: r.mapped_class for r in clusters_to_classes(df, "cluster", "label").collect()}
+    assert got == {0: "Y", 1: "N"}
+    fixed = {r.cluster: r.mapped_class for r in clusters_to_classes(df, "cluster", "label", {0: "4", 1: "2"}).collect()}
+    assert fixed == {0: "4", 1: "2"}
