@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.dates import DAY_MONTH_YEAR, format_date, parse_date
 from cairn.functions.numeric import ratio_half_up
-from cairn.operators.windows import first_crossing, numbered, running_sum
+from cairn.operators.windows import first_crossing, numbered, running_sum, top_k
 from cairn.session import work_path
 from cairn.sources.files import csv_scan, csv_sink_partitioned
 from cairn.sources.tables import read_table
@@ -226,6 +226,25 @@ def runs_conceded_table(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     return ranked.select("POS", "Player", "Ov", "Runs", "Wkts", "SR", "Against", "venue", "MatchDate", "season")
 
 
+def venue_leaders(deliveries: DataFrame, matches: DataFrame, k: int = 10) -> DataFrame:
+    """Per venue, the ``k`` batters with the most runs over all seasons, with innings, balls and strike rate.
+
+    Per-innings rows are aggregated per (venue, batter) and ranked with a
+    row-number filter, so each task keeps only ``k`` batters per venue
+    before the final shuffle.
+    """
+    venues = distinct_matches(matches).select("id", "venue")
+    per = (
+        batting_innings(deliveries).join(venues, "id")
+        .groupBy("venue", F.col("batter").alias("Player"))
+        .agg(F.count(F.lit(1)).alias("Inns"), F.sum("Runs").alias("Runs"), F.sum("BF").alias("BF"),
+             F.max("Runs").alias("HS"))
+        .withColumn("SR", ratio_half_up("Runs", "BF", factor=100).cast("decimal(10,2)"))
+    )
+    top = top_k(per, ["venue"], [F.col("Runs").desc(), F.col("Player").asc()], k, name="POS")
+    return top.select("venue", F.col("POS").cast("int"), "Player", "Inns", "Runs", "BF", "HS", "SR")
+
+
 def season_reach(deliveries: DataFrame, matches: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct batters, bowlers and matches per season (HyperLogLog++), exact delivery count."""
     seasons = distinct_matches(matches).select("id", "season")
@@ -298,6 +317,12 @@ def most_runs_conceded(spark: SparkSession, tables_dir: str, out: str | None = N
     return publish_report(spark, runs_conceded_table(d, m), "most_runs_conceded", out)
 
 
+def venue_batting_leaders(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ten leading run scorers at each venue over all seasons."""
+    d, m = _inputs(spark, tables_dir)
+    return venue_leaders(d, m, k)
+
+
 def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct batters, bowlers and matches per season over all deliveries."""
     d, m = _inputs(spark, tables_dir)
@@ -408,3 +433,17 @@ SELECT CAST(row_number() OVER (PARTITION BY season ORDER BY runs DESC, sp.id, bo
        CASE WHEN outs = 0 THEN 0.0 ELSE ov * 6.0 / outs END AS SR, bt AS Against, venue, MatchDate, season
 FROM sp JOIN md ON sp.id = md.id
 """
+
+VENUE_BATTING_LEADERS_SQL = _JOINED_SQL + """
+, inn AS (
+  SELECT id, batter, sum(batsman_run) AS runs, count(*) AS bf
+  FROM d WHERE extra_type IS NOT NULL AND extra_type <> 'wides' GROUP BY id, batter),
+v AS (
+  SELECT venue, batter AS Player, count(*) AS Inns, sum(runs) AS Runs, sum(bf) AS BF, max(runs) AS HS
+  FROM inn JOIN m ON inn.id = m.id GROUP BY venue, batter),
+r AS (SELECT *, row_number() OVER (PARTITION BY venue ORDER BY Runs DESC, Player) AS POS FROM v)
+SELECT venue, CAST(POS AS INTEGER) AS POS, Player, CAST(Inns AS BIGINT) AS Inns, CAST(Runs AS BIGINT) AS Runs,
+       CAST(BF AS BIGINT) AS BF, CAST(HS AS BIGINT) AS HS,
+       CAST(CAST((20000 * Runs + BF) // (2 * BF) AS DECIMAL(18,0)) / 100 AS DECIMAL(10,2)) AS SR
+FROM r WHERE POS <= 10
+"""

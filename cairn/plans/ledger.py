@@ -101,6 +101,17 @@ def ledger_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_json(parquet_ledger(spark, tables_dir))
 
 
+def monthly_totals(ledger: DataFrame) -> DataFrame:
+    """Postings per account and month: number of legs and total amount (decimal, exact)."""
+    return ledger.groupBy("acc_no", F.trunc("txn_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("legs"), F.sum("txn_amt").cast("decimal(28,6)").alias("total"))
+
+
+def ledger_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly number and sum of posted legs per account in the ledger of the numeric feed."""
+    return monthly_totals(parquet_ledger(spark, tables_dir))
+
+
 def approx_quartiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of sale amounts per month, with the exact row count.
 
@@ -172,3 +183,5 @@ SEARCH_DATE_RANGE_SQL = ("WITH g AS (" + _LEDGER_SQL + ") SELECT * FROM g WHERE
 LEDGER_JSON_RECORDS_SQL = ("WITH g AS (" + _LEDGER_SQL + ") SELECT txn_id, CAST(json_object("
                            + ", ".join(f"'{c}', coalesce(CAST({c} AS VARCHAR), '')" for c in LEDGER_COLUMNS)
                            + ") AS VARCHAR) AS record FROM g")
+LEDGER_MONTHLY_TOTALS_SQL = ("WITH g AS (" + _LEDGER_SQL + ") SELECT acc_no, CAST(date_trunc('month', txn_date) AS DATE)"
+                             " AS month, count(*) AS legs, CAST(sum(txn_amt) AS DECIMAL(28,6)) AS total FROM g GROUP BY 1, 2")
