@@ -150,3 +150,31 @@ def ingest_sales_folder(spark: SparkSession, landing: str, accounts: DataFrame,
              .option("checkpointLocation", f"{root}/checkpoint/{mapping.feed}").trigger(availableNow=True).start())
         _run(q)
     return store.result()
+
+
+# --- The final result of the message stream stated in SQL (DuckDB), used to test the job ---
+
+POST_MESSAGE_STREAM_SQL = """
+WITH ok AS (
+  SELECT json_extract_string(body, '$.tn_rf_id') AS tn_rf_id, json_extract_string(body, '$.Txn_no') AS Txn_no,
+         json_extract_string(body, '$.tn_dt') AS tn_dt,
+         TRY_CAST(json_extract_string(body, '$.amt') AS DOUBLE) AS amt,
+         TRY_CAST(json_extract_string(body, '$.gst') AS DOUBLE) AS gst,
+         TRY_CAST(json_extract_string(body, '$.excise_duty') AS DOUBLE) AS excise_duty
+  FROM sale_messages
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.tn_rf_id') = 'VARCHAR'),
+s AS (SELECT DISTINCT * FROM ok),
+v AS (SELECT *, count(*) OVER (PARTITION BY tn_rf_id) AS nv FROM s),
+l AS (SELECT tn_rf_id AS ref, Txn_no AS voucher_code, tn_dt, nv, 'Product Sales' AS acc_name, amt AS amount FROM v
+      UNION ALL SELECT tn_rf_id, Txn_no, tn_dt, nv, 'Goods and Service Tax', gst FROM v
+      UNION ALL SELECT tn_rf_id, Txn_no, tn_dt, nv, 'Excise Duty', excise_duty FROM v),
+a AS (SELECT acc_name, min(acc_no) AS acc_no FROM accounts GROUP BY acc_name),
+p AS (SELECT l.*, a.acc_no, CAST(try_strptime(substr(tn_dt, 1, 16), '%Y-%m-%d %H:%M') AS DATE) AS txn_date
+      FROM l LEFT JOIN a USING (acc_name))
+SELECT sha256('message|' || ref || '|' || acc_name) AS txn_id, voucher_code, 'C' AS txn_type, txn_date, acc_no,
+       CAST(amount AS DECIMAL(18,6)) AS txn_amt, '1' AS source_system_id, ref AS source_system_txn_id, acc_name,
+       CASE WHEN nv > 1 THEN 'conflict' WHEN txn_date IS NULL THEN 'bad_date'
+            WHEN txn_date > DATE '2024-12-31' THEN 'future_date' WHEN acc_no IS NULL THEN 'unknown_account'
+            WHEN amount IS NULL THEN 'missing_amount' END AS reject_reason
+FROM p
+"""
