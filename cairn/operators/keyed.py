@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Change operations, compared exactly; other values are ignored.
@@ -49,30 +49,44 @@ def apply_changes(
     insert adds a key only if it is absent at that moment; update replaces the
     fields of a present key (NULLs included); delete removes a present key.
 
-    The sequential rule reduces to two facts per change: whether the key is
-    present just before it (set by the last earlier insert or delete, else by
-    the starting master), and whether it sets values (an insert on an absent
-    key or an update on a present one). The final row of a key is then the
-    values of its last value-setting change, or its starting values.
+    The sequential rule needs no per-key ordered scan. After the last delete
+    of a key (or from the start, if it has none) the key is absent until the
+    first later insert, which sets its values; every update after that insert
+    sets them again, and later inserts change nothing. A key with no delete
+    that starts in the master is present throughout, so only its updates set
+    values. The job is therefore two grouped aggregates, each combined
+    map-side, joined back by key: a key holding a large share of all changes
+    is reduced in every task before the shuffle instead of sorted in one.
     """
     op = F.col(op_col)
-    ch = changes.filter(op.isin(list(OPS))).select(key, op_col, *fields, *order)
-    start = master.select(key, F.lit(True).alias("_start"))
-    ch = ch.join(start, key, "left")
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    presence = F.when(op == "insert", F.lit(True)).when(op == "delete", F.lit(False))
-    before = F.coalesce(F.last(presence, ignorenulls=True).over(w), F.col("_start"), F.lit(False))
-    ch = ch.withColumn("_before", before)
-    sets = ((op == "insert") & ~F.col("_before")) | ((op == "update") & F.col("_before"))
-    when_ordered: Column = F.struct(*order)
+    at = F.struct(*order)
+    ch = changes.filter(op.isin(list(OPS))).select(key, op_col, *fields, at.alias("_at"))
+    last_delete = ch.filter(op == "delete").groupBy(key).agg(F.max("_at").alias("_del"))
+    ch = ch.join(
+        last_delete.withColumnRenamed(key, "_dkey"), F.col(key).eqNullSafe(F.col("_dkey")), "left"
+    ).drop("_dkey")
+    after = F.col("_del").isNull() | (F.col("_at") > F.col("_del"))
+    insert_at = F.when(after & (op == "insert"), F.col("_at"))
+    update_at = F.when(after & (op == "update"), F.col("_at"))
+    values = F.struct(*fields)
     summary = ch.groupBy(key).agg(
-        F.max_by(presence, F.when(presence.isNotNull(), when_ordered)).alias("_present"),
-        F.max_by(F.struct(*fields), F.when(sets, when_ordered)).alias("_values"),
+        F.max(F.col("_del").isNotNull()).alias("_deleted"),
+        F.min(insert_at).alias("_ins_at"),
+        F.min_by(values, insert_at).alias("_ins"),
+        F.max(update_at).alias("_upd_at"),
+        F.max_by(values, update_at).alias("_upd"),
     )
     merged = master.withColumn("_in_master", F.lit(True)).join(summary, key, "full_outer")
-    present = F.coalesce(F.col("_present"), F.col("_in_master"), F.lit(False))
-    values = [
-        F.when(F.col("_values").isNotNull(), F.col("_values").getField(f)).otherwise(F.col(f)).alias(f)
+    from_start = ~F.coalesce(F.col("_deleted"), F.lit(False)) & F.coalesce(F.col("_in_master"), F.lit(False))
+    present = from_start | F.col("_ins_at").isNotNull()
+    # From the start: the last update, else the stored values. From an insert:
+    # the last update if it came after that insert, else the insert.
+    use_update = F.col("_upd_at").isNotNull() & (from_start | (F.col("_upd_at") > F.col("_ins_at")))
+    out = [
+        F.when(use_update, F.col("_upd").getField(f))
+        .when(from_start, F.col(f))
+        .otherwise(F.col("_ins").getField(f))
+        .alias(f)
         for f in fields
     ]
-    return merged.filter(present).select(key, *values)
+    return merged.filter(present).select(key, *out)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.functions.dates import parse_clock_with_ignored_meridiem, parse_day_mon_yy
@@ -110,13 +110,16 @@ def leg_id(feed: str, ref: Column, acc_name: Column) -> Column:
 def distinct_sales(rows: DataFrame, mapping: FeedMapping) -> DataFrame:
     """Sales with identical content counted once, and the number of differing versions per reference.
 
-    Rows are partitioned once by reference; the de-duplication and the
-    version count both reuse that partitioning.
+    Repeated rows are dropped map-side before the shuffle (the shuffle is on
+    the whole row, not the reference), and versions are counted with a
+    combined aggregate joined back by reference, so a reference repeated
+    in a large share of all rows is never gathered into one task.
     """
     content = list(mapping.content) or rows.columns
-    distinct = rows.select(*content).repartition(mapping.ref).distinct()
-    versions = F.count(F.lit(1)).over(Window.partitionBy(mapping.ref))
-    return distinct.withColumn("_versions", versions)
+    distinct = rows.select(*content).distinct()
+    versions = distinct.groupBy(F.col(mapping.ref).alias("_vref")).agg(F.count(F.lit(1)).alias("_versions"))
+    joined = distinct.join(versions, F.col(mapping.ref).eqNullSafe(F.col("_vref")), "inner")
+    return joined.drop("_vref")
 
 
 def sale_legs(rows: DataFrame, mapping: FeedMapping, accounts: DataFrame, as_of: str) -> DataFrame:

@@ -91,6 +91,24 @@ def test_apply_changes_equals_sequential_fold(spark, data_root):
         assert sorted(tuple(r) for r in got.collect()) == want
 
 
+def test_apply_changes_with_one_hot_key_equals_fold(spark):
+    # made-up accounts and changes: one key carries most changes, with repeated
+    # inserts, deletes, updates on absent keys and NULL field values
+    rnd = random.Random(11)
+    start = [dict(acc_no=k, acc_name=f"n{k}", acc_type="A", acc_desc=None) for k in ("K0", "K2", "K4")]
+    changes = []
+    for i in range(600):
+        k = "K0" if rnd.random() < 0.6 else f"K{rnd.randint(1, 6)}"
+        changes.append(dict(change_id=i, acc_no=k, op=rnd.choice(["insert", "update", "delete", "upsert"]),
+                            acc_name=rnd.choice([None, f"v{i}"]), acc_type=rnd.choice("ALI"), acc_desc=None,
+                            changed_at=datetime.datetime(2024, 1, 1) + datetime.timedelta(minutes=rnd.randint(0, 200))))
+    acc = spark.createDataFrame([tuple(r[f] for f in SCHEMAS["accounts"].fieldNames()) for r in start], SCHEMAS["accounts"])
+    ch = spark.createDataFrame([tuple(r[f] for f in SCHEMAS["account_changes"].fieldNames()) for r in changes],
+                               SCHEMAS["account_changes"]).repartition(7)
+    got = apply_changes(acc, ch, "acc_no", account_jobs.ACCOUNT_FIELDS, ["changed_at", "change_id"])
+    assert sorted(tuple(r) for r in got.collect()) == _fold(start, changes)
+
+
 def test_change_stream_equals_batch_in_any_order(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
     acc = read_table(spark, tables, "accounts")
