@@ -15,7 +15,7 @@ from cairn.operators.text import tag_entities
 from cairn.operators.windows import cumulative, numbered
 from cairn.plans import accounts as account_jobs
 from cairn.plans import cricket, ledger
-from cairn.sources.snapshots import KeyedTable
+from cairn.sources.snapshots import KeyedTable, first_per_key
 from cairn.sources.tables import SCHEMAS, read_table
 from cairn.streaming.accounts import change_source, maintain_master
 from cairn.streaming.postings import message_source, post_message_stream_to
@@ -109,6 +109,19 @@ def test_apply_changes_with_one_hot_key_equals_fold(spark):
     assert sorted(tuple(r) for r in got.collect()) == _fold(start, changes)
 
 
+def test_first_per_key_keeps_smallest_order(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["a", "a", "a", "b", None]), rnd.choice([None, *range(30)]), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, o int, i int").repartition(6)
+    got = sorted((tuple(r) for r in first_per_key(df, ["k"], ["o", "i"]).collect()), key=repr)
+    best = {}
+    for k, o, i in rows:
+        rank = (o is not None, o if o is not None else 0, i)
+        if k not in best or rank < best[k][0]:
+            best[k] = (rank, (k, o, i))
+    assert got == sorted((v[1] for v in best.values()), key=repr)
+
+
 def test_change_stream_equals_batch_in_any_order(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
     acc = read_table(spark, tables, "accounts")
