@@ -245,6 +245,37 @@ def venue_leaders(deliveries: DataFrame, matches: DataFrame, k: int = 10) -> Dat
     return top.select("venue", F.col("POS").cast("int"), "Player", "Inns", "Runs", "BF", "HS", "SR")
 
 
+def partnerships(deliveries: DataFrame, matches: DataFrame, k: int = 10) -> DataFrame:
+    """Per season, the ``k`` highest partnerships: the runs a pair of batters added together in one innings.
+
+    A partnership counts every run scored while the pair was at the crease,
+    extras included; Balls counts the deliveries faced (not wides). The pair
+    is named in name order, so the striker and non-striker roles merge.
+    Deliveries are aggregated per (match, innings, pair) in one combined
+    aggregate over the match-partitioned rows, then ranked per season with a
+    row-number filter that keeps ``k`` rows per task before the final shuffle.
+    """
+    rows = distinct_deliveries(
+        deliveries, ["batter", "non_striker", "extra_type", "total_run", "battingteam"],
+        F.col("batter").isNotNull() & F.col("non_striker").isNotNull(),
+    )
+    faced = F.col("extra_type").isNotNull() & ~F.col("extra_type").isin(NOT_FACED)
+    per = (
+        rows.groupBy(
+            "id", "innings",
+            F.least("batter", "non_striker").alias("Batter1"), F.greatest("batter", "non_striker").alias("Batter2"),
+        )
+        .agg(F.sum("total_run").alias("Runs"), F.count(F.when(faced, 1)).alias("Balls"),
+             F.min("battingteam").alias("Team"))
+    )
+    joined = with_match_details(per, matches, "Team", batting=True)
+    order = [F.col("Runs").desc(), F.col("Balls").asc(), F.col("id").asc(), F.col("innings").asc(),
+             F.col("Batter1").asc(), F.col("Batter2").asc()]
+    top = top_k(joined, ["season"], order, k, name="POS")
+    return top.select("season", F.col("POS").cast("int"), "Batter1", "Batter2", "Runs", "Balls", "Team", "Against",
+                      "venue", "MatchDate")
+
+
 def season_reach(deliveries: DataFrame, matches: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct batters, bowlers and matches per season (HyperLogLog++), exact delivery count."""
     seasons = distinct_matches(matches).select("id", "season")
@@ -323,6 +354,12 @@ def venue_batting_leaders(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return venue_leaders(d, m, k)
 
 
+def partnership_records(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ten highest partnerships of each season."""
+    d, m = _inputs(spark, tables_dir)
+    return partnerships(d, m, k)
+
+
 def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct batters, bowlers and matches per season over all deliveries."""
     d, m = _inputs(spark, tables_dir)
@@ -447,3 +484,21 @@ SELECT venue, CAST(POS AS INTEGER) AS POS, Player, CAST(Inns AS BIGINT) AS Inns,
        CAST(CAST((20000 * Runs + BF) // (2 * BF) AS DECIMAL(18,0)) / 100 AS DECIMAL(10,2)) AS SR
 FROM r WHERE POS <= 10
 """
+
+PARTNERSHIP_RECORDS_SQL = _JOINED_SQL + """
+, p AS (
+  SELECT id, innings, least(batter, non_striker) AS Batter1, greatest(batter, non_striker) AS Batter2,
+         sum(total_run) AS Runs,
+         count(*) FILTER (WHERE extra_type IS NOT NULL AND extra_type <> 'wides') AS Balls,
+         min(battingteam) AS Team
+  FROM d WHERE batter IS NOT NULL AND non_striker IS NOT NULL
+  GROUP BY id, innings, least(batter, non_striker), greatest(batter, non_striker)),
+r AS (
+  SELECT p.*, md.season, md.venue, md.MatchDate,
+         CASE WHEN Team = team1 THEN team2 ELSE team1 END AS Against,
+         row_number() OVER (PARTITION BY season ORDER BY Runs DESC, Balls, p.id, innings, Batter1, Batter2) AS POS
+  FROM p JOIN md ON p.id = md.id)
+SELECT season, CAST(POS AS INTEGER) AS POS, Batter1, Batter2, CAST(Runs AS BIGINT) AS Runs,
+       CAST(Balls AS BIGINT) AS Balls, Team, Against, venue, MatchDate
+FROM r WHERE POS <= 10
+"""
