@@ -4,12 +4,13 @@ Every report joins deliveries to matches on the match id, aggregates per
 innings (batter or bowler and match), ranks, and is written as CSV with one
 folder per season.
 
-Shuffle plan: deliveries are hash-partitioned once on the match id. The
-de-duplication, the per-innings window (match, batter), the per-innings
-aggregate and the join to matches all group on keys that contain the match
-id, so they reuse that single partitioning. A batter who faces a large
-share of all balls is spread over all his matches, never into one task.
-Only the small per-innings table is shuffled again, by range, for ranking.
+Shuffle plan: repeated deliveries are dropped in each task before the
+first shuffle, so copies of one row never gather in one task. The
+per-innings window and aggregates then group on keys that contain the
+match id, with partial aggregates combined before their shuffle; a batter
+who faces a large share of all balls is spread over all his matches,
+never into one task. Only the small per-innings table is shuffled again,
+by range, for ranking.
 """
 
 from __future__ import annotations
@@ -39,22 +40,24 @@ _KEY = ["id", "innings", "overs", "ballnumber"]
 
 
 def distinct_deliveries(deliveries: DataFrame, columns: list[str], predicate: Column | None = None) -> DataFrame:
-    """Deliveries with repeated rows counted once, partitioned by match id.
+    """Deliveries with repeated rows counted once.
 
     Rows equal in match, innings, over and ball number are copies of one
     delivery, so projecting to the needed columns (always keeping those four)
     before ``distinct`` is exact and lets the scan read only those columns.
+    Copies are dropped in each task before the shuffle, so however many
+    copies of one row arrive, they never gather in one task.
     """
     cols = list(dict.fromkeys(_KEY + columns))
     rows = deliveries.select(*cols)
     if predicate is not None:
         rows = rows.filter(predicate)
-    return rows.repartition("id").distinct()
+    return rows.distinct()
 
 
 def distinct_matches(matches: DataFrame) -> DataFrame:
-    """The match columns the reports need, one row per match, partitioned by id."""
-    return matches.select("id", "date", "season", "team1", "team2", "venue").repartition("id").distinct()
+    """The match columns the reports need, one row per match (copies dropped in each task first)."""
+    return matches.select("id", "date", "season", "team1", "team2", "venue").distinct()
 
 
 def with_match_details(per_match: DataFrame, matches: DataFrame, team_col: str, batting: bool) -> DataFrame:
@@ -251,9 +254,9 @@ def partnerships(deliveries: DataFrame, matches: DataFrame, k: int = 10) -> Data
     A partnership counts every run scored while the pair was at the crease,
     extras included; Balls counts the deliveries faced (not wides). The pair
     is named in name order, so the striker and non-striker roles merge.
-    Deliveries are aggregated per (match, innings, pair) in one combined
-    aggregate over the match-partitioned rows, then ranked per season with a
-    row-number filter that keeps ``k`` rows per task before the final shuffle.
+    Deliveries are aggregated per (match, innings, pair), combined in each
+    task before the shuffle, then ranked per season with a row-number filter
+    that keeps ``k`` rows per task before the final shuffle.
     """
     rows = distinct_deliveries(
         deliveries, ["batter", "non_striker", "extra_type", "total_run", "battingteam"],
