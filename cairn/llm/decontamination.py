@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.words import ALPHANUMERIC, hash_words, text_groups, windows
@@ -61,7 +61,7 @@ class _ItemWindows:
 
 
 def _scan_texts(texts: list[bytes | None], known: _ItemWindows) -> Iterator[tuple[int, list[tuple[int, int, int, int]], set[str]]]:
-    """Number of words, hit spans (words and bytes, ends excluded) and items of each text."""
+    """Number of words, hit spans (words and characters, ends excluded) and items of each text."""
     for low, high in text_groups(texts):
         group = [t or b"" for t in texts[low:high]]
         joined = b"\n".join(group)
@@ -83,9 +83,8 @@ def _scan_texts(texts: list[bytes | None], known: _ItemWindows) -> Iterator[tupl
                     items.setdefault(doc, set()).update(same)
         for doc in range(len(group)):
             base, start = int(bounds[doc]), int(offsets[doc])
-            spans = [
-                (a - base, b - base, int(first[a]) - start, int(last[b - 1]) - start) for a, b in _merged(hits.get(doc, []))
-            ]
+            chars = lambda at: len(joined[start:at].decode())
+            spans = [(a - base, b - base, chars(first[a]), chars(last[b - 1])) for a, b in _merged(hits.get(doc, []))]
             yield int(bounds[doc + 1]) - base, spans, items.get(doc, set())
 
 
@@ -127,7 +126,7 @@ def scan(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> Dat
 
     ``docs`` needs a column ``text``; its other columns are returned in the
     struct ``doc``, whatever their names. Added are ``n_words``, ``spans``
-    (merged hits, as word and byte positions) and ``items`` (ids as text,
+    (merged hits, as word and character positions) and ``items`` (ids as text,
     sorted). An item shorter than a window is one window of its own length.
     Null and empty texts have no words; repeated rows are each scanned;
     without items or documents nothing is hit.
@@ -150,7 +149,7 @@ def scan(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> Dat
     return marked
 
 
-def _n_hit():
+def _n_hit() -> Column:
     return F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["last"] - s["first"])
 
 
@@ -173,17 +172,12 @@ def read_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("item_id bigint, text string").parquet(table_path(tables_dir, "benchmark"))
 
 
-def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = batch.column("text").to_pylist()
-        for i, spans in enumerate(batch.column("spans").to_pylist()):
-            if spans:
-                data, at, kept = texts[i].encode(), 0, []
-                for span in spans:
-                    kept.append(data[at : span["start"]])
-                    at = span["end"]
-                texts[i] = b"".join([*kept, data[at:]]).decode()
-        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, batch.schema.field("text").type))
+def _text_without_spans() -> Column:
+    """The text left between the spans."""
+    before = F.concat(F.array(F.lit(0).cast("bigint")), F.col("spans.end"))
+    after = F.concat(F.col("spans.start"), F.array(F.length("text").cast("bigint")))
+    kept = F.zip_with(before, after, lambda a, b: F.substring(F.col("text"), (a + 1).cast("int"), (b - a).cast("int")))
+    return F.when(F.size("spans") > 0, F.array_join(kept, "")).otherwise(F.col("text"))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -194,7 +188,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     found = scan(docs, benchmark).withColumn("n_hit", _n_hit())
     clean = found.filter((F.col("n_hit") == 0) | (SHARE * F.col("n_hit") < F.col("n_words")))
-    cut = clean.drop("n_hit").mapInArrow(_without_spans, f"doc {docs.schema.simpleString()}, text string, {_STATE}")
+    cut = clean.withColumn("text", _text_without_spans())
     made = {"text": F.col("text"), "n_chars": F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("doc.n_chars"))}
     return cut.select(
         *[

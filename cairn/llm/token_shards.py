@@ -15,7 +15,6 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
@@ -29,7 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SEQUENCE = 2048
 SHARD_SEQUENCES = 8192
 #: Encoded words that one task remembers before it starts over.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
 _PACKED = "part int, number bigint, ids binary, pieces array<struct<doc_id:bigint,start:bigint,position:int,n_tokens:int>>"
 
@@ -156,9 +155,9 @@ def write_shards(
     )
     n = parts.agg(F.sum("n")).first()[0] or 0
 
-    @F.pandas_udf("bigint")
-    def slot_of(numbers: pd.Series) -> pd.Series:
-        return pd.Series(permute(numbers.to_numpy(), n, key))
+    @F.arrow_udf("bigint")
+    def slot_of(numbers: pa.Array) -> pa.Array:
+        return pa.array(permute(numbers.to_numpy(zero_copy_only=False), n, key))
 
     placed = packed.join(F.broadcast(parts.select("part", "before")), "part").withColumn("slot", slot_of(F.col("before") + F.col("number")))
     placed = placed.withColumn("shard", F.floor(F.col("slot") / shard_sequences))

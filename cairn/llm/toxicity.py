@@ -17,9 +17,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import TYPE_CHECKING
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,9 @@ from cairn.llm.near_duplicates import shingle_sets
 from cairn.session import table_path
 from cairn.sources.tables import read_table
 
+if TYPE_CHECKING:
+    import pandas as pd
+
 #: Most labelled documents that the lexicon and the weights are fitted on.
 FIT_ROWS = 20_000
 #: Log-likelihood ratio from which a word or word beginning counts as an insult.
@@ -229,9 +232,9 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Grammar:
 def _features(grammar: Grammar):
     finder = grammar.finder()
 
-    @F.pandas_udf("array<double>")
-    def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([clause_features(t, grammar, finder) for t in texts])
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
+        return pa.array([clause_features(t.as_py(), grammar, finder) for t in texts], pa.list_(pa.float64()))
 
     return features
 
@@ -240,11 +243,11 @@ def scorer(grammar: Grammar):
     """Column function: probability that a text is toxic; null and empty texts get that of a text without matches."""
     finder = grammar.finder()
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        x = np.array([clause_features(t, grammar, finder) for t in texts]).reshape(len(texts), len(KINDS))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        x = np.array([clause_features(t.as_py(), grammar, finder) for t in texts]).reshape(len(texts), len(KINDS))
         z = x @ grammar.weights[:-1] + grammar.weights[-1]
-        return pd.Series(1 / (1 + np.exp(-np.clip(z, -30, 30))))
+        return pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
     return score
 
