@@ -83,11 +83,15 @@ def mixing_schedule(docs: DataFrame, weights: Mapping[str | None, float] | None
     used = {s: given.get(s, min(given.values())) for s in sorted(counts, key=str)}
     shares = slot_shares(used, SLOTS_PER_SOURCE * len(used)) if used else {}
     blocks = {s: -(-n // block) for s, n in counts.items()}
-    cycles = max([-(-blocks[s] // shares[s]) for s in shares], default=0)
     slots = sum(shares.values())
-    sources = [(s, blocks[s], shares[s], cycles * shares[s]) for s in shares]
-    plan = spark.createDataFrame(sources, "of string, blocks long, share long, runs long")
-    turns = spark.createDataFrame(cycle(shares), "turn_of string, turn long, cycle_slot long")
+    turn_slots: dict[str | None, list[int]] = {s: [] for s in shares}
+    for s, _, at in (turns := cycle(shares)):
+        turn_slots[s].append(at)
+    # The mix ends with the slot in which the last source completes its first epoch.
+    end = max([(blocks[s] - 1) // shares[s] * slots + turn_slots[s][(blocks[s] - 1) % shares[s]] + 1 for s in shares], default=0)
+    runs_of = {s: end // slots * shares[s] + sum(at < end % slots for at in turn_slots[s]) for s in shares} if slots else {}
+    plan = spark.createDataFrame([(s, blocks[s], shares[s], runs_of[s]) for s in shares], "of string, blocks long, share long, runs long")
+    turns = spark.createDataFrame(turns, "turn_of string, turn long, cycle_slot long")
     # Both tables have a row per source or slot of one cycle.
     known = placed.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")))
     first = F.floor((F.col("number") - 1) / block).cast("bigint")

@@ -28,7 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SEQUENCE = 2048
 SHARD_SEQUENCES = 8192
 #: Encoded words that one task remembers before it starts over.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 
 _PACKED = "part int, number bigint, ids binary, pieces array<struct<doc_id:bigint,start:bigint,position:int,n_tokens:int>>"
 
@@ -142,7 +142,7 @@ def write_shards(
     sequence) and ``n_tokens``. An empty table writes nothing.
     """
     spark = docs.sparkSession
-    ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     if len(ranks) >= 1 << 16:
         raise ValueError("ids of this vocabulary do not fit 16 bits")
     staged = work_path(spark, "packed-sequences")

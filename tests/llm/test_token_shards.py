@@ -21,7 +21,7 @@ def test_shards_give_back_every_text(spark, scratch):
     n = sum(len(s) for s in shards.values())
     assert [len(shards[s]) for s in sorted(shards)] == [50] * (n // 50) + ([n % 50] if n % 50 else [])
     assert sorted(index.slot.unique()) == list(range(n)) and (index.shard == index.slot // 50).all()
-    ranks = ts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ranks = ts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     encoding = ts.Encoder(ranks).encoding
     for doc, text, _ in rows:
         own = index[index.doc_id.isna() if doc is None else index.doc_id == doc].sort_values("start")
