@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cairn.functions.hashing import hash_key
 from cairn.operators.windows import numbered
-from cairn.session import bounded_broadcast
 
 
 def split_by_hash(df: DataFrame, key: str, test_share: float, seed: int, name: str = "split") -> DataFrame:
@@ -51,7 +50,6 @@ def factorize(df: DataFrame, cols: Sequence[str], order: str, missing: int = -1)
     codes = first.withColumn(
         "code", (F.row_number().over(Window.partitionBy("column").orderBy("_first", "value")) - 1).cast("int")
     ).drop("_first")
-    codes = bounded_broadcast(codes)
     out = df
     for c in cols:
         m = codes.filter(F.col("column") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}"))

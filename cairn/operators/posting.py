@@ -32,16 +32,17 @@ AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
 def numeric_amount(c: Column) -> tuple[Column, Column]:
-    """(value, problem) of a numeric amount; NULL is a missing amount."""
-    return c.cast(AMOUNT), F.when(c.isNull(), F.lit("missing_amount"))
+    """(value, problem) of a numeric amount; NULL, and what is no amount of this ledger (NaN, too large), is missing."""
+    value = c.try_cast(AMOUNT)
+    return value, F.when(value.isNull(), F.lit("missing_amount"))
 
 
 def text_amount(c: Column) -> tuple[Column, Column]:
-    """(value, problem) of an amount held as text; unreadable text is a bad amount."""
+    """(value, problem) of an amount held as text; unreadable and too large ones are bad amounts."""
     t = F.trim(c)
     ok = t.rlike(AMOUNT_TEXT)
     value = F.when(ok, t.try_cast(AMOUNT))
-    problem = F.when(c.isNull(), F.lit("missing_amount")).when(~ok, F.lit("bad_amount"))
+    problem = F.when(c.isNull(), F.lit("missing_amount")).when(value.isNull(), F.lit("bad_amount"))
     return value, problem
 
 

@@ -220,11 +220,3 @@ def slice_frame(df: DataFrame, order: Sequence[Column], skip_rows: int = 0, firs
     cols = df.columns[first_col:last_col]
     ranked = numbered(df, order, (), "_row")
     return ranked.filter(F.col("_row") > skip_rows).select(*cols)
-
-
-def join_broadcast(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner",
-                   max_rows: int = 1_000_000) -> DataFrame:
-    """Join a dimension that is broadcast only if it has at most ``max_rows`` rows, else shuffled."""
-    from cairn.session import bounded_broadcast
-
-    return fact.join(bounded_broadcast(dim, max_rows), on, how)

@@ -122,12 +122,10 @@ def lemmatize(df: DataFrame, key: str, tokens: str, lexicon: DataFrame, word: st
               out: str = "lemmas") -> DataFrame:
     """Map each token to its lemma from a lexicon table; unknown tokens stay as they are.
 
-    Tokens are exploded with their positions, looked up with a left join
-    (broadcast only if the lexicon is small), and regrouped in order.
+    Tokens are exploded with their positions, looked up with a left join,
+    and regrouped in order.
     """
-    from cairn.session import bounded_broadcast
-
-    lex = bounded_broadcast(lexicon.select(F.col(word).alias("_w"), F.col(lemma).alias("_l")).dropDuplicates(["_w"]))
+    lex = lexicon.select(F.col(word).alias("_w"), F.col(lemma).alias("_l")).dropDuplicates(["_w"])
     pos = df.select(key, F.posexplode(tokens).alias("_p", "_w"))
     mapped = pos.join(lex, "_w", "left").select(key, "_p", F.coalesce("_l", "_w").alias("_t"))
     regrouped = mapped.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_p", "_t"))).alias("_a"))

@@ -23,7 +23,7 @@ def numbered(
     name: str = "POS",
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add a 1-based row number ``name`` in ``order`` within each ``partition_by`` group.
+    """Add a 1-based row number ``name`` (bigint) in ``order`` within each ``partition_by`` group.
 
     ``order`` must be a total order within a group (add tie-breakers), or
     tied rows get an arbitrary but consistent order. The sorted ranges are
@@ -55,7 +55,7 @@ def numbered(
     offsets = offsets.withColumnRenamed("_pid", "_opid")
     cond = [F.col("_pid") == F.col("_opid")] + [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(partition_by, knames)]
     joined = ranged.join(F.broadcast(offsets), cond, "inner")
-    number = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")
+    number = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1)
     return joined.select(number.alias(name), *[F.col(c) for c in df.columns])
 
 

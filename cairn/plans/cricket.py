@@ -117,10 +117,15 @@ def milestone_innings(deliveries: DataFrame, threshold: int) -> DataFrame:
     return agg.filter(F.col("BF").isNotNull())
 
 
+def _positions(df: DataFrame, order: list, partition_by: tuple | list = ()) -> DataFrame:
+    """Add the report column ``POS``, an int as the reports declare it."""
+    return numbered(df, order, partition_by).withColumn("POS", F.col("POS").cast("int"))
+
+
 def fastest_milestones(deliveries: DataFrame, matches: DataFrame, threshold: int) -> DataFrame:
     """Per season, innings reaching ``threshold`` ranked by fewest balls, then most runs."""
     inn = with_match_details(milestone_innings(deliveries, threshold), matches, "battingteam", batting=True)
-    ranked = numbered(
+    ranked = _positions(
         inn.withColumnRenamed("batter", "Player"),
         [F.col("BF").asc(), F.col("Runs").desc(), F.col("id").asc(), F.col("Player").asc()],
         partition_by=["season"],
@@ -135,7 +140,7 @@ def innings_table(deliveries: DataFrame, matches: DataFrame, by_fours: bool) ->
         "SR", ratio_half_up("Runs", "BF", factor=100).cast("decimal(10,2)")
     )
     lead = F.col("4s").desc() if by_fours else F.col("Runs").desc()
-    ranked = numbered(inn, [lead, F.col("id").asc(), F.col("Player").asc()], partition_by=["season"])
+    ranked = _positions(inn, [lead, F.col("id").asc(), F.col("Player").asc()], partition_by=["season"])
     return ranked.select("POS", "Player", "Runs", "BF", "SR", "4s", "6s", "Against", "venue", "MatchDate", "season")
 
 
@@ -170,7 +175,7 @@ def season_batting_table(deliveries: DataFrame, matches: DataFrame) -> DataFrame
         .withColumn("AVG", ratio_half_up("Runs", F.col("Inns") - F.col("NO")).cast("double"))
         .withColumn("SR", ratio_half_up("Runs", "BF", factor=100).cast("decimal(10,2)"))
     )
-    ranked = numbered(season, [F.col("Runs").desc(), F.col("season").asc(), F.col("Player").asc()])
+    ranked = _positions(season, [F.col("Runs").desc(), F.col("season").asc(), F.col("Player").asc()])
     return ranked.select("POS", "Player", "Mat", "Inns", "NO", "Runs", "HS", "AVG", "BF", "SR", "100", "50",
                          "4s", "6s", "season")
 
@@ -211,7 +216,7 @@ def season_bowling_table(deliveries: DataFrame, matches: DataFrame) -> DataFrame
         )
         .withColumn("Econ", ratio_half_up("Runs", "Ov").cast("double"))
     )
-    ranked = numbered(season, [F.col("Wkts").desc(), F.col("season").asc(), F.col("bowler").asc()])
+    ranked = _positions(season, [F.col("Wkts").desc(), F.col("season").asc(), F.col("bowler").asc()])
     return ranked.select("POS", "bowler", "Mat", "Inns", "Wkts", "Runs", "Ov", "Econ", "4W", "5W", "season")
 
 
@@ -225,7 +230,7 @@ def runs_conceded_table(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         "SR", F.when(F.col("Wkts") == 0, F.lit(0.0)).otherwise(F.col("Ov") * 6 / F.col("Wkts"))
     )
     inn = with_match_details(spells, matches, "battingteam", batting=False).withColumnRenamed("bowler", "Player")
-    ranked = numbered(inn, [F.col("Runs").desc(), F.col("id").asc(), F.col("Player").asc()], partition_by=["season"])
+    ranked = _positions(inn, [F.col("Runs").desc(), F.col("id").asc(), F.col("Player").asc()], partition_by=["season"])
     return ranked.select("POS", "Player", "Ov", "Runs", "Wkts", "SR", "Against", "venue", "MatchDate", "season")
 
 

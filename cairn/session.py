@@ -1,4 +1,4 @@
-"""Session helpers: building a session, shared work folders, guarded broadcast."""
+"""Session helpers: building a session, shared work folders."""
 
 from __future__ import annotations
 
@@ -8,11 +8,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-#: Largest number of rows a dimension may have to be broadcast by
-#: :func:`bounded_broadcast`; beyond it the planner's shuffle join is used.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def build_session(master: str | None = None, app: str = "cairn", shuffle_partitions: int | None = None) -> SparkSession:
@@ -49,6 +44,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="cairn-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -65,17 +62,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows.
-
-    The check runs a bounded count (it stops after ``max_rows + 1`` rows), so
-    a dimension that grew past the bound falls back to the planner's shuffle
-    join instead of being shipped to every executor.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 @contextlib.contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str]):
     """Set SQL settings for the duration of a block, then restore them."""

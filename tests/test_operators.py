@@ -6,6 +6,7 @@ from cairn.functions.numeric import affine, coerce_numeric, round_values
 from cairn.functions.tensors import argmax_label, tensor_flatten, tensor_reshape, tensor_scale
 from cairn.functions.text import concat_columns, drop_short_words, parse_name_value_list, remove_stopwords
 from cairn.operators import relational as rel
+from cairn.operators.posting import numeric_amount, text_amount
 from cairn.operators.text import lemmatize
 
 
@@ -59,13 +60,11 @@ def test_text_helpers_and_lemmas(spark):
     assert m.first()[0] == {"a": "1"}
 
 
-def test_select_slice_and_broadcast_join(spark):
+def test_select_and_slice(spark):
     df = spark.createDataFrame([(3, "c", 1.0), (1, "a", 2.0), (2, "b", 3.0)], "id int, s string, x double")
     assert rel.select_by_type(df, ["string"]).columns == ["s"]
     sliced = rel.slice_frame(df, [F.col("id")], skip_rows=1, first_col=1)
     assert sorted(tuple(r) for r in sliced.collect()) == [("b", 3.0), ("c", 1.0)]
-    dim = spark.createDataFrame([(1, "one")], "id int, name string")
-    assert [tuple(r) for r in rel.join_broadcast(df, dim, "id").select("id", "name").collect()] == [(1, "one")]
 
 
 def test_clusters_to_classes(spark):
@@ -76,3 +75,11 @@ def test_clusters_to_classes(spark):
     assert got == {0: "Y", 1: "N"}
     fixed = {r.cluster: r.mapped_class for r in clusters_to_classes(df, "cluster", "label", {0: "4", 1: "2"}).collect()}
     assert fixed == {0: "4", 1: "2"}
+
+
+def test_unusable_amounts_are_rejected(spark):
+    df = spark.createDataFrame([(1.5, "1.5"), (float("nan"), "1e3"), (float("inf"), "9" * 13), (1e13, "x"), (None, None)], "n double, t string")
+    value, problem = numeric_amount(F.col("n"))
+    assert [(v is None, p) for v, p in df.select(value, problem).collect()] == [(False, None)] + [(True, "missing_amount")] * 4
+    value, problem = text_amount(F.col("t"))
+    assert [(v is None, p) for v, p in df.select(value, problem).collect()] == [(False, None)] + [(True, "bad_amount")] * 3 + [(True, "missing_amount")]
