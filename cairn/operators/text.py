@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.text import ENGLISH_STOP_WORDS, hashtags, terms, words
@@ -78,27 +78,26 @@ def assemble_text(df: DataFrame, doc: str, order: Sequence[str], text: str) -> D
 def tag_entities(docs: DataFrame, doc: str, text: str, names: DataFrame, name: str, entity_type: str) -> DataFrame:
     """(doc, position, entity, type) for listed names found in the text, longest match first, left to right.
 
-    Names and texts are lower-cased and split on whitespace. Candidate
-    matches are n-gram joins (one per name length); a document's candidates
+    Names and texts are lower-cased and split on whitespace. Every run of
+    tokens as long as some name is looked up in the names by one join, which
+    carries only the document, the position and the run; a document's matches
     are then walked left to right by a fold that keeps the longest match at
     each start and skips the tokens it covers.
     """
     gaz = names.select(F.array_join(words(F.lower(F.col(name))), " ").alias("entity"),
                        F.size(words(F.lower(F.col(name)))).alias("n_words")).filter("n_words > 0").distinct()
-    lengths = [r[0] for r in gaz.select("n_words").distinct().collect()]
-    tokens = docs.filter(F.col(text).isNotNull()).select(doc, words(F.lower(F.col(text))).alias("_tok"))
-    firsts = gaz.select(F.split("entity", " ")[0].alias("_w")).distinct()
-    starts = tokens.select(doc, "_tok", F.posexplode("_tok").alias("position", "_w")).join(firsts, "_w", "left_semi")
-    cands = []
-    for n in sorted(lengths):
-        gram = F.array_join(F.slice("_tok", F.col("position") + 1, n), " ")
-        cand = starts.filter(F.col("position") + n <= F.size("_tok")).select(doc, "position", gram.alias("entity"))
-        cands.append(cand.join(gaz.filter(F.col("n_words") == n).select("entity", "n_words"), "entity"))
-    if not cands:
+    # One row per length of a name in words.
+    lengths = sorted(r[0] for r in gaz.select("n_words").distinct().collect())
+    if not lengths:
         return docs.sparkSession.createDataFrame([], f"{doc} bigint, position int, entity string, type string")
-    found = cands[0]
-    for c in cands[1:]:
-        found = found.unionByName(c)
+    tokens = docs.filter(F.col(text).isNotNull()).select(doc, words(F.lower(F.col(text))).alias("_tok"))
+
+    def runs(n: int) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size("_tok")), lambda i: i + n <= F.size("_tok"))
+        return F.transform(starts, lambda i: F.struct(
+            i.alias("position"), F.array_join(F.slice("_tok", i + 1, n), " ").alias("entity")))
+
+    found = tokens.select(doc, F.inline(F.flatten(F.array(*[runs(n) for n in lengths])))).join(gaz, "entity")
     longest = found.groupBy(doc, "position").agg(F.max_by(F.struct("n_words", "entity"), "n_words").alias("m"))
     per_doc = longest.groupBy(doc).agg(
         F.array_sort(F.collect_list(F.struct("position", F.col("m.n_words").alias("n"), F.col("m.entity").alias("e"))))
