@@ -9,24 +9,52 @@ from __future__ import annotations
 import decimal
 from collections.abc import Sequence
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.hashing import hash_key
+from cairn.operators.profile import exact_quantiles
 from cairn.operators.windows import numbered
 
 
+def lowest_by_hash(df: DataFrame, key: str, n: int, seed: int) -> Column:
+    """Condition that holds for the ``n`` rows of ``df`` with the smallest (hash key, key).
+
+    The cut-off is found from counts, without sorting rows: first per upper
+    half of the 32-bit hash, then per hash within that half, then per key of
+    that one hash. Each count has at most 65,536 groups, or the few keys that
+    share a hash. Rows of one key stay together, so where the last key is
+    repeated all of its copies are in. A NULL key comes first.
+    """
+    h = F.coalesce(hash_key(key, seed), F.lit(-1))
+    if n <= 0:
+        return F.lit(False)
+    rows = df.select(h.alias("h"), F.col(key).alias("k"))
+    left = n
+    found = []
+    for level in (F.shiftright("h", 16), F.col("h"), F.col("k")):
+        counts = rows.groupBy(level.alias("at")).agg(F.count(F.lit(1)).alias("n")).orderBy("at").collect()
+        for at, count in counts:
+            if count >= left:
+                break
+            left -= count
+        else:
+            return F.lit(True)
+        found.append(at)
+        rows = rows.filter(level.eqNullSafe(F.lit(at)))
+    _, last_hash, last_key = found
+    up_to_key = F.lit(True) if last_key is None else F.col(key) <= F.lit(last_key)
+    return (h < last_hash) | ((h == last_hash) & up_to_key)
+
+
 def split_by_hash(df: DataFrame, key: str, test_share: float, seed: int, name: str = "split") -> DataFrame:
     """Add ``name`` = 'test' for the first round(test_share * n) rows by (hash key, key), else 'train'.
 
-    The order is a global sort done by range partitions, so no task holds
-    more than its range.
+    Rows are marked where they are; see :func:`lowest_by_hash` for repeated keys.
     """
-    n = df.count()
-    n_test = int(decimal.Decimal(str(test_share)) * n + decimal.Decimal("0.5"))
-    keyed = df.withColumn("_h", hash_key(key, seed))
-    ranked = numbered(keyed, [F.col("_h").asc(), F.col(key).asc()], name="_pos")
-    return ranked.withColumn(name, F.when(F.col("_pos") <= n_test, "test").otherwise("train")).drop("_h", "_pos")
+    n_test = int(decimal.Decimal(str(test_share)) * df.count() + decimal.Decimal("0.5"))
+    return df.withColumn(name, F.when(lowest_by_hash(df, key, n_test, seed), "test").otherwise("train"))
 
 
 def sample_by_hash(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
@@ -102,25 +130,29 @@ def impute_mode(df: DataFrame, cols: Sequence[str], stats_from: DataFrame | None
 def impute_median(df: DataFrame, cols: Sequence[str], stats_from: DataFrame | None = None) -> DataFrame:
     """Fill NULLs with the column's median."""
     src = stats_from if stats_from is not None else df
-    meds = src.select(*[F.median(c).alias(c) for c in cols]).first()
+    medians = {r["column"]: r["value"] for r in exact_quantiles(src, cols, [0.5]).collect()}
     out = df
     for c in cols:
-        out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(meds[c]).cast("double")))
+        out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(medians.get(c)).cast("double")))
     return out
 
 
-def one_hot(df: DataFrame, cols: Sequence[str], sep: str = "_") -> DataFrame:
-    """One 0/1 column per sorted category of each column (named ``col<sep>value``); NULL gives all zeros.
+def one_hot(df: DataFrame, cols: Sequence[str], suffix: str = "_onehot") -> DataFrame:
+    """Add a sparse 0/1 vector ``col<suffix>`` per column, one place per sorted category; NULL gives all zeros.
 
-    The categories are read from the data: they must be few (a categorical column).
+    Categories are numbered in a table and joined back, so there may be any number of them.
     """
     out = df
     for c in cols:
-        values = [r[0] for r in df.select(c).filter(F.col(c).isNotNull()).distinct().orderBy(c).limit(1001).collect()]
-        if len(values) > 1000:
-            raise ValueError(f"{c} has more than 1000 categories; not a categorical column")
-        for v in values:
-            out = out.withColumn(f"{c}{sep}{v}", F.when(F.col(c) == F.lit(v), 1).otherwise(0))
+        values = df.select(F.col(c).alias("_value")).filter(F.col("_value").isNotNull()).distinct()
+        codes = numbered(values, [F.col("_value").asc()], name="_code")
+        n = codes.count()
+        # The place after the last category stands for NULL and is dropped by the encoder.
+        places = df.sparkSession.range(n + 1).select(F.col("id").cast("double").alias("_place"))
+        encoder = OneHotEncoder(inputCol="_place", outputCol=f"{c}{suffix}", dropLast=True).fit(places)
+        placed = out.join(codes, out[c] == codes["_value"], "left").withColumn(
+            "_place", F.coalesce(F.col("_code") - 1, F.lit(n)).cast("double"))
+        out = encoder.transform(placed).drop("_value", "_code", "_place")
     return out
 
 
@@ -143,20 +175,23 @@ def upsample_minority(df: DataFrame, label: str, seed: int) -> DataFrame:
     spark = df.sparkSession
     minority = numbered(df.filter(F.col(label) == F.lit(minor)), [F.col(c).asc() for c in df.columns], name="_row")
     draws = spark.range(n_major).select(
-        (F.pmod(hash_key(F.col("id"), seed), F.lit(n_minor)) + 1).cast("int").alias("_row")
+        (F.pmod(hash_key(F.col("id"), seed), F.lit(n_minor)) + 1).alias("_row")
     )
     drawn = draws.join(minority, "_row").select(*df.columns)
     return df.filter(F.col(label) == F.lit(major)).unionByName(drawn)
 
 
 def downsample_majority(df: DataFrame, label: str, key: str, seed: int) -> DataFrame:
-    """Every minority row plus the minority-sized subset of majority rows with the smallest hash keys."""
+    """Every minority row plus the minority-sized subset of majority rows with the smallest hash keys.
+
+    Both come from one filter; see :func:`lowest_by_hash` for repeated keys.
+    """
     (major, n_major), (minor, n_minor) = majority_minority(df, label)
     if n_major == n_minor:
         return df
     majority = df.filter(F.col(label) == F.lit(major))
-    kept = sample_by_hash(majority, key, n_minor, seed)
-    return df.filter(F.col(label) == F.lit(minor)).unionByName(kept)
+    kept = lowest_by_hash(majority, key, n_minor, seed)
+    return df.filter((F.col(label) == F.lit(minor)) | ((F.col(label) == F.lit(major)) & kept))
 
 
 def with_hash(df: DataFrame, key: str, seed: int, name: str = "h") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, Rando
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.functions.hashing import hash_key
+from cairn.operators.features import lowest_by_hash
 
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
@@ -147,46 +147,45 @@ def gaussian_nb_proba(df: DataFrame, params: DataFrame, features: Sequence[str],
 # --- exact nearest neighbours ---
 
 def nearest_neighbours(train: DataFrame, test: DataFrame, key: str, vec: str, label: str, k: int,
-                       block_rows: int = 4096) -> DataFrame:
+                       max_train: int = 200_000) -> DataFrame:
     """(test key, rank, neighbour key, label, distance) for the ``k`` nearest training rows of each test row.
 
-    Exact, by blocked nested loops: training rows are cut into blocks of about
-    ``block_rows`` and test rows into chunks of the same size; each (chunk,
-    block) pair is one group scored with NumPy, which keeps only its own best
-    ``k`` per test row. The final ``k`` per test row come from those. Work is
-    proportional to test × train, but no task holds more than one chunk and
-    one block. Ties are broken by the smaller neighbour key.
+    The model is its labelled rows: at most ``max_train`` of them, those with
+    the smallest hash of the key where there are more. They are sent to every
+    task, which compares its test rows with all of them by matrix products;
+    nothing is shuffled. Distances near the k-th are worked out again from the
+    differences, so they are exact. Ties go to the smaller neighbour key.
     """
-    n_train = train.count()
-    n_test = test.count()
-    blocks = max(1, -(-n_train // block_rows))
-    chunks = max(1, -(-n_test // block_rows))
-    tr = train.select(F.col(key).alias("nkey"), F.col(vec).alias("v"), F.col(label).alias("nlabel"),
-                      F.pmod(hash_key(key, 7), F.lit(blocks)).alias("block"))
-    tr = tr.select("*", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
-    te = test.select(F.col(key).alias("qkey"), F.col(vec).alias("q"),
-                     F.pmod(hash_key(key, 11), F.lit(chunks)).alias("chunk"))
-    te = te.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-
-    def best(tr_pdf: pd.DataFrame, te_pdf: pd.DataFrame) -> pd.DataFrame:
-        if tr_pdf.empty or te_pdf.empty:
-            return pd.DataFrame({"qkey": [], "nkey": [], "nlabel": [], "distance": []})
-        a = np.stack(tr_pdf["v"].to_numpy()).astype(np.float64)
-        q = np.stack(te_pdf["q"].to_numpy()).astype(np.float64)
-        keys = tr_pdf["nkey"].to_numpy()
-        out = []
-        kk = min(k, a.shape[0])
-        for i in range(q.shape[0]):
-            exact = ((a - q[i]) ** 2).sum(1)
-            order = np.lexsort((keys, exact))[:kk]
-            out.append(pd.DataFrame({"qkey": te_pdf["qkey"].iloc[i], "nkey": keys[order],
-                                     "nlabel": tr_pdf["nlabel"].to_numpy()[order], "distance": np.sqrt(exact[order])}))
-        return pd.concat(out, ignore_index=True)
-
-    cands = tr.groupBy("chunk", "block").cogroup(te.groupBy("chunk", "block")).applyInPandas(
-        best, "qkey long, nkey long, nlabel int, distance double")
-    w = Window.partitionBy("qkey").orderBy("distance", "nkey")
-    return cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    n = train.count()
+    kept = train if n <= max_train else train.filter(lowest_by_hash(train, key, max_train, seed=7))
+    rows = kept.select(F.col(key).cast("long").alias("k"), F.col(label).cast("int").alias("l"),
+                       F.col(vec).cast("array<double>").alias("v")).toPandas()
+    vectors = np.stack(rows["v"].to_numpy()).astype(np.float64) if len(rows) else np.zeros((0, 0))
+    model = train.sparkSession.sparkContext.broadcast((rows["k"].to_numpy(), rows["l"].to_numpy(), vectors))
+
+    def best(batches):
+        keys, labels, a = model.value
+        norms = (a**2).sum(axis=1)
+        take = min(k, len(keys))
+        for batch in batches:
+            for start in range(0, len(batch) if take else 0, 32):
+                part = batch.iloc[start:start + 32]
+                q = np.stack(part["q"].to_numpy()).astype(np.float64)
+                lengths = (q**2).sum(axis=1)[:, None]
+                rough = lengths + norms - 2 * q @ a.T
+                margin = 1e-9 * (lengths[:, 0] + norms.max())
+                reach = np.partition(rough, take - 1, axis=1)[:, take - 1] + margin
+                at, near = np.nonzero(rough <= reach[:, None])
+                exact = ((a[near] - q[at]) ** 2).sum(axis=1)
+                order = np.lexsort((keys[near], exact, at))
+                at, near, exact = at[order], near[order], exact[order]
+                rank = np.arange(len(at)) - np.searchsorted(at, at) + 1
+                top = rank <= take
+                yield pd.DataFrame({"qkey": part["qkey"].to_numpy()[at[top]], "nkey": keys[near[top]],
+                                    "nlabel": labels[near[top]], "distance": np.sqrt(exact[top]), "rank": rank[top]})
+
+    asked = test.select(F.col(key).alias("qkey"), F.col(vec).alias("q"))
+    return asked.mapInPandas(best, "qkey long, nkey long, nlabel int, distance double, rank int")
 
 
 def vote(neighbours: DataFrame, k: int) -> DataFrame:

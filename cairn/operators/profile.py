@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairn.functions.numeric import ratio_half_up
-from cairn.operators.windows import numbered
+from cairn.operators.windows import cumulative
 
 
 def _is_floating(df: DataFrame, c: str) -> bool:
@@ -65,24 +65,24 @@ def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """(column, p, value): quantiles by linear interpolation at position (n-1)·p of the sorted values.
 
-    Values are ranked by a distributed sort; only the two rows around each
-    requested position are read back, so no column is ever held in one task.
+    Equal values are counted first, in every task before the shuffle, so a
+    value that most rows share is one row from then on. Running totals over
+    the distinct values tell which positions each of them covers.
     """
-    long = to_long(df, cols, "double")
-    ranked = numbered(long, [F.col("value").asc()], partition_by=["column"], name="_pos")
-    counts = long.groupBy("column").agg(F.count(F.lit(1)).alias("n"))
-    targets = counts.select("column", "n", F.explode(F.array(*[F.lit(p) for p in probs])).alias("p"))
-    targets = targets.withColumn("_at", (F.col("n") - 1) * F.col("p")).select(
-        F.col("column").alias("_tc"), "p", F.floor("_at").cast("int").alias("_lo"),
-        F.ceil("_at").cast("int").alias("_hi"), (F.col("_at") - F.floor("_at")).alias("_frac"),
-    )
-    at = F.broadcast(targets)
-    lo = ranked.join(at, (F.col("column") == F.col("_tc")) & (F.col("_pos") == F.col("_lo") + 1)).select(
-        F.col("column"), "p", "_frac", F.col("value").alias("_vlo"))
-    hi = ranked.join(at, (F.col("column") == F.col("_tc")) & (F.col("_pos") == F.col("_hi") + 1)).select(
-        F.col("column").alias("_c"), F.col("p").alias("_p"), F.col("value").alias("_vhi"))
-    both = lo.join(hi, (F.col("column") == F.col("_c")) & (F.col("p") == F.col("_p")))
-    return both.select("column", "p", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("value"))
+    counts = to_long(df, cols, "double").groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    running = cumulative(counts, [F.col("column").asc(), F.col("value").asc()], ["n"])
+    # One row per column; positions count on from one column to the next.
+    sizes = running.groupBy("column").agg(F.sum("n").alias("_size"), F.max("n_cum").alias("_end"))
+    wanted = sizes.select(F.col("column").alias("_of"), "_size", "_end", F.explode(F.array(*[F.lit(p) for p in probs])).alias("p"))
+    at = (F.col("_size") - 1) * F.col("p")
+    first = F.col("_end") - F.col("_size") + 1
+    wanted = wanted.select("_of", "p", (first + F.floor(at)).alias("_lo"), (first + F.ceil(at)).alias("_hi"),
+                           (at - F.floor(at)).alias("_frac"))
+    has_lo, has_hi = (F.col(c).between(F.col("n_cum") - F.col("n") + 1, F.col("n_cum")) for c in ("_lo", "_hi"))
+    around = running.join(F.broadcast(wanted), (F.col("column") == F.col("_of")) & (has_lo | has_hi))
+    ends = around.groupBy("column", "p", "_frac").agg(
+        F.max(F.when(has_lo, F.col("value"))).alias("_vlo"), F.max(F.when(has_hi, F.col("value"))).alias("_vhi"))
+    return ends.select("column", "p", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("value"))
 
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -390,7 +390,7 @@ def loan_amount_regression_workflow(spark: SparkSession, tables_dir: str) -> Dat
     train0 = base.filter("split = 'train'")
     base = fx.impute_median(base, ["Loan_Amount_Term", "Credit_History"], stats_from=train0)
     base = fx.one_hot(base, ["Property_Area", "Education"])
-    feats = num + [c for c in base.columns if c.startswith("Property_Area_") or c.startswith("Education_")]
+    feats = num + ["Property_Area_onehot", "Education_onehot"]
     base = base.checkpoint(eager=True)
     train = base.filter("split = 'train'")
     fits = {
