@@ -1,4 +1,4 @@
-"""Relational building blocks: mapping, filters, lookups, unions, grouping and ordering.
+"""Relational building blocks: mapping, filters, bands, unions and slices.
 
 Each is a DataFrame -> DataFrame function over column names, so jobs can be
 composed from them and every step stays a native Catalyst expression.
@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.functions.hashing import hash_key
 from cairn.operators.windows import numbered
 
 
@@ -23,67 +22,12 @@ def apply_mapping(df: DataFrame, mapping: Sequence[tuple[str, str, str]]) -> Dat
     return df.select(*[F.col(src).try_cast(kind).alias(dst) for src, dst, kind in mapping])
 
 
-def select_rename_drop(df: DataFrame, keep: Sequence[str] | None = None, rename: Mapping[str, str] | None = None,
-                       drop: Sequence[str] = ()) -> DataFrame:
-    """Keep (and order) columns, rename some, drop others."""
-    out = df.select(*keep) if keep else df
-    if rename:
-        out = out.withColumnsRenamed(dict(rename))
-    return out.drop(*drop) if drop else out
-
-
-def add_audit_columns(df: DataFrame, constants: Mapping[str, object], now: str | None = None,
-                      time_col: str = "create_datetime") -> DataFrame:
-    """Constant columns plus a load timestamp (``now`` if given, else the query's current time)."""
-    out = df.withColumns({k: F.lit(v) for k, v in constants.items()})
-    stamp = F.lit(now).cast("timestamp") if now else F.current_timestamp()
-    return out.withColumn(time_col, stamp)
-
-
-def explode_records(df: DataFrame, path: str, alias: str = "r") -> DataFrame:
-    """One row per element of the array at ``path``; a NULL or empty array gives no row."""
-    return df.select("*", F.explode(F.col(path)).alias(alias)).drop(path.split(".")[0])
-
-
-def flatten_struct(df: DataFrame, paths: Mapping[str, str]) -> DataFrame:
-    """Columns from nested paths: {output name: 'a.b.c'}."""
-    return df.select(*[F.col(p).alias(name) for name, p in paths.items()])
-
-
 def filter_membership(df: DataFrame, col: str, values: Sequence, negate: bool = False) -> DataFrame:
     """``col IN values`` (or NOT IN); a NULL passes neither."""
     cond = F.col(col).isin(list(values))
     return df.filter(F.col(col).isNotNull() & (~cond if negate else cond))
 
 
-def filter_equals(df: DataFrame, conditions: Mapping[str, object], not_equal: Mapping[str, object] | None = None
-                  ) -> DataFrame:
-    """Rows where every ``col == value`` and every ``col != value`` holds."""
-    cond = F.lit(True)
-    for c, v in conditions.items():
-        cond = cond & (F.col(c) == F.lit(v))
-    for c, v in (not_equal or {}).items():
-        cond = cond & (F.col(c) != F.lit(v))
-    return df.filter(cond)
-
-
-def key_lookup(df: DataFrame, key: str, value: object) -> DataFrame:
-    """Zero or one row by primary key (a filter the scan can push down)."""
-    return df.filter(F.col(key) == F.lit(value))
-
-
-def keys_lookup(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows whose key appears in a table of keys."""
-    return df.join(keys.select(key), key, "left_semi")
-
-
-def split_by_date(df: DataFrame, col: str, as_of: str, status: str = "status") -> DataFrame:
-    """Mark rows dated on or before ``as_of`` 'accepted', later ones 'rejected', unknown dates 'bad_date'."""
-    d = F.col(col)
-    return df.withColumn(status, F.when(d.isNull(), "bad_date").when(d <= F.lit(as_of).cast("date"), "accepted")
-                         .otherwise("rejected"))
-
-
 def band_values(df: DataFrame, col: str, bands: Sequence[tuple[float, float, str]], default: str,
                 out: str = "band") -> DataFrame:
     """Label closed ranges (lo <= x <= hi); NULL and values in gaps get ``default``."""
@@ -94,41 +38,6 @@ def band_values(df: DataFrame, col: str, bands: Sequence[tuple[float, float, str
     return df.withColumn(out, (expr.otherwise(default) if expr is not None else F.lit(default)))
 
 
-def case_label(df: DataFrame, cases: Sequence[tuple[Column, object]], default: object, out: str) -> DataFrame:
-    """First matching (condition, value), else ``default``."""
-    expr = None
-    for cond, value in cases:
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return df.withColumn(out, expr.otherwise(default) if expr is not None else F.lit(default))
-
-
-def sql_over_view(spark: SparkSession, df: DataFrame, name: str, sql: str) -> DataFrame:
-    """Run SQL (CTEs allowed) over ``df`` registered as a temporary view ``name``."""
-    df.createOrReplaceTempView(name)
-    return spark.sql(sql)
-
-
-def join_fact_dim(fact: DataFrame, dim: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str]) -> DataFrame:
-    """Inner equi-join of facts to a dimension; the right key columns are dropped."""
-    cond = [fact[lk] == dim[rk] for lk, rk in zip(left_keys, right_keys)]
-    out = fact.join(dim, cond, "inner")
-    for lk, rk in zip(left_keys, right_keys):
-        if lk != rk:
-            out = out.drop(dim[rk])
-    return out
-
-
-def join_lookup_by_name(rows: DataFrame, lookup: DataFrame, name: str, value: str) -> DataFrame:
-    """Add ``value`` looked up by exact ``name``, taking the smallest value per name; unmatched rows keep NULL."""
-    first = lookup.groupBy(name).agg(F.min(value).alias(value))
-    return rows.join(first, name, "left")
-
-
-def align_columns(left: DataFrame, right: DataFrame, row_id: str) -> DataFrame:
-    """Put columns of ``right`` beside the rows of ``left`` with the same id (never by position)."""
-    return left.join(right, row_id, "inner")
-
-
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Concatenate by column name, keeping duplicates."""
     out = dfs[0]
@@ -144,71 +53,16 @@ def unpivot_measures(df: DataFrame, ids: Sequence[str], measures: Mapping[str, s
     return df.select(*ids, F.inline(F.array(*parts)))
 
 
-def group_aggregate(df: DataFrame, keys: Sequence[str | Column], aggs: Sequence[Column]) -> DataFrame:
-    """Grouped aggregates (keys may be computed columns); partial aggregation runs before the shuffle."""
-    return df.groupBy(*keys).agg(*aggs)
-
-
-def conditional_aggregate(df: DataFrame, keys: Sequence[str], conditions: Mapping[str, Column],
-                          sums: Mapping[str, tuple[Column, Column]] | None = None) -> DataFrame:
-    """Counts of rows meeting each condition, and sums of a value where a condition holds, per group."""
-    aggs = [F.count_if(c).alias(n) for n, c in conditions.items()]
-    aggs += [F.sum(F.when(c, v)).alias(n) for n, (c, v) in (sums or {}).items()]
-    return df.groupBy(*keys).agg(*aggs)
-
-
-def count_distinct_by(df: DataFrame, keys: Sequence[str], cols: Sequence[str], approx: bool = False) -> DataFrame:
-    """Distinct counts of several columns per group (HyperLogLog++ when ``approx``)."""
-    fn = (lambda c: F.approx_count_distinct(c)) if approx else (lambda c: F.count_distinct(c))
-    return df.groupBy(*keys).agg(*[fn(c).alias(f"distinct_{c}") for c in cols])
-
-
-def two_level_aggregate(df: DataFrame, inner_keys: Sequence[str], inner: Sequence[Column],
-                        outer_keys: Sequence[str], outer: Sequence[Column]) -> DataFrame:
-    """Aggregate per inner group (e.g. match), then per outer group (e.g. season)."""
-    return df.groupBy(*inner_keys).agg(*inner).groupBy(*outer_keys).agg(*outer)
-
-
-def group_having(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], predicate: Column) -> DataFrame:
-    """Grouped aggregates filtered on an aggregate."""
-    return df.groupBy(*keys).agg(*aggs).filter(predicate)
-
-
-def sort_rows(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    """A global sort on several keys in mixed directions."""
-    return df.orderBy(*keys)
-
-
-def head(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
-    """The first ``n`` rows in ``order`` (planned as a per-task top-n)."""
-    return df.orderBy(*order).limit(n)
-
-
 def best_by_score(df: DataFrame, score: str, order: Sequence[Column]) -> DataFrame:
     """The top row by ``score``; the earliest in ``order`` wins a tie."""
     return df.orderBy(F.col(score).desc(), *order).limit(1)
 
 
-def sample_rows(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
-    """Exactly ``n`` reproducible rows: the smallest seeded hash keys, ties by key."""
-    return df.withColumn("_h", hash_key(key, seed)).orderBy("_h", key).limit(n).drop("_h")
-
-
 def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "POS") -> DataFrame:
     """Position within each group, computed over range partitions (no single-task window)."""
     return numbered(df, order, partition, name)
 
 
-def rank_global(df: DataFrame, order: Sequence[Column], name: str = "POS") -> DataFrame:
-    """Position over all rows, computed over range partitions (no single-task window)."""
-    return numbered(df, order, (), name)
-
-
-def sequence_number(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "seq") -> DataFrame:
-    """Position of each row within a small group (e.g. balls of one innings)."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))
-
-
 def select_by_type(df: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """The columns whose type name (``string``, ``double``, ...) is one of ``kinds``, driven by the schema."""
     return df.select(*[f.name for f in df.schema.fields if f.dataType.simpleString() in set(kinds)])
