@@ -24,9 +24,9 @@ def components(links: DataFrame) -> DataFrame:
     are allowed.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    alone = links.filter("a = b").select("a", "b").distinct()
-    stars = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    stars = stars.checkpoint()
+    # Written before it is split, or finding the links would be done again for each part.
+    pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    alone, stars = pairs.filter("a = b"), pairs.filter("a <> b")
     before = None
     while (now := _checksum(stars)) != before:
         before = now
