@@ -198,7 +198,7 @@ def find_groups(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     keys = filled.select("node", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     candidates = keys.join(shared, "band").filter("node <> low").select(F.col("node").alias("a"), F.col("low").alias("b"))
-    clusters = components(candidates.distinct()).withColumnRenamed("component", "cluster")
+    clusters = components(candidates).withColumnRenamed("component", "cluster")
 
     placed = clusters.join(nodes, "node")
     blocks = placed.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
