@@ -21,12 +21,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cairn.llm.disk import freed_shuffles
 from cairn.session import work_path
 from cairn.sources.tables import read_table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEQUENCE = 2048
 SHARD_SEQUENCES = 8192
+#: Parts in which the shards are written, so that the shuffle holds only such a part of all sequences at a time.
+WAVES = 4
 #: Encoded words that one task remembers before it starts over.
 REMEMBERED = 300_000
 
@@ -161,13 +164,17 @@ def write_shards(
 
     placed = packed.join(F.broadcast(parts.select("part", "before")), "part").withColumn("slot", slot_of(F.col("before") + F.col("number")))
     placed = placed.withColumn("shard", F.floor(F.col("slot") / shard_sequences))
-    if n:
-        shards = -(-n // shard_sequences)
-        (
-            placed.select("shard", "slot", F.col("ids").cast("string").alias("ids"))
-            .repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot")
-            .select("shard", "ids").write.partitionBy("shard").option("lineSep", "\0\0").text(out)
-        )
+    shards = -(-n // shard_sequences)
+    wave = -(-shards // WAVES) or 1
+    records = placed.select("shard", "slot", F.col("ids").cast("string").alias("ids"))
+    with freed_shuffles(spark):
+        for first in range(0, shards, wave):
+            last = min(first + wave, shards)
+            (
+                records.filter((F.col("shard") >= first) & (F.col("shard") < last))
+                .repartitionById(last - first, (F.col("shard") - first).cast("int")).sortWithinPartitions("shard", "slot")
+                .select("shard", "ids").write.mode("append" if first else "error").partitionBy("shard").option("lineSep", "\0\0").text(out)
+            )
     return placed.select("shard", "slot", F.explode("pieces").alias("piece")).select(
         "piece.doc_id", "piece.start", "shard", "slot", "piece.position", "piece.n_tokens"
     )
