@@ -1,9 +1,10 @@
 """Ledger jobs: post the sales feeds, search the postings, render them as JSON.
 
-Posting writes two sinks: posted legs are upserted into the ledger (a keyed
-snapshot table, key ``txn_id``) and rejected legs are appended as CSV with
-their reason, one folder per run. Leg ids are derived from content, so
-running a job again on the same input leaves the ledger unchanged.
+All legs are stored by posting month, the rejected ones in a part of their own.
+Posting replaces the stored legs of the same ids and rewrites only the months
+in which that changes a leg. Rejected legs are also appended as CSV with their
+reason, one folder per run. Leg ids are derived from content, so running a job
+again on the same input leaves the ledger unchanged.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from pyspark.sql import types as T
 
 from cairn.functions.dates import parse_day_mon_yy
 from cairn.operators.posting import (
-    AVRO_FEED, LEDGER_COLUMNS, PARQUET_FEED, FeedMapping, ledger_json, posted, rejected, sale_legs,
+    AVRO_FEED, LEDGER_COLUMNS, LEG_COLUMNS, PARQUET_FEED, FeedMapping, ledger_json, posted, rejected, sale_legs,
 )
 from cairn.session import work_path
 from cairn.sources.files import csv_sink
-from cairn.sources.snapshots import KeyedTable
+from cairn.sources.snapshots import PartitionedTable
 from cairn.sources.tables import read_table
 
 #: Sales dated after this day are rejected as future-dated.
@@ -38,18 +39,51 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
-def ledger_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, ["txn_id"], LEDGER_SCHEMA)
+#: A stored leg; ``part`` is its posting month (yyyy-MM), or ``REJECTED``.
+STORED_LEG = T.StructType(LEDGER_SCHEMA.fields + [
+    T.StructField("acc_name", T.StringType()), T.StructField("reject_reason", T.StringType()), T.StructField("part", T.StringType()),
+])
+REJECTED = "rejected"
+
+
+class StoredLegs:
+    """The legs stored below ``root``/legs, posted and rejected."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = PartitionedTable(spark, f"{root.rstrip('/')}/legs", STORED_LEG, "part")
+
+    def put(self, legs: DataFrame) -> list[str]:
+        """Replace the stored legs that have an id among ``legs``; returns the parts that had to be rewritten."""
+        month = F.when(F.col("reject_reason").isNull(), F.date_format("txn_date", "yyyy-MM")).otherwise(REJECTED)
+        legs = legs.select(*LEG_COLUMNS).withColumn("part", month)
+        ids = legs.select("txn_id").distinct()
+        before = self.table.read().join(ids, "txn_id", "left_semi").select(*STORED_LEG.names)
+        both = before.withColumn("_n", F.lit(-1)).union(legs.withColumn("_n", F.lit(1)))
+        changes = both.groupBy(*STORED_LEG.names).agg(F.sum("_n").alias("_n")).filter("_n <> 0")
+        parts = sorted(r.part for r in changes.select("part").distinct().collect())
+        if parts:
+            kept = self.table.read(parts).join(ids, "txn_id", "left_anti").select(*STORED_LEG.names)
+            self.table.replace(parts, kept.union(legs.filter(F.col("part").isin(parts))))
+        return parts
+
+    def legs(self) -> DataFrame:
+        """All legs, with ``posting_month`` (NULL for rejected ones)."""
+        return self.table.read().select(*LEG_COLUMNS, F.nullif("part", F.lit(REJECTED)).alias("posting_month"))
+
+    def ledger(self, start: str = "", end: str = "9999-12-31") -> DataFrame:
+        """Posted legs of the months from that of the day ``start`` to that of ``end``."""
+        months = [p for p in self.table.paths() if p != REJECTED and start[:7] <= p <= end[:7]]
+        return self.table.read(months).select(*LEDGER_COLUMNS)
 
 
 def record_postings(spark: SparkSession, legs: DataFrame, root: str) -> DataFrame:
-    """Upsert the posted legs into ``root``/ledger and append the rejects to ``root``/rejects.
+    """Store the legs below ``root``/legs and append the rejects to ``root``/rejects.
 
     The legs are computed once (checkpointed) and returned, so both sinks
     and the caller see the same rows.
     """
     legs = legs.checkpoint(eager=True)
-    ledger_table(spark, f"{root}/ledger").upsert(posted(legs))
+    StoredLegs(spark, root).put(legs)
     csv_sink(rejected(legs), f"{root}/rejects/run={uuid.uuid4().hex}")
     return legs
 
@@ -81,24 +115,28 @@ def post_avro_sales(spark: SparkSession, tables_dir: str, out: str | None = None
                      read_table(spark, tables_dir, "accounts"), as_of, out or work_path(spark, "ledger"))
 
 
-def search_voucher(spark: SparkSession, tables_dir: str, code: str | None = None) -> DataFrame:
-    """All ledger legs of one voucher; by default the voucher of the earliest posting."""
-    ledger = parquet_ledger(spark, tables_dir)
+def search_voucher(spark: SparkSession, tables_dir: str, code: str | None = None, stored: str | None = None) -> DataFrame:
+    """All ledger legs of one voucher; by default the voucher of the earliest posting.
+
+    With ``stored``, the folder of an earlier posting, this and the jobs below read its ledger instead of the feed.
+    """
+    ledger = StoredLegs(spark, stored).ledger() if stored else parquet_ledger(spark, tables_dir)
     if code is not None:
         return ledger.filter(F.col("voucher_code") == F.lit(code))
     first = ledger.orderBy("txn_date", "voucher_code").limit(1).select("voucher_code")
     return ledger.join(first, "voucher_code", "left_semi").select(*LEDGER_COLUMNS)
 
 
-def search_date_range(spark: SparkSession, tables_dir: str, start: str = "2024-03-01", end: str = "2024-03-31") -> DataFrame:
-    """Ledger legs dated from ``start`` to ``end``, both inclusive."""
-    ledger = parquet_ledger(spark, tables_dir)
+def search_date_range(spark: SparkSession, tables_dir: str, start: str = "2024-03-01", end: str = "2024-03-31",
+                      stored: str | None = None) -> DataFrame:
+    """Ledger legs dated from ``start`` to ``end``, both inclusive; of a stored ledger only those months are opened."""
+    ledger = StoredLegs(spark, stored).ledger(start, end) if stored else parquet_ledger(spark, tables_dir)
     return ledger.filter(F.col("txn_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
-def ledger_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ledger_json_records(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """Posted legs as JSON records with every value as text."""
-    return ledger_json(parquet_ledger(spark, tables_dir))
+    return ledger_json(StoredLegs(spark, stored).ledger() if stored else parquet_ledger(spark, tables_dir))
 
 
 def monthly_totals(ledger: DataFrame) -> DataFrame:
@@ -107,9 +145,9 @@ def monthly_totals(ledger: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("legs"), F.sum("txn_amt").cast("decimal(28,6)").alias("total"))
 
 
-def ledger_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ledger_monthly_totals(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """Monthly number and sum of posted legs per account in the ledger of the numeric feed."""
-    return monthly_totals(parquet_ledger(spark, tables_dir))
+    return monthly_totals(StoredLegs(spark, stored).ledger() if stored else parquet_ledger(spark, tables_dir))
 
 
 def approx_quartiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:

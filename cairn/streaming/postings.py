@@ -2,11 +2,12 @@
 
 Each micro-batch (``foreachBatch``, at-least-once) is made repeatable:
 
-* valid inputs go into an inbox keyed by their content, so a redelivered
-  message or file changes nothing;
+* valid inputs are added to an inbox, one folder per batch (overwritten on
+  replay); equal inputs count once, so a redelivered message or file changes
+  nothing;
 * the legs of every sale reference touched by the batch are recomputed from
-  the inbox and replace that reference's legs in the legs table and the
-  ledger, so a late or conflicting message corrects earlier postings;
+  the inbox and replace that reference's stored legs, so a late or conflicting
+  message corrects earlier postings; only the months that change are rewritten;
 * rejects are written to one folder per batch id (overwritten on replay).
 
 The result therefore depends only on the set of inputs, not on their
@@ -19,14 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cairn.functions.hashing import content_id
 from cairn.operators.posting import (
-    AVRO_FEED, LEG_COLUMNS, MESSAGE_FEED, PARQUET_FEED, FeedMapping, posted, rejected, sale_legs,
+    AVRO_FEED, LEG_COLUMNS, MESSAGE_FEED, PARQUET_FEED, FeedMapping, rejected, sale_legs,
 )
-from cairn.plans.ledger import AS_OF, LEDGER_SCHEMA
+from cairn.plans.ledger import AS_OF, StoredLegs
 from cairn.session import work_path
 from cairn.sources.files import AVRO_FORMAT, csv_sink
-from cairn.sources.snapshots import KeyedTable
 from cairn.sources.tables import SCHEMAS, read_table
 
 #: Declared body of a sale message; amounts are read as text (JSON numbers keep their digits).
@@ -35,40 +34,29 @@ MESSAGE_BODY = T.StructType([T.StructField(n, T.StringType()) for n in
 #: A body whose tn_rf_id is a JSON string.
 _STRING_REF = r'"tn_rf_id"\s*:\s*"'
 
-LEGS_SCHEMA = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("acc_name", T.StringType()),
-                                                   T.StructField("reject_reason", T.StringType())])
-
 
 class PostingStore:
-    """Inbox, legs and ledger tables of one posting target."""
+    """Inbox and stored legs of one posting target."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.legs = KeyedTable(spark, f"{self.root}/legs", ["txn_id", "acc_name", "source_system_txn_id"], LEGS_SCHEMA)
-        self.ledger = KeyedTable(spark, f"{self.root}/ledger", ["txn_id"], LEDGER_SCHEMA)
-
-    def inbox(self, mapping: FeedMapping, schema: T.StructType) -> KeyedTable:
-        fields = T.StructType(schema.fields + [T.StructField("_content", T.StringType())])
-        return KeyedTable(self.spark, f"{self.root}/inbox/{mapping.feed}", ["_content"], fields)
+        self.stored = StoredLegs(spark, self.root)
 
     def post_batch(self, rows: DataFrame, mapping: FeedMapping, accounts: DataFrame, as_of: str, batch_id: int) -> None:
         """Add ``rows`` to the feed's inbox and re-post every reference they touch."""
-        content = list(mapping.content) or rows.columns
-        keyed = rows.select(*content).withColumn(
-            "_content", content_id(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in content]))
-        inbox = self.inbox(mapping, rows.select(*content).schema)
-        inbox.upsert(keyed)
-        touched = keyed.select(F.col(mapping.ref).alias("source_system_txn_id")).distinct()
-        current = inbox.read().join(touched.withColumnRenamed("source_system_txn_id", mapping.ref), mapping.ref,
-                                    "left_semi")
-        legs = sale_legs(current.drop("_content"), mapping, accounts, as_of).checkpoint(eager=True)
-        self.legs.replace_groups(["source_system_txn_id"], touched, legs)
-        self.ledger.replace_groups(["source_system_txn_id"], touched, posted(legs))
+        rows = rows.select(*(mapping.content or rows.columns))
+        inbox = f"{self.root}/inbox/{mapping.feed}"
+        rows.distinct().write.mode("overwrite").parquet(f"{inbox}/batch={batch_id}")
+        known = self.spark.read.schema(rows.schema).parquet(inbox)
+        touched = known.filter(F.col("batch") == batch_id).select(F.col(mapping.ref).alias("_touched")).distinct()
+        current = known.drop("batch").join(touched, F.col(mapping.ref).eqNullSafe(F.col("_touched")), "left_semi")
+        legs = sale_legs(current, mapping, accounts, as_of).checkpoint(eager=True)
+        self.stored.put(legs)
         csv_sink(rejected(legs), f"{self.root}/rejects/{mapping.feed}/batch={batch_id}", mode="overwrite")
 
     def result(self) -> DataFrame:
-        return self.legs.read().select(*LEG_COLUMNS)
+        return self.stored.legs()
 
 
 def parse_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -93,8 +81,6 @@ def post_message_stream_to(spark: SparkSession, source: DataFrame, accounts: Dat
                            as_of: str = AS_OF) -> DataFrame:
     """Post a stream of (message_id, sent_ts, body) rows until it is exhausted; return the legs."""
     store = PostingStore(spark, root)
-    if store.legs.current_version() is None:
-        store.legs.publish(spark.createDataFrame([], LEGS_SCHEMA))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good, bad = parse_messages(batch)
@@ -108,7 +94,7 @@ def post_message_stream_to(spark: SparkSession, source: DataFrame, accounts: Dat
     q = (source.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint/messages")
          .trigger(availableNow=True).start())
     _run(q)
-    return store.result()
+    return store.result().select(*LEG_COLUMNS)
 
 
 def message_source(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
@@ -130,11 +116,9 @@ def ingest_sales_folder(spark: SparkSession, landing: str, accounts: DataFrame,
 
     ``*.parquet`` files are the numeric feed and ``*.avro`` files the
     text-valued feed, in any sub-folder of ``landing``; each format is a file stream with its own checkpoint,
-    so every file is processed once across restarts.
+    so every file is processed once across restarts. Returns all legs with ``posting_month``, NULL for rejected ones.
     """
     store = PostingStore(spark, root)
-    if store.legs.current_version() is None:
-        store.legs.publish(spark.createDataFrame([], LEGS_SCHEMA))
     streams = [
         (PARQUET_FEED, spark.readStream.schema(SCHEMAS["sale_feed"]).option("pathGlobFilter", "*.parquet")
          .option("maxFilesPerTrigger", files_per_batch).parquet(f"{landing}/*")),

@@ -159,13 +159,26 @@ def test_posting_rejects_with_reasons(spark):
     assert {v[1] for k, v in legs.items() if k[0] in ("R3", "R4")} == {"bad_date"}
 
 
-def test_posting_rerun_leaves_ledger_unchanged(spark, small, scratch):
+def test_posting_rewrites_only_months_that_change(spark, small, scratch):
+    legs = ledger.post_parquet_sales(spark, small, out=scratch)
+    stored = ledger.StoredLegs(spark, scratch)
+    paths, rows = stored.table.paths(), rows_of(stored.legs())
+    assert len(paths) > 3
     ledger.post_parquet_sales(spark, small, out=scratch)
-    table = ledger.ledger_table(spark, f"{scratch}/ledger")
-    first = rows_of(table.read())
+    assert stored.table.paths() == paths
+    one = legs.filter("reject_reason IS NULL").orderBy("txn_date", "txn_id").limit(1)
+    month = one.first().txn_date.strftime("%Y-%m")
+    assert stored.put(one.withColumn("reject_reason", F.lit("conflict"))) == [month, ledger.REJECTED]
+    now = stored.table.paths()
+    assert {p for p in paths if now.get(p) != paths[p]} == {month, ledger.REJECTED}
+    assert stored.put(one) == [month, ledger.REJECTED]
+    assert rows_of(stored.legs()) == rows
+
+
+def test_searches_read_the_stored_ledger(spark, small, scratch):
     ledger.post_parquet_sales(spark, small, out=scratch)
-    assert table.current_version() == 2
-    assert rows_of(table.read()) == first
+    for search in (ledger.search_voucher, ledger.search_date_range, ledger.ledger_json_records, ledger.ledger_monthly_totals):
+        assert rows_of(search(spark, small, stored=scratch)) == rows_of(search(spark, small))
 
 
 def test_snapshot_upsert_last_row_wins(spark, scratch):
