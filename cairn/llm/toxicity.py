@@ -133,14 +133,11 @@ def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
             (toxic if label else clean).update(_units(text))
-    units = [u for u, n in toxic.items() if n]
+    # Every unit goes out: a word that is clean in this task may be toxic in another, where its clean uses must count too.
+    units = list(toxic.keys() | clean.keys())
     yield pa.RecordBatch.from_pydict(
         {"unit": pa.array(units, pa.string()), "toxic": pa.array([toxic[u] for u in units], pa.int64()), "clean": pa.array([clean[u] for u in units], pa.int64())}
     )
-    units = [u for u in clean if u not in toxic and len(u) <= max(BEGINNINGS) + 1]
-    yield pa.RecordBatch.from_pydict(
-        {"unit": pa.array(units, pa.string()), "toxic": pa.array([0] * len(units), pa.int64()), "clean": pa.array([clean[u] for u in units], pa.int64())}
-    )
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

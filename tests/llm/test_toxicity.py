@@ -1,4 +1,7 @@
 import random
+from collections import Counter
+
+import pyarrow as pa
 
 from cairn.llm import toxicity as tox
 
@@ -33,6 +36,22 @@ def test_held_out_documents_are_recognised(spark):
     assert {5000, 5001} <= kept and 5002 not in kept
 
 
+def test_counts_do_not_depend_on_the_tasks():
+    rows = [("an extraordinary day", int(i % 5 == 0)) for i in range(40)]
+
+    def counted(tasks):
+        total = Counter()
+        for k in range(tasks):
+            batch = pa.RecordBatch.from_pylist([{"text": t, "toxic": x} for t, x in rows[k::tasks]])
+            for out in tox._count_units(iter([batch])):
+                for r in out.to_pylist():
+                    total.update({(r["unit"], "toxic"): r["toxic"], (r["unit"], "clean"): r["clean"]})
+        return total
+
+    assert counted(1) == counted(40)
+    assert counted(40)["extraordinary ", "clean"] == 32
+
+
 def test_clauses_not_words_are_matched():
     g = tox.Grammar(words={"idiot": 2.0})
     kind = lambda clause: (tox.clause_kind(clause, g) or (None,))[0]
