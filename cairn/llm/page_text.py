@@ -1,16 +1,17 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. For each host a few pages are parsed and
-their element trees aligned by simple tree matching. Nodes that match with the
-same text in all of them are template; the element that holds most of the
-varying text is the content slot. The slot's path and the template's texts are
-the host's wrapper, which is then applied to every page of the host. A page
-that does not fit its wrapper, or is alone on its host, is read by the same
-rules without one.
+Pages of one host share a template. All pages of a host are aligned by the
+paths of their elements, and each different text at a path counts once: texts
+of the template then weigh little, and the deepest element that holds most of
+the rest is the content slot. Texts that most pages of the host have at the
+same path are template. Both are the host's wrapper, which is applied to every
+page of the host; the page's own tags confirm or narrow the slot. A page that
+does not fit its wrapper is read by its tags alone.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -24,15 +25,16 @@ from pyspark.sql import functions as F
 
 from cairn.session import table_path, work_path
 
-#: Pages per host that a wrapper is induced from, and how many must agree that a text is template.
-SAMPLE_PAGES = 8
-AGREEING = 6
-#: Largest trees, in elements, that are aligned with each other.
-ALIGNED_ELEMENTS = 400
+#: Share of a host's texts that its content slot holds.
+SLOT_SHARE = 0.8
+#: Template texts are on at least this share of a host's pages, and on at least so many pages.
+TEMPLATE_SHARE = 0.8
+TEMPLATE_PAGES = 3
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
-_ATTRIBUTE = re.compile(r"""(class|id|role|style|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
-_NAME = re.compile(r"[a-z]+")
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?|["']""")
+_NOT_LETTERS = re.compile(r"[^a-z]+")
+_IN_ARTICLE = re.compile(r"/(?:article|main)(?=[./]|$)")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style title textarea noscript iframe".split())
@@ -43,12 +45,23 @@ INLINE = frozenset(
 APART = frozenset(
     "head script style title noscript iframe textarea template nav footer aside form button select input dialog svg canvas object menu".split()
 )
-#: Words in class, id or role that tell the same.
+#: Whole names in class, id or role that tell the same.
 APART_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo promotion banner sidebar menu nav navbar navigation breadcrumb breadcrumbs "
     "footer comment comments disqus replies cookie cookies consent notice notices alert popup modal overlay newsletter subscribe signup "
-    "share sharing social related recommended widget toolbar pagination pager form search login".split()
+    "share sharing social related recommended widget toolbar pagination pager form search login "
+    "ad-container ad-banner ad-slot ad-wrapper adsbygoogle ad-unit google-ad cookie-notice cookie-banner cookie-bar cookie-consent cookie-popup "
+    "consent-banner site-footer page-footer main-footer footer-widgets site-nav site-navigation main-nav main-navigation main-menu nav-menu "
+    "nav-links post-navigation posts-navigation top-nav top-bar site-banner left-sidebar right-sidebar sidebar-left sidebar-right widget-area "
+    "comments-area comment-list comment-form comment-body comment-respond disqus_thread related-posts related-articles related-content "
+    "recommended-posts share-buttons social-share social-links social-icons sharedaddy newsletter-signup newsletter-form subscribe-form "
+    "search-form login-form contentinfo complementary dialog".split()
 )
+#: Names of other people's texts, which may be articles too.
+REPLY_NAMES = frozenset("comment comments disqus replies comments-area comment-list comment-body disqus_thread".split())
+HEADER_NAMES = frozenset("header site-header page-header main-header masthead".split())
+#: Elements of running text, which never are a slot and never are template inside one.
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre figure figcaption table thead tbody tr".split())
 
 
 class Node:
@@ -61,7 +74,10 @@ class Node:
 
     @property
     def label(self) -> str:
-        return ".".join([self.tag, *self.names])
+        """Tag and names, without numbers in them; those of the page as a whole tell its kind, not its place."""
+        if not self.names or self.tag in ("html", "body"):
+            return self.tag
+        return ".".join([self.tag, *(_NOT_LETTERS.sub("-", n).strip("-") for n in self.names)])
 
     def elements(self) -> list[Node]:
         return [c for c in self.children if isinstance(c, Node)]
@@ -70,11 +86,11 @@ class Node:
 def _node(tag: str, attributes: str) -> Node:
     names, hidden = [], False
     for m in _ATTRIBUTE.finditer(attributes) if attributes else ():
-        name, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
+        name, value = (m[1] or "").lower(), (m[2] or m[3] or m[4] or "").lower()
         if name in ("class", "id", "role"):
-            names += _NAME.findall(value)
-        else:
-            hidden |= name == "hidden" or value == "true" or "display:none" in value.replace(" ", "")
+            names += value.split()
+        elif name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in value.replace(" ", ""):
+            hidden = True
     return Node(tag, tuple(names), hidden)
 
 
@@ -117,16 +133,44 @@ def parse(page: str) -> Node:
 
 
 def _apart(node: Node, in_article: bool) -> bool:
-    """Whether an element belongs to the page around an article."""
-    if node.hidden or node.tag in APART or node.tag == "header" and not in_article:
-        return True
-    if node.tag in ("html", "body", "main"):
+    """Whether an element's tag says that it belongs to the page around an article."""
+    return node.hidden or node.tag in APART or node.tag == "header" and not in_article
+
+
+def _named_apart(node: Node, in_article: bool) -> bool:
+    """Whether an element's names say so."""
+    if not node.names or node.tag in ("html", "body", "main"):
         return False
-    return not APART_NAMES.isdisjoint(node.names) or "header" in node.names and not in_article
+    return not APART_NAMES.isdisjoint(node.names) or not in_article and not HEADER_NAMES.isdisjoint(node.names)
+
+
+def _holding_article(root: Node) -> set[int]:
+    """The elements around the page's article and itself, by ``id``: the longest one, if possible outside parts that are named apart."""
+    best, held = (False, 0), set()
+    todo = [(root, (), True)]
+    while todo:
+        node, above, free = todo.pop()
+        above = (*above, id(node))
+        free = free and not _named_apart(node, False)
+        if node.tag in ("article", "main"):
+            size = (free, sum(len(text) for _, text in blocks(node, in_article=True)))
+            if size > best:
+                best, held = size, set(above)
+            continue
+        todo += [(c, above, free) for c in node.elements() if not _apart(c, False) and REPLY_NAMES.isdisjoint(c.names)]
+    return held
 
 
-def blocks(node: Node, path: str = "", in_article: bool = False) -> Iterator[tuple[str, str]]:
-    """Path and text of each block of an element in page order, without the parts that are apart from an article."""
+def blocks(
+    node: Node, path: str = "", in_article: bool = False, *, slot: str = "", held: set[int] | frozenset = frozenset(),
+    named: list[Node] | None = None, seen: Counter | None = None,
+) -> Iterator[tuple[str, str]]:
+    """Path and text of each block of an element in page order, without the parts that are apart from an article.
+
+    Elements around ``slot`` or in ``held`` are not left out for their names.
+    Those that are left out for their names are added to ``named``, and the
+    paths of all others counted in ``seen``.
+    """
     text: list[str] = []
 
     def flush() -> Iterator[tuple[str, str]]:
@@ -144,121 +188,67 @@ def blocks(node: Node, path: str = "", in_article: bool = False) -> Iterator[tup
             text.append(child)
         elif _apart(child, in_article):
             continue
+        elif _named_apart(child, in_article) and id(child) not in held and not f"{slot}/".startswith(f"{path}/{child.label}/"):
+            if named is not None:
+                named.append(child)
         elif child.tag == "br":
             text.append(" ")
         elif child.tag in INLINE and all(c.tag in INLINE for c in child.elements()):
             todo.append(iter(child.children))
         else:
             yield from flush()
-            yield from blocks(child, f"{path}/{child.label}", in_article or child.tag in ("article", "main"))
+            here = f"{path}/{child.label}"
+            if seen is not None:
+                seen[here] += 1
+            yield from blocks(child, here, in_article or child.tag in ("article", "main"), slot=slot, held=held, named=named, seen=seen)
     yield from flush()
 
 
-def match_trees(a: Node, b: Node, found: list[tuple[Node, Node]] | None = None) -> int:
-    """Simple tree matching: size of the largest order-preserving match of two trees with equal labels.
+def _size(found: list[tuple[str, str]]) -> int:
+    return sum(len(text) for _, text in found)
 
-    With ``found`` the matched pairs are added to it.
-    """
-    sizes: dict[tuple[int, int], int] = {}
-
-    def table(x: Node, y: Node) -> list[list[int]]:
-        xs, ys = x.elements(), y.elements()
-        best = [[0] * (len(ys) + 1) for _ in range(len(xs) + 1)]
-        for i, p in enumerate(xs, 1):
-            for j, q in enumerate(ys, 1):
-                best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + size(p, q))
-        return best
-
-    def size(x: Node, y: Node) -> int:
-        if x.label != y.label:
-            return 0
-        key = (id(x), id(y))
-        if key not in sizes:
-            sizes[key] = table(x, y)[-1][-1] + 1
-        return sizes[key]
-
-    def collect(x: Node, y: Node) -> None:
-        found.append((x, y))
-        xs, ys, best = x.elements(), y.elements(), table(x, y)
-        i, j = len(xs), len(ys)
-        while i and j:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                collect(xs[i], ys[j])
-
-    total = size(a, b)
-    if found is not None and total:
-        collect(a, b)
-    return total
-
-
-def _own_text(node: Node) -> str:
-    return " ".join(t for _, t in blocks(node, in_article=True))
-
-
-def _count(node: Node) -> int:
-    return 1 + sum(_count(c) for c in node.elements())
-
-
-def induce(pages: list[str]) -> str | None:
-    """Wrapper of a host's pages as JSON: ``slot``, the path of the content element, and ``template``, texts to leave out."""
-    trees = {_own_text(t): t for t in map(parse, pages)}
-    trees = [t for text, t in trees.items() if text and _count(t) <= ALIGNED_ELEMENTS]
-    if len(trees) < 2:
-        return None
-    first, *others = trees
-    constant: Counter[int] = Counter()
-    for other in others:
-        pairs: list[tuple[Node, Node]] = []
-        match_trees(first, other, pairs)
-        constant.update(id(x) for x, y in pairs if _own_text(x) == _own_text(y))
-    template, path, node = [], "", first
-
-    def gather(x: Node, where: str, in_article: bool) -> int:
-        """Characters of varying text below a node; texts that all pages have go to the template."""
-        varying = 0
-        for child in x.elements():
-            if _apart(child, in_article):
-                continue
-            here = f"{where}/{child.label}"
-            if len(others) + 1 >= AGREEING and constant[id(child)] == len(others):
-                template.extend([here + p, t] for p, t in blocks(child, in_article=in_article))
-            else:
-                varying += gather(child, here, in_article or child.tag in ("article", "main"))
-        return varying + sum(len(c) for c in x.children if isinstance(c, str))
-
-    total = gather(first, "", False)
-    template.sort()
-    while True:
-        large = [c for c in node.elements() if not _apart(c, False) and c.tag not in INLINE and gather(c, "", True) > 0.8 * total]
-        if not large or large[0].tag == "p":
-            break
-        node = large[0]
-        path = f"{path}/{node.label}"
-        if node.tag == "article":
-            break
-    unique = sorted({tuple(t) for t in template if t[0].startswith("/")})
-    return json.dumps({"slot": path, "template": unique}, ensure_ascii=False)
+
+def page_blocks(page: str, slot: str = "", seen: Counter | None = None) -> list[tuple[str, str]]:
+    """Blocks of a page. Names that would leave out nearly all of its text are not believed."""
+    root, named = parse(page), []
+    held = _holding_article(root)
+    found = list(blocks(root, slot=slot, held=held, named=named, seen=seen))
+    if sum(_size(list(blocks(n))) for n in named) > 4 * _size(found):
+        if seen is not None:
+            seen.clear()
+        everything = {id(root)}
+        todo = [root]
+        while todo:
+            below = todo.pop().elements()
+            todo += below
+            everything.update(map(id, below))
+        found = list(blocks(root, held=everything, seen=seen))
+    return found
+
+
+def _node_key(path: str, text: str) -> int:
+    """Hash of a text at its path."""
+    return int.from_bytes(hashlib.blake2b(f"{path}\n{text}".encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
 
 
 @lru_cache(maxsize=256)
 def _read_wrapper(wrapper: str | None) -> tuple[str, frozenset]:
-    known = json.loads(wrapper) if wrapper else {"slot": "", "template": []}
-    return known["slot"], frozenset(map(tuple, known["template"]))
+    known = json.loads(wrapper) if wrapper else {}
+    return known.get("slot", ""), frozenset(known.get("template", []))
 
 
 def main_text(page: str | None, wrapper: str | None = None) -> str:
     """Article of a page, one line per block; empty if there is none."""
     slot, template = _read_wrapper(wrapper)
-    found = list(blocks(parse(page or "")))
-    inside = [b for b in found if re.search(r"/(?:article|main)\b", b[0])]
-    if not inside:
-        inside = [b for b in found if b[0].startswith(slot)]
-    return "\n".join(text for path, text in inside or found if (path, text) not in template)
+    found = page_blocks(page or "", slot)
+    tagged = [b for b in found if _IN_ARTICLE.search(b[0])]
+    content = [b for b in found if f"{b[0]}/".startswith(f"{slot}/")]
+    within = [b for b in content if _IN_ARTICLE.search(b[0])]
+    if 2 * _size(content) < _size(tagged):
+        content = tagged
+    elif 2 * _size(within) > _size(content):
+        content = within
+    return "\n".join(text for path, text in content or found if not template or _node_key(path, text) not in template)
 
 
 def _host(url: Column) -> Column:
@@ -266,9 +256,59 @@ def _host(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def _induce_hosts(table: pa.Table) -> pa.Table:
-    pages = sorted(p for p in table.column("html").to_pylist() if p)
-    return pa.table({"host": table.column("host")[:1], "wrapper": pa.array([induce(pages)], pa.string())})
+def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each different text of a page at its path; a row without text for each path that the page has more than once, and one for the page."""
+    for batch in batches:
+        for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+            seen: Counter[str] = Counter()
+            texts = dict.fromkeys(page_blocks(page, seen=seen))
+            rows = [(path, _node_key(path, text), len(text)) for path, text in texts]
+            rows += [(path, None, 0) for path, n in seen.items() if n > 1 and _tag(path) not in PARAGRAPHS] + [("", None, 0)]
+            paths, keys, chars = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([host] * len(rows), pa.string()), pa.array(paths, pa.string()), pa.array(keys, pa.int64()), pa.array(chars, pa.int64())],
+                ["host", "path", "node", "chars"],
+            )
+
+
+def _tag(path: str) -> str:
+    return path.rsplit("/", 1)[-1].split(".", 1)[0]
+
+
+def induce(pages: DataFrame) -> DataFrame:
+    """Wrapper of each ``host`` of ``pages`` as JSON: ``slot``, the path of the content element, and ``template``, hashes of texts to leave out."""
+    nodes = pages.filter("html <> ''").select("host", "html").mapInArrow(_nodes, "host string, path string, node bigint, chars bigint")
+    nodes = _written(pages.sparkSession, nodes.groupBy("host", "path", "node").agg(F.count("*").alias("n"), F.max("chars").alias("chars")), "page-nodes")
+    n_pages = nodes.filter("node is null and path = ''").select("host", F.col("n").alias("pages"))
+    is_title = F.col("path").rlike(r"/h1(?=[./]|$)")
+    # Sums by path first: there are far fewer paths than texts.
+    sums = nodes.filter("node is not null").groupBy("host", "path").agg(F.sum("chars").alias("chars"), F.sum(is_title.cast("long")).alias("titles"))
+    steps = F.split("path", "/")
+    around = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda k: F.array_join(F.slice(steps, 1, k), "/"))
+    elements = sums.select("host", F.explode(around).alias("path"), "chars", "titles", F.lit(0).cast("long").alias("repeated"))
+    repeats = nodes.filter("node is null and path <> ''").select("host", "path", F.lit(0).alias("chars"), F.lit(0).alias("titles"), F.col("n").alias("repeated"))
+    elements = elements.union(repeats).groupBy("host", "path").agg(*[F.sum(c).alias(c) for c in ("chars", "titles", "repeated")])
+    whole = elements.filter("path = ''").select("host", F.col("chars").alias("all_chars"), F.col("titles").alias("all_titles"))
+    tag = F.regexp_extract("path", r"([^/.]*)[^/]*$", 1)
+    fits = (
+        (F.col("chars") > SLOT_SHARE * F.col("all_chars")) & (2 * F.col("titles") >= F.col("all_titles")) & (10 * F.col("repeated") <= F.col("pages"))
+        & ~tag.isin(*PARAGRAPHS, *INLINE) & ~F.col("path").rlike(r"/article(?:\.[^/]*)?/")
+    )
+    slots = elements.join(whole, "host").join(n_pages, "host").filter(fits).groupBy("host", "pages").agg(F.max_by("path", F.length("path")).alias("slot"))
+    # Written, so that the planner knows its size and does not move all texts of a large host to one task.
+    slots = _written(pages.sparkSession, slots, "slots")
+
+    inside = F.startswith(F.concat("path", F.lit("/")), F.concat("slot", F.lit("/")))
+    constant = (F.col("n") >= TEMPLATE_PAGES) & (F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+    size = F.when(inside, F.col("n") * F.col("chars")).otherwise(0)
+    texts = nodes.filter("node is not null").join(slots, "host").groupBy("host", "slot").agg(
+        F.collect_list(F.when(constant & ~inside, F.col("node"))).alias("outside"),
+        F.collect_list(F.when(constant & inside & ~tag.isin(*PARAGRAPHS), F.col("node"))).alias("inside"),
+        F.sum(size).alias("size"), F.sum(F.when(constant, size).otherwise(0)).alias("constant"),
+    )
+    # Where most of the slot is the same on all pages, they are copies of one article and tell nothing about its template.
+    template = F.when(2 * F.col("constant") < F.col("size"), F.concat("outside", "inside")).otherwise(F.col("outside"))
+    return texts.select("host", F.to_json(F.struct("slot", F.array_sort(template).alias("template"))).alias("wrapper"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -281,13 +321,8 @@ def extract(pages: DataFrame) -> DataFrame:
     """
     spark = pages.sparkSession
     rows = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"))
-    order = F.xxhash64("page_id")
-    sample = rows.groupBy("host", F.pmod(order, F.lit(SAMPLE_PAGES)).alias("part")).agg(F.min("page_id").alias("chosen"))
-    # Small tables are written first, so that the planner knows their size and joins without moving the pages.
-    chosen = _written(spark, sample.select(F.col("host").alias("of"), "chosen"), "sample-pages")
-    known = rows.join(chosen, (rows["page_id"] == chosen["chosen"]) & (rows["host"] == chosen["of"])).select("host", "page_id", "html")
-    known = known.dropDuplicates(["host", "page_id"]).drop("page_id")
-    wrappers = _written(spark, known.groupBy("host").applyInArrow(_induce_hosts, "host string, wrapper string"), "wrappers")
+    # The small table is written first, so that the planner knows its size and joins without moving the pages.
+    wrappers = _written(spark, induce(rows), "wrappers")
 
     @F.arrow_udf("string")
     def text_of(html_of: pa.Array, wrapper: pa.Array) -> pa.Array:

@@ -33,9 +33,32 @@ def test_broken_markup_is_read():
     assert text == "A &amp; B\nbold\nnext item\nx\ny\na < b"
 
 
-def test_trees_are_matched_in_order():
-    a = pt.parse("<div><p>1</p><h2>2</h2><p>3</p></div>")
-    b = pt.parse("<div><h2>2</h2><p>4</p><ul></ul></div>")
-    pairs = []
-    assert pt.match_trees(a, b, pairs) == 4
-    assert [(x.tag, y.tag) for x, y in pairs][:2] == [("root", "root"), ("div", "div")]
+def texts_of(spark, pages):
+    rows = [(i, f"https://c.example/{i}", p) for i, p in enumerate(pages)]
+    return {r.page_id: r.text for r in pt.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_slot_is_found_from_few_pages_and_without_article_tags(spark):
+    made = lambda i: (
+        f'<body class="post-{i}"><div class="top">Our site</div><div class="side"><p>Hot today: {i}</p></div>'
+        f'<div class="text" id="t{i}"><h1>Title {i}</h1>' + f"<p>Sentence {i} of an article. </p>" * 2 + f"<p>{i} {'word ' * 60}</p></div><div>Bye</div></body>"
+    )
+    got = texts_of(spark, [made(i) for i in range(3)])
+    assert got[1] == "Title 1\n" + "Sentence 1 of an article.\n" * 2 + "1 " + " ".join(["word"] * 60)
+
+
+def test_copies_of_an_article_keep_their_text(spark):
+    same = "".join(f"<p>Paragraph {k} that all copies have.</p>" for k in range(9))
+    got = texts_of(spark, [f"<body><div>Seen {i} times</div><div class='text'><h1>News</h1>{same}<p>Copy {i}</p></div></body>" for i in range(12)])
+    assert all(f"Paragraph {k} that all copies have." in got[i] for i in got for k in range(9))
+
+
+def test_parts_of_names_and_other_attributes_leave_nothing_out():
+    text = "<h1>Title</h1><p>All of the text.</p>"
+    for page in (
+        f'<div class="site-content no-sidebar">{text}</div>', f'<article class="post category-social">{text}</article>',
+        f'<div class="social"><article class="related">{text}</article></div><p>x</p>', f'<div class="post social">{text}</div><p>x</p>',
+    ):
+        assert pt.main_text(page).startswith("Title\nAll of the text."), page
+    assert pt.main_text('<p>See <a href="/the-hidden-valley" title="a class=ad">the valley</a> now</p>') == "See the valley now"
+    assert pt.main_text('<p>Seen</p><p hidden>a</p><p style="display: none">b</p><div class="wide ad">c</div>') == "Seen"
