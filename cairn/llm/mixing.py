@@ -4,8 +4,9 @@ Each source is cut into blocks of documents. Block i of a source of weight w is
 released at slot i / w and due at slot (i + 1) / w; always running the released
 block with the earliest deadline gives every slot one block and keeps each
 source less than one block from its target at every point of the mix. The
-schedule repeats after a fixed number of slots, so one cycle is computed and
-every document finds its slots by arithmetic.
+schedule depends only on the number of blocks done so far. It is run once to
+note these numbers at regular slots; tasks then run the stretches between them
+again, at the same time, to find the slots of all blocks.
 
 The mix is as long as it takes for every document to appear at least once;
 sources that are smaller than their share start over.
@@ -14,8 +15,9 @@ sources that are smaller than their share start over.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,10 @@ from cairn.sources.tables import read_table
 
 #: Documents in a block.
 BLOCK = 8
-#: Slots in a cycle for each source; weights are rounded to whole slots.
-SLOTS_PER_SOURCE = 50
+#: Slots in a cycle. Weights are rounded to whole slots of it; it is far longer than any mix, so that this never adds up to a block.
+CYCLE = 1 << 50
+#: Slots that a task schedules at a time.
+STRETCH = 1 << 16
 #: Default weights are document counts to this power, which lifts small sources.
 TEMPER = 0.7
 
@@ -45,24 +49,38 @@ def slot_shares(weights: Mapping[str | None, float], slots: int) -> dict[str | N
     return shares
 
 
-def cycle(shares: Mapping[str | None, int]) -> list[tuple[str | None, int, int]]:
-    """One cycle of the schedule: source, number of its block, slot."""
+def cycle(shares: Mapping[str | None, int], done: Mapping[str | None, int] | None = None) -> Iterator[tuple[str | None, int, int]]:
+    """One cycle of the schedule: source, number of its block, slot. It goes on from the numbers of blocks that are ``done``."""
     slots = sum(shares.values())
-    coming = [(0, i, s) for i, s in enumerate(shares)]
+    done = dict(done or dict.fromkeys(shares, 0))
+    coming = [(done[s] * slots // shares[s], i, s) for i, s in enumerate(shares) if done[s] < shares[s]]
     heapq.heapify(coming)
-    done = dict.fromkeys(shares, 0)
     ready: list[tuple[int, int, str | None]] = []
-    out = []
-    for slot in range(slots):
+    for slot in range(sum(done.values()), slots):
         while coming and coming[0][0] <= slot:
             _, i, s = heapq.heappop(coming)
             heapq.heappush(ready, (-(-(done[s] + 1) * slots // shares[s]), i, s))
         _, i, s = heapq.heappop(ready)
-        out.append((s, done[s], slot))
+        yield s, done[s], slot
         done[s] += 1
         if done[s] < shares[s]:
             heapq.heappush(coming, (done[s] * slots // shares[s], i, s))
-    return out
+
+
+def stretches(shares: Mapping[int, int], blocks: Mapping[int, int]) -> tuple[list[tuple[int, list[int]]], dict[int, int]]:
+    """Length of each stretch of the mix with the blocks done before it, and the blocks of each source in the whole mix.
+
+    The mix ends with the slot in which the last source completes its first epoch.
+    """
+    done, left, starts, slot = dict.fromkeys(shares, 0), len(shares), [], -1
+    for s, run, slot in cycle(shares) if shares else ():
+        if slot % STRETCH == 0:
+            starts.append(list(done.values()))
+        done[s] = run + 1
+        left -= done[s] == blocks[s]
+        if not left:
+            break
+    return [(min(STRETCH, slot + 1 - k * STRETCH), before) for k, before in enumerate(starts)], done
 
 
 def mixing_schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None, block: int = BLOCK) -> DataFrame:
@@ -81,26 +99,26 @@ def mixing_schedule(docs: DataFrame, weights: Mapping[str | None, float] | None
     counts = {r.source: r["count"] for r in placed.groupBy("source").count().collect()}
     given = dict(weights) if weights else {s: n**TEMPER for s, n in counts.items()}
     used = {s: given.get(s, min(given.values())) for s in sorted(counts, key=str)}
-    shares = slot_shares(used, SLOTS_PER_SOURCE * len(used)) if used else {}
-    blocks = {s: -(-n // block) for s, n in counts.items()}
-    slots = sum(shares.values())
-    turn_slots: dict[str | None, list[int]] = {s: [] for s in shares}
-    for s, _, at in (turns := cycle(shares)):
-        turn_slots[s].append(at)
-    # The mix ends with the slot in which the last source completes its first epoch.
-    end = max([(blocks[s] - 1) // shares[s] * slots + turn_slots[s][(blocks[s] - 1) % shares[s]] + 1 for s in shares], default=0)
-    runs_of = {s: end // slots * shares[s] + sum(at < end % slots for at in turn_slots[s]) for s in shares} if slots else {}
-    plan = spark.createDataFrame([(s, blocks[s], shares[s], runs_of[s]) for s in shares], "of string, blocks long, share long, runs long")
-    turns = spark.createDataFrame(turns, "turn_of string, turn long, cycle_slot long")
-    # Both tables have a row per source or slot of one cycle.
+    names = list(used)
+    shares = dict(enumerate(slot_shares(used, CYCLE).values())) if used else {}
+    blocks = {i: -(-counts[s] // block) for i, s in enumerate(names)}
+    starts, runs_of = stretches(shares, blocks)
+
+    def turns_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length, done in zip(batch.column("length").to_pylist(), batch.column("done").to_pylist()):
+                turns = [turn for turn, _ in zip(cycle(shares, dict(enumerate(done))), range(length))]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*turns)], ["turn_of", "turn", "slot"])
+
+    plan = spark.createDataFrame([(s, i, blocks[i], runs_of[i]) for i, s in enumerate(names)], "of string, which long, blocks long, runs long")
+    turns = spark.createDataFrame(starts, "length long, done array<long>").mapInArrow(turns_of, "turn_of long, turn long, slot long")
+    # The plan has a row per source.
     known = placed.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")))
     first = F.floor((F.col("number") - 1) / block).cast("bigint")
     runs = known.withColumn("first", first).withColumn(
         "epoch", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("runs") - 1 - F.col("first")) / F.col("blocks"))))
     ).withColumn("run", F.col("first") + F.col("epoch") * F.col("blocks"))
-    on = F.col("source").eqNullSafe(F.col("turn_of")) & (F.col("run") % F.col("share") == F.col("turn"))
-    slot = F.floor(F.col("run") / F.col("share")) * slots + F.col("cycle_slot")
-    return runs.join(F.broadcast(turns), on).withColumn("slot", slot).select(
+    return runs.join(turns, (F.col("which") == F.col("turn_of")) & (F.col("run") == F.col("turn"))).select(
         (F.col("slot") * block + (F.col("number") - 1) % block).alias("position"), "slot", "source", "doc_id", "epoch"
     )
 

@@ -16,6 +16,16 @@ def test_every_prefix_is_within_one_block_of_the_weights(spark):
         assert all(abs(seen[s] - w * t) < 1 for s, w in weights.items())
 
 
+def test_small_weights_are_kept_over_a_long_mix(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "STRETCH", 700)
+    docs = spark.range(40_010).selectExpr("id as doc_id", "if(id < 40000, 'big', 'small') as source")
+    rows = mixing.mixing_schedule(docs, {"big": 0.9987, "small": 0.0013}).toPandas()
+    slots = rows.drop_duplicates("slot").sort_values("slot")
+    assert slots.slot.tolist() == list(range(len(slots))) and set(rows.doc_id) == set(range(40_010))
+    small = (slots.source == "small").cumsum().to_numpy()
+    assert all(abs(n - 0.0013 * t) < 1 for t, n in enumerate(small, 1))
+
+
 def test_cycle_meets_every_deadline():
     for weights in ({"a": 1}, {"a": 1, "b": 1, "c": 1}, {"a": 0.361, "b": 0.002, "c": 0.3, "d": 0.337}):
         shares = mixing.slot_shares(weights, 50 * len(weights))
