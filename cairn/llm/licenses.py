@@ -1,6 +1,6 @@
 """Licences named or quoted in documents, by sentence rules.
 
-A text is cut into sentences, which are normalised and looked up among known
+A text is freed of comment marks and cut into sentences, which are normalised and looked up among known
 licence sentences. The identifiers found, in text order, are then matched with
 licence rules: each rule is a run of identifiers, and longer rules are tried
 first and use up what they match. All steps are column expressions.
@@ -17,7 +17,7 @@ from cairn.sources.tables import read_table
 SENTENCES = {
     "apache-named": ["Licensed under the Apache License, Version 2.0", "Released under the Apache License 2.0", "Apache License, Version 2.0"],
     "apache-header": ['Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License'],
-    "apache-copy": ["You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
+    "apache-copy": [f"You may obtain a copy of the License at {at}://www.apache.org/licenses/LICENSE-2.0" for at in ("http", "https")],
     "apache-as-is": [
         'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied'
     ],
@@ -83,12 +83,24 @@ def normalized(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
+#: Indentation and comment marks at the start of a line, and the end of a comment.
+_MARGIN = r"(?m)^[ \t]*+(?:(?:[#;%*]++/?|//+!?|/\*+!?|--+>?|<!--|(?:dnl|REM)\b)[ \t]*+)?|[ \t]*+(?:\*/|-->)?[ \t\r]*+$"
+#: A line's end after these words does not end a sentence.
+_OPEN_END = r"(?<!,|\b(?:a|an|the|of|and|or|by|to|in|at|under|with|GNU|Public|Apache|Mozilla))"
+
+
 def sentences(text: Column) -> Column:
-    """Sentences of a text: they end at a line's end without a comma, or at a full stop, colon or other end mark before a space.
+    """Passages of a text without comment marks: they end at an end mark before a space, or at an empty line that no address follows."""
+    return F.split(F.regexp_replace(text, _MARGIN, ""), r"(?<=[.!?])\s+(?!\d)|\n{2,}(?!https?://)")
+
 
-    A line that breaks a sentence (its next line begins in lower case) does not end it.
+def pieces(passage: Column) -> Column:
+    """Sentences of a passage that is not one as a whole: they also end at colons and at the ends of lines.
+
+    A line that breaks a sentence (its next line begins in lower case, or it
+    ends in a comma or a word that asks for another) does not end it.
     """
-    return F.split(text, r"(?<=[.!?:])\s+(?!\d)|\n+(?![a-z(\"])|\n{2,}")
+    return F.split(passage, rf"(?<=:)\s+(?!\d)|{_OPEN_END}\n+(?![a-z(\"])")
 
 
 def _known() -> Column:
@@ -104,9 +116,15 @@ def scan(docs: DataFrame) -> DataFrame:
     ``n_unknown``, the sentences that speak of a licence but are not known.
     Null and empty texts have none. Other columns are ignored.
     """
-    parts = docs.select("doc_id", F.transform(sentences(F.coalesce("text", F.lit(""))), normalized).alias("parts"))
     # Only sentences with a word of this kind can be known or count as unknown.
     legal = r"\b(licen[sc]ed?|licen[sc]es?|copyright|permission|permitted|redistributions?|released|waived|free software|endorse)\b"
+
+    def split_unless_known(passage: Column) -> Column:
+        whole = normalized(passage)
+        return F.when(F.element_at(_known(), whole).isNotNull(), F.array(whole)).otherwise(F.transform(pieces(passage), normalized))
+
+    passages = F.filter(sentences(F.coalesce("text", F.lit(""))), lambda s: normalized(s).rlike(legal))
+    parts = docs.select("doc_id", F.flatten(F.transform(passages, split_unless_known)).alias("parts"))
     parts = parts.select("doc_id", F.filter("parts", lambda s: s.rlike(legal)).alias("parts"))
     named = parts.select(
         "doc_id", F.filter(F.transform("parts", lambda s: F.element_at(_known(), s)), lambda i: i.isNotNull()).alias("sentences"),

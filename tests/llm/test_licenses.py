@@ -26,3 +26,39 @@ def test_rules_are_matched_in_order(spark):
     }
     assert {r.doc_id: r.n_unknown for r in got}[10] == 1
     assert lic.scan(df.limit(0)).count() == 0
+
+
+APACHE = """Copyright 2001 Nobody
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+
+def test_headers_are_found_as_they_stand_in_source_files(spark):
+    marks = {"plain": ("", "", ""), "hash": ("", "# ", ""), "star": ("/*\n", " * ", "\n */"), "slash": ("", "// ", ""), "indented": ("", "    ", ""), "dash": ("", "-- ", "")}
+    rows = [
+        (f"{name} {mark}", begin + "\n".join((line_mark + line).rstrip() for line in text.split("\n")) + end + "\nimport os\n")
+        for name, text in (("Apache-2.0", APACHE), ("GPL-3.0", GPL), ("GPL-3.0", GPL.replace("GNU General", "GNU\nGeneral")), ("MPL-2.0", MPL))
+        for mark, (begin, line_mark, end) in marks.items()
+    ]
+    got = lic.scan(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert [(r.doc_id, r.licenses) for r in got if r.licenses != [r.doc_id.split()[0]]] == []
+    assert all(len(r.sentences) == 4 for r in got if r.doc_id.startswith("Apache"))
+    one = spark.createDataFrame([(1, "Note: released under the MIT License\nMore")], "doc_id long, text string")
+    assert lic.scan(one).first().licenses == ["MIT"]
