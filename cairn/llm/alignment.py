@@ -36,11 +36,12 @@ BLOCK_LINKS = 3_000_000
 _BITS = 17
 
 _BLOCK = (
-    "block bigint, docs array<struct<doc_id:bigint,n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups_sha256:string>>, "
-    "pairs array<bigint>, held array<int>, doc binary, pair binary, times binary"
+    "block bigint, docs array<struct<doc_id:bigint,n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups_sha256:string,n_different:int>>, "
+    "pairs array<bigint>, held array<int>, pair binary, times binary"
 )
 _DOC = pa.struct([
     ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()), ("groups_sha256", pa.string()),
+    ("n_different", pa.int32()),
 ])
 _ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string"
 
@@ -158,6 +159,15 @@ class Tokenizers:
         return stats, links, times
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers in as few bytes each as the largest needs."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
+
+
+def _unpacked(packed: pa.Scalar, n: int) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), f"u{packed.as_buffer().size // n}" if n else "u1")
+
+
 def _align(tokenizers):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = Tokenizers(*tokenizers.value)
@@ -174,14 +184,16 @@ def _align(tokenizers):
             order = np.argsort(-held, kind="stable")
             place = np.empty(len(order), np.uint32)
             place[order] = np.arange(len(order))
+            different = np.bincount(link >> 2 * _BITS, minlength=len(docs)).tolist()
+            made = [dict(zip((f.name for f in _DOC), (*doc, n))) for doc, n in zip(docs, different)]
             rows = [
-                pa.array([(part << 32) + number]), pa.array([[dict(zip((f.name for f in _DOC), d)) for d in docs]], pa.list_(_DOC)),
+                pa.array([(part << 32) + number]), pa.array([made], pa.list_(_DOC)),
                 pa.ListArray.from_arrays([0, len(order)], pa.array(pairs[order])), pa.ListArray.from_arrays([0, len(order)], pa.array(held[order].astype(np.int32))),
-                *[pa.array([x.tobytes()], pa.binary()) for x in ((link >> 2 * _BITS).astype(np.uint32), place[pair], time.astype(np.uint32))],
+                *[pa.array([_packed(x)], pa.binary()) for x in (place[pair], time)],
             ]
             number += 1
             docs.clear(), links.clear(), times.clear()
-            return pa.RecordBatch.from_arrays(rows, ["block", "docs", "pairs", "held", "doc", "pair", "times"])
+            return pa.RecordBatch.from_arrays(rows, ["block", "docs", "pairs", "held", "pair", "times"])
 
         for batch in batches:
             ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
@@ -203,18 +215,18 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
             docs = pa.RecordBatch.from_struct_array(batch.column("docs")[row].values)
-            doc, pair, times = (np.frombuffer(batch.column(c)[row].as_buffer(), np.uint32) for c in ("doc", "pair", "times"))
+            ends = np.concatenate([[0], np.cumsum(docs.column("n_different").to_numpy())])
+            pair, times = (_unpacked(batch.column(c)[row], ends[-1]) for c in ("pair", "times"))
             count, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
             if batch.column("totals")[row].is_valid:
                 known = batch.column("totals")[row].values
                 count, best = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
                 place = known.field("place").to_numpy()
                 count[place], best[place] = known.field("count").to_numpy(), known.field("best").to_numpy(zero_copy_only=False)
-            n_best, count_sum = np.zeros(docs.num_rows, np.int64), np.zeros(docs.num_rows, np.int64)
-            np.add.at(n_best, doc, times * best[pair])
-            np.add.at(count_sum, doc, times * count[pair])
-            *columns, digest = docs.columns
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(n_best), pa.array(count_sum), digest], [*docs.schema.names[:-1], "n_best", "count_sum", "groups_sha256"])
+            sums = (np.concatenate([[0], np.cumsum(times * value[pair])])[ends] for value in (best, count))
+            *columns, digest, _ = docs.columns
+            made = [*columns, *(pa.array(np.diff(x)) for x in sums), digest]
+            yield pa.RecordBatch.from_arrays(made, [*docs.schema.names[:-2], "n_best", "count_sum", "groups_sha256"])
 
 
 def align_documents(docs: DataFrame, ranks_path: str | None = None, pieces_path: str | None = None) -> DataFrame:
