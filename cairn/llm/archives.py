@@ -31,14 +31,13 @@ _END = "\r\n\r\n"
 _BETWEEN = f"{_END}WARC/"
 _HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_RECORD = (
-    "record_id string, kind string, url string, refers_to string, digest string, "
-    "segment int, origin string, total bigint, whole boolean, block binary"
-)
-_READ = pa.schema([
-    ("record_id", pa.string()), ("kind", pa.string()), ("url", pa.string()), ("refers_to", pa.string()), ("digest", pa.string()),
-    ("segment", pa.int32()), ("origin", pa.string()), ("total", pa.int64()), ("whole", pa.bool_()), ("block", pa.binary()),
-])
+_CAPTURE = "record_id string, kind string, url string, refers_to string, payload binary, payload_bytes bigint, payload_digest string, intact boolean"
+_SEGMENT = "segment int, origin string, total bigint, whole boolean, digest string, block binary"
+_ARROW = {"string": pa.string(), "binary": pa.binary(), "bigint": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}
+
+
+def _arrow(columns: str) -> pa.Schema:
+    return pa.schema([(name, _ARROW[kind]) for name, kind in map(str.split, columns.split(", "))])
 
 
 def payload_digest(payload: bytes) -> str:
@@ -143,42 +142,28 @@ def write_archives(
     first = F.when(F.col("capture_id") > F.col("first"), name("first"))
     named = rows.join(repeated, "sha1", "left").select(name("capture_id").alias("name"), "url", "payload", first.alias("first"))
     records = named.mapInArrow(_records(date, segment_bytes), "record binary")
-    records.select(F.col("record").cast("string")).write.option("lineSep", _END).option("compression", "gzip").text(out)
-
-
-def _field(head: bytes, name: bytes) -> str | None:
-    found = re.search(rb"(?im)^" + name + rb":[ \t]*(.*?)[ \t]*\r?$", head)
-    return found and found[1].decode("utf-8", "replace")
-
-
-def _parsed(head: bytes, block: bytes, whole: bool) -> dict:
-    def name(field: bytes) -> str | None:
-        return (_field(head, field) or "").strip("<>") or None
+    lines = records.select(F.col("record").cast("string")).write.option("lineSep", _END)
+    lines.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(out)
 
-    def number(field: bytes) -> int | None:
-        text = _field(head, field) or ""
-        return int(text) if text.isdecimal() else None
 
-    return {
-        "record_id": name(b"WARC-Record-ID"), "kind": _field(head, b"WARC-Type"), "url": _field(head, b"WARC-Target-URI"),
-        "refers_to": name(b"WARC-Refers-To"), "digest": (_field(head, b"WARC-Payload-Digest") or "").removeprefix("sha1:") or None,
-        "segment": number(b"WARC-Segment-Number"), "origin": name(b"WARC-Segment-Origin-ID"), "total": number(b"WARC-Segment-Total-Length"),
-        "whole": whole, "block": block,
-    }
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields by lower-case name, the first of each."""
+    lines = (line.partition(":") for line in reversed(head.decode("utf-8", "replace").split("\r\n")))
+    return {name.strip().lower(): value.strip() for name, colon, value in lines if colon}
 
 
-def split_records(pieces: Iterator[tuple[str, bytes]]) -> Iterator[dict]:
-    """Records from pieces of files, in order, that were cut wherever one record seems to follow another.
+def split_records(pieces: Iterator[tuple[str, bytes]]) -> Iterator[tuple[dict[str, str], bytes, bool]]:
+    """Header fields and blocks of records, and whether they are whole, from pieces of files, in order, that were cut wherever one record seems to follow another.
 
     The stated length of a record tells whether it ends there; if not, its own
     text held such a place, and the next piece is joined to it.
     """
     file, parts, size, need = None, [], 0, None
 
-    def record() -> dict:
+    def record() -> tuple[dict[str, str], bytes, bool]:
         head, _, rest = b"".join(parts).partition(b"\r\n\r\n")
         whole = need is not None and size >= need
-        return _parsed(head, rest[: need - len(head) - 4] if whole else rest, whole)
+        return _fields(head), rest[: need - len(head) - 4] if whole else rest, whole
 
     for path, piece in pieces:
         if path != file:
@@ -192,7 +177,7 @@ def split_records(pieces: Iterator[tuple[str, bytes]]) -> Iterator[dict]:
             head, gap, _ = b"".join(parts).partition(b"\r\n\r\n")
             if not gap:
                 continue
-            length = _field(head, b"Content-Length") or ""
+            length = _fields(head).get("content-length", "")
             # A record without a length is not whole, and ends here.
             need = len(head) + 4 + int(length) if length.isdecimal() else None
         if need is None or size >= need:
@@ -202,82 +187,101 @@ def split_records(pieces: Iterator[tuple[str, bytes]]) -> Iterator[dict]:
         yield record()
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    made, size = [], 0
-    pieces = ((path.as_py(), piece.as_py()) for batch in batches for path, piece in zip(batch.column("path"), batch.column("piece")))
-    for record in split_records(pieces):
-        made.append(record)
-        size += len(record["block"])
+def _content(kind: str, digest: str | None, block: bytes | None, payloads: bool) -> dict:
+    """Payload of a block that holds an HTTP response, null if the record isn't whole."""
+    head, _, body = (block or b"").partition(b"\r\n\r\n")
+    fields = _fields(head)
+    if kind == "revisit":
+        stated = fields.get("content-length", "")
+        size = int(stated) if block is not None and stated.isdecimal() else None
+        return {"payload_bytes": size, "payload_digest": digest, "intact": size is not None}
+    payload = unchunked(body) if "chunked" in fields.get("transfer-encoding", "").lower() else body
+    if block is None or payload is None:
+        return {"payload_digest": digest, "intact": False}
+    found = payload_digest(payload)
+    return {"payload": payload if payloads else None, "payload_bytes": len(payload), "payload_digest": found, "intact": digest in (None, found)}
+
+
+def _in_batches(rows: Iterator[dict], columns: str) -> Iterator[pa.RecordBatch]:
+    made, size, schema = [], 0, _arrow(columns)
+    for row in rows:
+        made.append(row)
+        size += len(row.get("payload") or row.get("block") or b"")
         if size > 1 << 22 or len(made) == 10_000:
-            yield pa.RecordBatch.from_pylist(made, _READ)
+            yield pa.RecordBatch.from_pylist(made, schema)
             made, size = [], 0
-    yield pa.RecordBatch.from_pylist(made, _READ)
-
-
-def _payload(block: bytes) -> tuple[bytes | None, int | None]:
-    """Payload of a block that holds an HTTP response, and its length by the response's own header."""
-    head, _, body = block.partition(b"\r\n\r\n")
-    stated = _field(head, b"Content-Length") or ""
-    framed = "chunked" in (_field(head, b"Transfer-Encoding") or "").lower()
-    return unchunked(body) if framed else body, int(stated) if stated.isdecimal() else None
-
-
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for kind, digest, whole, block in zip(*(batch.column(c) for c in ("kind", "digest", "whole", "block"))):
-            payload, stated = _payload(block.as_py() or b"") if whole.as_py() else (None, None)
-            if kind.as_py() == "revisit":
-                rows.append((None, stated, digest.as_py(), stated is not None))
-            elif payload is None:
-                rows.append((None, None, digest.as_py(), False))
-            else:
-                found = payload_digest(payload)
-                rows.append((payload, len(payload), found, digest.as_py() in (None, found)))
-        kept = [batch.column(c) for c in ("record_id", "kind", "url", "refers_to")]
-        payload, size, digest, intact = zip(*rows) if rows else ((),) * 4
-        new = [pa.array(payload, pa.binary()), pa.array(size, pa.int64()), pa.array(digest, pa.string()), pa.array(intact, pa.bool_())]
-        yield pa.RecordBatch.from_arrays([*kept, *new], ["record_id", "kind", "url", "refers_to", "payload", "payload_bytes", "payload_digest", "intact"])
-
-
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    yield pa.RecordBatch.from_pylist(made, schema)
+
+
+def _read(payloads: bool):
+    """Captures, and segments of captures as they are."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        pieces = ((path.as_py(), piece.as_py()) for batch in batches for path, piece in zip(batch.column("path"), batch.column("piece")))
+        for fields, block, whole in split_records(pieces):
+            def name(field: str) -> str | None:
+                return fields.get(field, "").strip("<>") or None
+
+            def number(field: str) -> int | None:
+                return int(fields[field]) if fields.get(field, "").isdecimal() else None
+
+            kind, segment = fields.get("warc-type"), number("warc-segment-number")
+            digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+            row = {"record_id": name("warc-record-id"), "kind": kind, "url": fields.get("warc-target-uri"), "refers_to": name("warc-refers-to")}
+            if segment is not None:
+                about = {"segment": segment, "origin": name("warc-segment-origin-id"), "total": number("warc-segment-total-length")}
+                yield row | about | {"whole": whole, "digest": digest, "block": block}
+            elif kind in ("response", "revisit"):
+                yield row | _content(kind, digest, block if whole else None, payloads)
+
+    return lambda batches: _in_batches(rows(batches), f"{_CAPTURE}, {_SEGMENT}")
+
+
+def _join(payloads: bool):
+    """Captures from their segments in order."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                block = b"".join(row["blocks"])
+                complete = row["whole"] and len(row["blocks"]) == row["last"] and len(block) == row["total"]
+                kept = {c: row[c] for c in ("record_id", "kind", "url", "refers_to")}
+                yield kept | _content(row["kind"], row["digest"], block if complete else None, payloads)
+
+    return lambda batches: _in_batches(rows(batches), _CAPTURE)
+
+
+def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """Responses and revisits in the gzip WARC files of a folder, one row per record.
 
     Returns ``record_id``, ``kind`` (``response`` or ``revisit``), ``url``,
-    ``refers_to`` (the record that a revisit repeats), ``payload``,
-    ``payload_bytes``, ``payload_digest`` and ``intact``. Revisits have no
-    payload, but its length and digest. Where segments are missing, lengths
-    don't add up, framing is broken or the digest differs from the record's
-    own, ``intact`` is false, and what can't be read is null. Repeated segments
-    count once. Records of other kinds are skipped; so are segments without the
-    first of their record. Gzip files are read from their start by one task
-    each, so records can't be cut between tasks.
+    ``refers_to`` (the record that a revisit repeats), ``payload`` (null without
+    ``payloads``, which makes a mere list cheaper), ``payload_bytes``,
+    ``payload_digest`` and ``intact``. Revisits have no payload, but its length
+    and digest. Where segments are missing, lengths don't add up, framing is
+    broken or the digest differs from the record's own, ``intact`` is false, and
+    what can't be read is null. Repeated segments count once. Records of other
+    kinds are skipped; so are segments without the first of their record. Gzip
+    files are read from their start by one task each, so no record is cut
+    between tasks.
     """
     lines = spark.read.option("lineSep", _BETWEEN).option("pathGlobFilter", "*.gz").text(path)
     pieces = lines.select(F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("piece"))
-    records = pieces.mapInArrow(_split, _RECORD)
+    # Written, so that the archives are read once for single records and segments.
+    found = work_path(spark, "archive-records")
+    pieces.mapInArrow(_read(payloads), f"{_CAPTURE}, {_SEGMENT}").write.parquet(found)
+    records = spark.read.schema(f"{_CAPTURE}, {_SEGMENT}").parquet(found)
 
-    segments = records.filter("segment is not null").withColumn("origin", F.coalesce("origin", "record_id"))
     about = F.struct("kind", "url", "refers_to", "digest")
-    once = segments.groupBy("origin", "segment").agg(
+    once = records.filter("segment is not null").groupBy(F.coalesce("origin", "record_id").alias("record_id"), "segment").agg(
         F.min("block").alias("block"), F.min("whole").alias("whole"), F.max("total").alias("total"), F.min(F.when(F.col("segment") == 1, about)).alias("about")
     )
-    part = F.struct("segment", "block")
-    joined = once.groupBy("origin").agg(
-        F.array_sort(F.collect_list(part)).alias("parts"), F.min("about").alias("about"), F.max("total").alias("total"),
+    joined = once.groupBy("record_id").agg(
+        F.array_sort(F.collect_list(F.struct("segment", "block"))).alias("parts"), F.min("about").alias("about"), F.max("total").alias("total"),
         F.min("whole").alias("whole"), F.max("segment").alias("last"),
     )
-
-    @F.arrow_udf("binary")
-    def in_one(blocks: pa.Array) -> pa.Array:
-        return pa.array([b"".join(b.as_py()) for b in blocks], pa.binary())
-
-    joined = joined.filter("about is not null").withColumn("block", in_one("parts.block"))
-    complete = F.col("whole") & (F.size("parts") == F.col("last")) & (F.octet_length("block") == F.col("total"))
-    joined = joined.select(F.col("origin").alias("record_id"), "about.*", F.coalesce(complete, F.lit(False)).alias("whole"), "block")
-    single = records.filter("segment is null").select(joined.columns)
-    decoded = "record_id string, kind string, url string, refers_to string, payload binary, payload_bytes bigint, payload_digest string, intact boolean"
-    return single.union(joined).filter("kind in ('response', 'revisit')").mapInArrow(_decode, decoded)
+    joined = joined.filter("about.kind in ('response', 'revisit')").select("record_id", "about.*", "total", "whole", "last", F.col("parts.block").alias("blocks"))
+    return records.filter("segment is null").drop(*_arrow(_SEGMENT).names).union(joined.mapInArrow(_join(payloads), _CAPTURE))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,7 +293,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     def page(record: str) -> F.Column:
         return F.regexp_extract(record, r"^urn:capture:(-?\d+):", 1).cast("bigint")
 
-    found = read_archives(spark, out)
+    found = read_archives(spark, out, payloads=False)
     # Pages that were given twice count once.
     return found.select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("kind").alias("record_type"),
