@@ -30,36 +30,20 @@ SEQUENCE = 2048
 SHARD_SEQUENCES = 8192
 #: Parts in which the shards are written, so that the shuffle holds only such a part of all sequences at a time.
 WAVES = 4
-#: Encoded words that one task remembers before it starts over.
-REMEMBERED = 300_000
 
 _PACKED = "part int, number bigint, ids binary, pieces array<struct<doc_id:bigint,start:bigint,position:int,n_tokens:int>>"
 
 
 class Encoder:
-    """Byte-pair encoding from a file of ranks, remembering the ids of words it has seen.
-
-    The split pattern always ends a piece before a space that follows a
-    non-space, so words can be encoded one by one; texts with runs of spaces
-    are encoded whole.
-    """
+    """Byte-pair encoding from a file of ranks, with an id for the end of a document."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.end = len(ranks)
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.seen: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as 16-bit numbers."""
-        if "  " in text:
-            return np.array(self.encoding.encode_ordinary(text), "<u2").tobytes()
-        first, *rest = text.split(" ")
-        if len(self.seen) > REMEMBERED:
-            self.seen.clear()
-        seen = self.seen
-        for word in set(rest).difference(seen):
-            seen[word] = np.array(self.encoding.encode_ordinary(" " + word), "<u2").tobytes()
-        return np.array(self.encoding.encode_ordinary(first), "<u2").tobytes() + b"".join(map(seen.__getitem__, rest))
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u2").tobytes()
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
