@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 4
 BITS = 4
 #: Shingles that one block of a cluster may hold (8 bytes each).
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 500_000
 #: Standard deviations by which an estimate may fall short before a pair is ruled out.
 SLACK = 5
 
