@@ -130,7 +130,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mix_documents(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
     """``docs`` in the order of their mix, repeated as their source's weight asks for."""
-    order = mixing_schedule(docs, weights).select(F.col("position").alias("_position"), F.col("doc_id").alias("_of"))
-    mixed = docs.join(order, docs["doc_id"].eqNullSafe(order["_of"]))
+    order = mixing_schedule(docs, weights).select("position", "doc_id")
+    # As one column, so that no name of theirs can clash.
+    mixed = docs.select(F.struct(*docs.columns).alias("row")).join(order, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return mixed.repartitionByRange(parts, "_position").sortWithinPartitions("_position").select(*[mixed[c] for c in docs.columns])
+    return mixed.repartitionByRange(parts, "position").sortWithinPartitions("position").select("row.*")

@@ -239,8 +239,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one of the smallest id; repeated rows go too."""
     found = find_groups(docs, threshold)
-    gone = found.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_gone_id"), F.col("version").alias("_gone_version")
-    )
-    same = docs["doc_id"].eqNullSafe(F.col("_gone_id")) & (F.xxhash64(docs["text"]) == F.col("_gone_version"))
-    return docs.join(gone, same, "left_anti").dropDuplicates(["doc_id", "text"])
+    gone = found.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "version")
+    # As one column, so that no name of theirs can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("version"))
+    return rows.join(gone, same, "left_anti").select("row.*").dropDuplicates(["doc_id", "text"])

@@ -178,5 +178,6 @@ def quantized(embedding: Column | str) -> Column:
 
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most similar vectors of every fiftieth embedding."""
-    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", quantized("embedding").alias("vector")).filter("vector is not null")
+    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", quantized("embedding").alias("vector"))
+    rows = rows.filter("vec_id is not null and vector is not null")
     return top_matches(rows, rows.filter("vec_id % 50 = 0"))

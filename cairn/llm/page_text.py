@@ -30,6 +30,8 @@ SLOT_SHARE = 0.8
 #: Template texts are on at least this share of a host's pages, and on at least so many pages.
 TEMPLATE_SHARE = 0.8
 TEMPLATE_PAGES = 3
+#: Levels of nested elements that are told apart.
+DEPTH = 256
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?|["']""")
@@ -97,7 +99,7 @@ def _node(tag: str, attributes: str) -> Node:
 def parse(page: str) -> Node:
     """Element tree of a page; missing and misplaced end tags are tolerated."""
     root = Node("root")
-    stack, at = [root], 0
+    stack, at, buried = [root], 0, 0
     while m := _TAG.search(page, at):
         if m.start() > at:
             stack[-1].children.append(page[at : m.start()])
@@ -106,6 +108,9 @@ def parse(page: str) -> Node:
         if not tag:
             continue
         if m[1] or m[4]:
+            if buried:
+                buried -= 1
+                continue
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
                     del stack[depth:]
@@ -118,6 +123,7 @@ def parse(page: str) -> Node:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == "p" or stack[depth].tag in closes:
                     del stack[depth:]
+                    buried = 0
                     break
                 if stack[depth].tag not in INLINE:
                     break
@@ -127,7 +133,11 @@ def parse(page: str) -> Node:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID and not (m[3] or "").endswith("/"):
-            stack.append(node)
+            # What is nested deeper than this lies side by side.
+            if len(stack) < DEPTH:
+                stack.append(node)
+            else:
+                buried += 1
     stack[-1].children.append(page[at:])
     return root
 

@@ -160,10 +160,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the texts that are left without their repeated lines."""
-    gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("line").alias("_gone"))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_of"]), "left").withColumn("text", text).select(*docs.columns)
+    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
+    # As one column, so that no name of theirs can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("row")).join(gone, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left")
+    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(left)
+    return rows.withColumn("row", F.col("row").withField("text", text)).select("row.*")
 
 
 def corpus_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

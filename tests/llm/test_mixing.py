@@ -44,3 +44,9 @@ def test_documents_are_repeated_to_the_weights(spark):
     assert abs(got["a"] - got["b"]) <= 60 and got[None] >= 1
     assert {r.doc_id for r in out.collect()} == {r[0] for r in rows}
     assert mixing.mix_documents(docs.limit(0)).count() == 0
+
+
+def test_other_columns_may_have_any_name(spark):
+    df = spark.createDataFrame([(i, "a", "t", i) for i in range(5)], "doc_id long, source string, row string, position long")
+    assert mixing.mix_documents(df).columns == df.columns
+    assert {(r.doc_id, r.position) for r in mixing.mix_documents(df).collect()} == {(i, i) for i in range(5)}

@@ -76,3 +76,8 @@ def test_components_of_chains_stars_and_self_links(spark):
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     want = {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 160)} | {500: 500}
     assert got == want
+
+
+def test_other_columns_may_have_any_name(spark):
+    df = spark.createDataFrame([(1, "a b c d e f", "x"), (2, "a b c d e f", "y"), (3, None, "z")], "doc_id long, text string, version string")
+    assert sorted(tuple(r) for r in nd.drop_near_duplicates(df).collect()) == [(1, "a b c d e f", "x"), (3, None, "z")]

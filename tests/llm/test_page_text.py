@@ -62,3 +62,9 @@ def test_parts_of_names_and_other_attributes_leave_nothing_out():
         assert pt.main_text(page).startswith("Title\nAll of the text."), page
     assert pt.main_text('<p>See <a href="/the-hidden-valley" title="a class=ad">the valley</a> now</p>') == "See the valley now"
     assert pt.main_text('<p>Seen</p><p hidden>a</p><p style="display: none">b</p><div class="wide ad">c</div>') == "Seen"
+
+
+def test_deeply_nested_pages_keep_their_text(spark):
+    deep = "<div>" * 5000 + "<p>low</p>" + "</div>" * 5000 + "<p>after</p>"
+    df = spark.createDataFrame([(1, "https://a.example/", deep), (2, "https://a.example/2", "<ul><li>" * 3000 + "x")], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in pt.extract(df).collect()} == {1: "low\nafter", 2: "x"}

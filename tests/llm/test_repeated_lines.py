@@ -58,3 +58,9 @@ def test_texts_lose_their_repeated_lines(spark):
     out = {r.doc_id: (r.text, r.hash) for r in rl.drop_repeated_lines(df).collect()}
     assert out == {1: ("One\nSubscribe to our letter.", "b"), 2: ("New\n\nend", "a"), 3: (None, None), 4: ("", "c")}
     assert rl.drop_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_other_columns_may_have_any_name(spark):
+    line = "a line that is long enough"
+    df = spark.createDataFrame([(1, line, "x"), (2, f"{line}\nown", "y"), (3, None, "z")], "doc_id long, text string, gone string")
+    assert sorted(tuple(r) for r in rl.drop_repeated_lines(df).collect()) == [(1, line, "x"), (2, "own", "y"), (3, None, "z")]
