@@ -76,7 +76,8 @@ def decision_tree_classifier(train: DataFrame, features: Sequence[str], label: s
 
 
 def random_forest_classifier(train: DataFrame, features: Sequence[str], label: str, trees: int = 100, seed: int = 42,
-                             depth: int = 8, min_leaf: int = 1):
+                             depth: int = 30, min_leaf: int = 1):
+    """A forest for classes; trees grow as deep as MLlib allows (30 levels) unless told otherwise."""
     return RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=trees, seed=seed, maxDepth=depth,
                                   minInstancesPerNode=min_leaf).fit(assemble(train, features))
 
@@ -93,7 +94,8 @@ def tree_regressor(train: DataFrame, features: Sequence[str], label: str, seed:
 
 
 def forest_regressor(train: DataFrame, features: Sequence[str], label: str, trees: int = 200, seed: int = 42,
-                     min_leaf: int = 5, depth: int = 12):
+                     min_leaf: int = 5, depth: int = 30):
+    """A forest for numbers; trees grow as deep as MLlib allows (30 levels) unless told otherwise."""
     return RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees, seed=seed,
                                  featureSubsetStrategy="0.5", minInstancesPerNode=min_leaf, maxDepth=depth
                                  ).fit(assemble(train, features))

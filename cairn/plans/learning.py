@@ -7,7 +7,6 @@ Every split is the hash split of ``cairn.operators.features.split_by_hash``
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, predict_batch_udf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -217,33 +216,6 @@ def random_search(spark: SparkSession, tables_dir: str, n_iter: int = 10, folds:
     return spark.createDataFrame(out, "trees int, depth int, min_leaf int, mean_cv_accuracy double, best boolean")
 
 
-def seed_sweep(spark: SparkSession, tables_dir: str, seeds: int = 1000, trees: int = 100) -> DataFrame:
-    """Forests under many seeds; the seed is chosen on validation rows and only it is scored on test rows."""
-    rows = approval_rows(spark, tables_dir).withColumn("fold", F.pmod(hash_key("Loan_ID", SEED), F.lit(4)))
-    rows = rows.checkpoint(eager=True)
-    train, test = _train_test(rows)
-    # Size the cached inputs to their data (about 100k rows per partition), so
-    # the many small fits do not pay for empty tasks.
-    parts = max(1, -(-train.count() // 100_000))
-    fit_rows = mx.assemble(train.filter("fold <> 0"), APPROVAL).coalesce(parts).cache()
-    val = mx.assemble(train.filter("fold = 0"), APPROVAL).coalesce(parts).cache()
-
-    def forest(s: int):
-        return RandomForestClassifier(featuresCol="features", labelCol="y", numTrees=trees, seed=s, maxDepth=5
-                                      ).fit(fit_rows)
-
-    def val_accuracy(s: int) -> float:
-        return _accuracy(forest(s).transform(val))
-
-    accs = mx.parallel_map(val_accuracy, range(seeds), workers=8)
-    chosen = max(range(seeds), key=lambda s: (accs[s], -s))
-    test_acc = _accuracy(forest(chosen).transform(mx.assemble(test, APPROVAL)))
-    fit_rows.unpersist()
-    val.unpersist()
-    out = [(s, float(accs[s]), s == chosen, float(test_acc) if s == chosen else None) for s in range(seeds)]
-    return spark.createDataFrame(out, "seed int, val_accuracy double, chosen boolean, test_accuracy double")
-
-
 # --- vector models ---
 
 def knn_classify(spark: SparkSession, tables_dir: str, k: int = 13) -> DataFrame:
@@ -381,8 +353,8 @@ def cluster_diagnosis_workflow(spark: SparkSession, tables_dir: str) -> DataFram
     ).withColumn("error_rate", F.col("errors") / F.col("rows"))
 
 
-def loan_amount_regression_workflow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Linear, tree and forest regressors of loan amount with R² on train and test."""
+def encoded_amount_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+    """Applications with a loan amount, filled and encoded for regression, and the names of their features."""
     base = fx.split_by_hash(loans(spark, tables_dir), "Loan_ID", 0.2, SEED).filter(F.col("LoanAmount").isNotNull())
     num = ["ApplicantIncome", "CoapplicantIncome", "Loan_Amount_Term", "Credit_History"]
     for c in num:
@@ -391,7 +363,12 @@ def loan_amount_regression_workflow(spark: SparkSession, tables_dir: str) -> Dat
     base = fx.impute_median(base, ["Loan_Amount_Term", "Credit_History"], stats_from=train0)
     base = fx.one_hot(base, ["Property_Area", "Education"])
     feats = num + ["Property_Area_onehot", "Education_onehot"]
-    base = base.checkpoint(eager=True)
+    return base.checkpoint(eager=True), feats
+
+
+def loan_amount_regression_workflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear, tree and forest regressors of loan amount with R² on train and test."""
+    base, feats = encoded_amount_rows(spark, tables_dir)
     train = base.filter("split = 'train'")
     fits = {
         "linear": mx.linear_regression(train, feats, "LoanAmount"),
