@@ -123,45 +123,47 @@ def distinct_sales(rows: DataFrame, mapping: FeedMapping) -> DataFrame:
     return joined.drop("_vref")
 
 
-def sale_legs(rows: DataFrame, mapping: FeedMapping, accounts: DataFrame, as_of: str) -> DataFrame:
-    """Every leg of every distinct sale, posted or rejected.
+def open_legs(rows: DataFrame, mapping: FeedMapping) -> DataFrame:
+    """Every leg of every distinct sale before it is judged.
 
-    Reasons, first applying: ``conflict`` (the reference has differing rows),
-    ``bad_date``, ``future_date`` (after ``as_of``), ``unknown_account``,
-    ``missing_amount``, ``bad_amount``.
+    ``conflict`` tells that the reference has differing rows, ``amount_problem`` what is wrong with the amount.
     """
     sales = distinct_sales(rows, mapping)
     parts = []
     for name, col in mapping.legs:
         value, problem = mapping.amount(F.col(col))
-        parts.append(F.struct(F.lit(name).alias("acc_name"), value.alias("txn_amt"), problem.alias("_problem")))
+        parts.append(F.struct(F.lit(name).alias("acc_name"), value.alias("txn_amt"), problem.alias("amount_problem")))
+    ref = F.col(mapping.ref)
     legs = sales.select(
-        F.col(mapping.ref).alias("source_system_txn_id"),
-        mapping.voucher().alias("voucher_code"),
-        mapping.date().alias("txn_date"),
-        "_versions",
-        F.inline(F.array(*parts)),
+        ref.alias("source_system_txn_id"), mapping.voucher().alias("voucher_code"), mapping.date().alias("txn_date"),
+        (F.col("_versions") > 1).alias("conflict"), F.inline(F.array(*parts)),
+    )
+    return legs.withColumn("txn_id", leg_id(mapping.feed, F.col("source_system_txn_id"), F.col("acc_name"))).withColumns(
+        {"txn_type": F.lit(CREDIT), "source_system_id": F.lit(SOURCE_SYSTEM)}
     )
-    legs = legs.join(account_numbers(accounts, [n for n, _ in mapping.legs]), "acc_name", "left")
+
+
+def judged(legs: DataFrame, accounts: DataFrame, as_of: str, names: Sequence[str]) -> DataFrame:
+    """Look up the accounts of open legs and post or reject each.
+
+    ``names`` are all account names among the legs. Reasons, first applying:
+    ``conflict``, ``bad_date``, ``future_date`` (after ``as_of``),
+    ``unknown_account``, ``missing_amount``, ``bad_amount``.
+    """
     reason = (
-        F.when(F.col("_versions") > 1, F.lit("conflict"))
+        F.when(F.col("conflict"), F.lit("conflict"))
         .when(F.col("txn_date").isNull(), F.lit("bad_date"))
         .when(F.col("txn_date") > F.lit(as_of).cast("date"), F.lit("future_date"))
         .when(F.col("acc_no").isNull(), F.lit("unknown_account"))
-        .otherwise(F.col("_problem"))
-    )
-    return legs.select(
-        leg_id(mapping.feed, F.col("source_system_txn_id"), F.col("acc_name")).alias("txn_id"),
-        "voucher_code",
-        F.lit(CREDIT).alias("txn_type"),
-        "txn_date",
-        "acc_no",
-        "txn_amt",
-        F.lit(SOURCE_SYSTEM).alias("source_system_id"),
-        "source_system_txn_id",
-        "acc_name",
-        reason.alias("reject_reason"),
+        .otherwise(F.col("amount_problem"))
     )
+    legs = legs.join(account_numbers(accounts, names), "acc_name", "left")
+    return legs.withColumn("reject_reason", reason).select(*LEG_COLUMNS, "amount_problem")
+
+
+def sale_legs(rows: DataFrame, mapping: FeedMapping, accounts: DataFrame, as_of: str) -> DataFrame:
+    """Every leg of every distinct sale, posted or rejected; see :func:`judged` for the reasons."""
+    return judged(open_legs(rows, mapping), accounts, as_of, [n for n, _ in mapping.legs]).select(*LEG_COLUMNS)
 
 
 def posted(legs: DataFrame) -> DataFrame:

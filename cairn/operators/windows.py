@@ -94,27 +94,33 @@ def top_k(df: DataFrame, partition_by: Sequence[str], order: Sequence[Column], k
 
 
 def cumulative(
-    df: DataFrame, order: Sequence[Column], sums: Sequence[str], suffix: str = "_cum", num_partitions: int | None = None
+    df: DataFrame, order: Sequence[Column], sums: Sequence[str], suffix: str = "_cum", num_partitions: int | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Running totals of ``sums`` along a global ``order`` without a single-task window.
+    """Running totals of ``sums`` along ``order``, within each ``partition_by`` group or over all rows.
 
     Rows are range-partitioned and sorted (checkpointed once, as in
-    :func:`numbered`); each range is summed locally and shifted by the
-    totals of the earlier ranges.
+    :func:`numbered`); each range is summed locally and shifted by the totals
+    of the same group in earlier ranges. A group that holds most of the rows is
+    thus summed by many tasks. The broadcast table of totals has at most as
+    many rows as there are ranges and groups together.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order)
     ranged = (
-        df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+        df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
         .withColumn("_pid", F.spark_partition_id())
     )
-    totals = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    groups = [f"_k{i}" for i in range(len(partition_by))]
+    totals = ranged.groupBy("_pid", *[F.col(c).alias(k) for c, k in zip(partition_by, groups)]).agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        F.col("_pid").alias("_opid"), *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_o_{c}") for c in sums]
+        F.col("_pid").alias("_opid"), *groups, *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_o_{c}") for c in sums]
     )
-    local_w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local_w = Window.partitionBy("_pid", *partition_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.select("*", *[F.sum(c).over(local_w).alias(f"_l_{c}") for c in sums])
-    joined = local.join(F.broadcast(offsets), F.col("_pid") == F.col("_opid"))
+    same = [F.col("_pid") == F.col("_opid"), *[F.col(c).eqNullSafe(F.col(k)) for c, k in zip(partition_by, groups)]]
+    joined = local.join(F.broadcast(offsets), same)
     return joined.select(*df.columns, *[(F.col(f"_o_{c}") + F.col(f"_l_{c}")).alias(f"{c}{suffix}") for c in sums])

@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 
 from cairn.functions.dates import parse_day_mon_yy
 from cairn.operators.posting import (
-    AVRO_FEED, LEDGER_COLUMNS, LEG_COLUMNS, PARQUET_FEED, FeedMapping, ledger_json, posted, rejected, sale_legs,
+    AVRO_FEED, LEDGER_COLUMNS, LEG_COLUMNS, PARQUET_FEED, FeedMapping, judged, ledger_json, open_legs, posted, rejected, sale_legs,
 )
+from cairn.operators.windows import cumulative
 from cairn.session import work_path
 from cairn.sources.files import csv_sink
 from cairn.sources.snapshots import PartitionedTable
@@ -39,9 +40,11 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
-#: A stored leg; ``part`` is its posting month (yyyy-MM), or ``REJECTED``.
+#: A stored leg; ``part`` is its posting month (yyyy-MM), or ``REJECTED``. ``amount_problem`` and ``run``, the number of
+#: the run that judged it, may be unknown.
 STORED_LEG = T.StructType(LEDGER_SCHEMA.fields + [
     T.StructField("acc_name", T.StringType()), T.StructField("reject_reason", T.StringType()), T.StructField("part", T.StringType()),
+    T.StructField("amount_problem", T.StringType()), T.StructField("run", T.IntegerType()),
 ])
 REJECTED = "rejected"
 
@@ -55,7 +58,8 @@ class StoredLegs:
     def put(self, legs: DataFrame) -> list[str]:
         """Replace the stored legs that have an id among ``legs``; returns the parts that had to be rewritten."""
         month = F.when(F.col("reject_reason").isNull(), F.date_format("txn_date", "yyyy-MM")).otherwise(REJECTED)
-        legs = legs.select(*LEG_COLUMNS).withColumn("part", month)
+        known = [F.col(c) if c in legs.columns else F.lit(None).cast(t).alias(c) for c, t in (("amount_problem", "string"), ("run", "int"))]
+        legs = legs.select(*LEG_COLUMNS, month.alias("part"), *known)
         ids = legs.select("txn_id").distinct()
         before = self.table.read().join(ids, "txn_id", "left_semi").select(*STORED_LEG.names)
         both = before.withColumn("_n", F.lit(-1)).union(legs.withColumn("_n", F.lit(1)))
@@ -70,6 +74,17 @@ class StoredLegs:
         """All legs, with ``posting_month`` (NULL for rejected ones)."""
         return self.table.read().select(*LEG_COLUMNS, F.nullif("part", F.lit(REJECTED)).alias("posting_month"))
 
+    def by_run(self) -> DataFrame:
+        """All legs, with ``posted_run``, the number of the run that posted them (NULL for rejected ones)."""
+        return self.table.read().select(*LEG_COLUMNS, F.when(F.col("reject_reason").isNull(), F.col("run")).alias("posted_run"))
+
+    def rejects(self) -> DataFrame:
+        """Rejected legs as they were before they were judged."""
+        # Where the problem of an amount was not recorded, one that is not there is missing.
+        problem = F.coalesce("amount_problem", F.when(F.col("txn_amt").isNull(), "missing_amount"))
+        legs = self.table.read([REJECTED]).withColumns({"conflict": F.col("reject_reason") == "conflict", "amount_problem": problem})
+        return legs.drop("acc_no", "reject_reason", "part", "run")
+
     def ledger(self, start: str = "", end: str = "9999-12-31") -> DataFrame:
         """Posted legs of the months from that of the day ``start`` to that of ``end``."""
         months = [p for p in self.table.paths() if p != REJECTED and start[:7] <= p <= end[:7]]
@@ -94,6 +109,40 @@ def post_feed(spark: SparkSession, rows: DataFrame, mapping: FeedMapping, accoun
     return record_postings(spark, sale_legs(rows, mapping, accounts, as_of), root)
 
 
+#: Account names that the legs of both feeds are posted to.
+SALE_ACCOUNTS = sorted({name for mapping in (PARQUET_FEED, AVRO_FEED) for name, _ in mapping.legs})
+
+
+def post_both_feeds(numeric: DataFrame, text: DataFrame, accounts: DataFrame, as_of: str, root: str, run: int | None = None) -> None:
+    """Post the sales of both feeds to the ledger below ``root``, as the run of that number."""
+    legs = open_legs(numeric, PARQUET_FEED).unionByName(open_legs(text, AVRO_FEED))
+    legs = judged(legs, accounts, as_of, SALE_ACCOUNTS).withColumn("run", F.lit(run).cast("int"))
+    StoredLegs(accounts.sparkSession, root).put(legs.checkpoint())
+
+
+def repost_rejects(accounts: DataFrame, as_of: str, root: str, run: int | None = None) -> None:
+    """Judge the rejected legs below ``root`` again: after their date has come or their account has been opened.
+
+    Legs that pass now are added to the ledger and leave the rejects; the others
+    keep their latest reason. Posted legs are not touched, so repeating a run,
+    also after a stop, changes nothing.
+    """
+    stored = StoredLegs(accounts.sparkSession, root)
+    legs = judged(stored.rejects(), accounts, as_of, SALE_ACCOUNTS).withColumn("run", F.lit(run).cast("int"))
+    stored.put(legs.checkpoint())
+
+
+def statements(ledger: DataFrame) -> DataFrame:
+    """Postings of each account in date order, numbered, with the exact balance after each."""
+    order = [F.col(c).asc() for c in ("txn_date", "source_system_txn_id", "voucher_code", "txn_amt")]
+    legs = ledger.select("acc_no", "txn_date", "voucher_code", "source_system_txn_id", "txn_amt", F.lit(1).cast("bigint").alias("line"))
+    summed = cumulative(legs, order, ["line", "txn_amt"], partition_by=["acc_no"])
+    return summed.select(
+        "acc_no", F.col("line_cum").alias("line"), "txn_date", "voucher_code", "source_system_txn_id", "txn_amt",
+        F.col("txn_amt_cum").cast("decimal(28,6)").alias("balance"),
+    )
+
+
 def parquet_ledger(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The posted legs of the numeric feed (no sinks written)."""
     legs = sale_legs(read_table(spark, tables_dir, "sale_feed"), PARQUET_FEED,
@@ -150,6 +199,15 @@ def ledger_monthly_totals(spark: SparkSession, tables_dir: str, stored: str | No
     return monthly_totals(StoredLegs(spark, stored).ledger() if stored else parquet_ledger(spark, tables_dir))
 
 
+def account_statements(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
+    """Statement of every account in the stored ledger; without one, both feeds are posted first."""
+    if not stored:
+        stored = work_path(spark, "ledger")
+        feeds = (read_table(spark, tables_dir, name) for name in ("sale_feed", "sale_feed_avro", "accounts"))
+        post_both_feeds(*feeds, AS_OF, stored)
+    return statements(StoredLegs(spark, stored).ledger())
+
+
 def approx_quartiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of sale amounts per month, with the exact row count.
 
@@ -223,3 +281,9 @@ LEDGER_JSON_RECORDS_SQL = ("WITH g AS (" + _LEDGER_SQL + ") SELECT txn_id, CAST(
                            + ") AS VARCHAR) AS record FROM g")
 LEDGER_MONTHLY_TOTALS_SQL = ("WITH g AS (" + _LEDGER_SQL + ") SELECT acc_no, CAST(date_trunc('month', txn_date) AS DATE)"
                              " AS month, count(*) AS legs, CAST(sum(txn_amt) AS DECIMAL(28,6)) AS total FROM g GROUP BY 1, 2")
+ACCOUNT_STATEMENTS_SQL = f"""
+SELECT acc_no, row_number() OVER w AS line, txn_date, voucher_code, source_system_txn_id, txn_amt,
+       CAST(sum(txn_amt) OVER (w ROWS UNBOUNDED PRECEDING) AS DECIMAL(28,6)) AS balance
+FROM (({POST_PARQUET_SALES_SQL}) UNION ALL ({POST_AVRO_SALES_SQL})) WHERE reject_reason IS NULL
+WINDOW w AS (PARTITION BY acc_no ORDER BY txn_date, source_system_txn_id, voucher_code, txn_amt)
+"""
