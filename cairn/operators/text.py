@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,46 +76,98 @@ def assemble_text(df: DataFrame, doc: str, order: Sequence[str], text: str) -> D
                       "fragments")
 
 
-def tag_entities(docs: DataFrame, doc: str, text: str, names: DataFrame, name: str, entity_type: str) -> DataFrame:
-    """(doc, position, entity, type) for listed names found in the text, longest match first, left to right.
+#: Most names that are sent to the tasks as a prefix tree, about 100 MB there; longer lists are joined.
+NAMES_IN_TASKS = 100_000
+
+
+class PrefixTree:
+    """Names as sequences of words; names that begin alike share their first steps."""
+
+    def __init__(self, names: Iterable[tuple[str, str]]):
+        self.steps: dict[tuple[int, str], int] = {}
+        self.ends: dict[int, str] = {}
+        for name, kind in names:
+            at = 0
+            for word in name.split(" "):
+                at = self.steps.setdefault((at, word), len(self.steps) + 1)
+            self.ends[at] = kind
+
+    def tags(self, tokens: Sequence[str]) -> list[dict]:
+        """Names in ``tokens`` from left to right: the longest wherever one begins, then on after it."""
+        found, start = [], 0
+        while start < len(tokens):
+            at, end, longest = 0, start, None
+            while end < len(tokens) and (at := self.steps.get((at, tokens[end]), -1)) >= 0:
+                end += 1
+                if at in self.ends:
+                    longest = end, self.ends[at]
+            if longest:
+                found.append({"position": start, "entity": " ".join(tokens[start : longest[0]]), "type": longest[1]})
+            start = longest[0] if longest else start + 1
+        return found
 
-    Names and texts are lower-cased and split on whitespace. Every run of
-    tokens as long as some name is looked up in the names by one join, which
-    carries only the document, the position and the run; a document's matches
-    are then walked left to right by a fold that keeps the longest match at
-    each start and skips the tokens it covers.
+
+def listed_names(names: DataFrame, name: str, entity_type: str) -> DataFrame:
+    """Names in lower case with single spaces (``entity``) and their ``type``, each once; empty ones drop out."""
+    entity = F.array_join(words(F.lower(F.col(name))), " ")
+    return names.select(entity.alias("entity"), F.lit(entity_type).alias("type")).filter("entity <> ''").distinct()
+
+
+def with_tags(docs: DataFrame, doc: str, tokens: str, names: DataFrame) -> DataFrame:
+    """Add ``tags``: position, entity and type of listed names in the words ``tokens``, longest match first, left to right.
+
+    ``names`` has each ``entity`` once, with its ``type``. Up to
+    :data:`NAMES_IN_TASKS` names, each task walks its documents along a prefix
+    tree of them. Longer lists stay distributed: every run of words as long as
+    some name is looked up by a join, which needs ``doc`` to be unique.
     """
-    gaz = names.select(F.array_join(words(F.lower(F.col(name))), " ").alias("entity"),
-                       F.size(words(F.lower(F.col(name)))).alias("n_words")).filter("n_words > 0").distinct()
+    if names.count() > NAMES_IN_TASKS:
+        return _with_joined_tags(docs, doc, tokens, names)
+    tree = docs.sparkSession.sparkContext.broadcast(PrefixTree(map(tuple, names.select("entity", "type").collect())))
+    kind = pa.list_(pa.struct([("position", pa.int32()), ("entity", pa.string()), ("type", pa.string())]))
+
+    @F.arrow_udf(_TAGS)
+    def tags(documents: pa.Array) -> pa.Array:
+        return pa.array([tree.value.tags(d.as_py() or ()) for d in documents], kind)
+
+    return docs.withColumn("tags", tags(tokens))
+
+
+_TAGS = "array<struct<position:int,entity:string,type:string>>"
+
+
+def _with_joined_tags(docs: DataFrame, doc: str, tokens: str, names: DataFrame) -> DataFrame:
+    gaz = names.withColumn("n_words", F.size(F.split("entity", " ")))
     # One row per length of a name in words.
     lengths = sorted(r[0] for r in gaz.select("n_words").distinct().collect())
-    if not lengths:
-        return docs.sparkSession.createDataFrame([], f"{doc} bigint, position int, entity string, type string")
-    tokens = docs.filter(F.col(text).isNotNull()).select(doc, words(F.lower(F.col(text))).alias("_tok"))
 
     def runs(n: int) -> Column:
-        starts = F.filter(F.sequence(F.lit(0), F.size("_tok")), lambda i: i + n <= F.size("_tok"))
+        starts = F.filter(F.sequence(F.lit(0), F.size(tokens)), lambda i: i + n <= F.size(tokens))
         return F.transform(starts, lambda i: F.struct(
-            i.alias("position"), F.array_join(F.slice("_tok", i + 1, n), " ").alias("entity")))
+            i.alias("position"), F.array_join(F.slice(tokens, i + 1, n), " ").alias("entity")))
 
-    found = tokens.select(doc, F.inline(F.flatten(F.array(*[runs(n) for n in lengths])))).join(gaz, "entity")
-    longest = found.groupBy(doc, "position").agg(F.max_by(F.struct("n_words", "entity"), "n_words").alias("m"))
-    per_doc = longest.groupBy(doc).agg(
-        F.array_sort(F.collect_list(F.struct("position", F.col("m.n_words").alias("n"), F.col("m.entity").alias("e"))))
-        .alias("c")
-    )
-    init = F.struct(F.lit(0).alias("next"),
-                    F.array().cast("array<struct<position:int,n:int,e:string>>").alias("out"))
+    found = docs.select(doc, F.inline(F.flatten(F.array(*[runs(n) for n in lengths])))).join(gaz, "entity")
+    longest = found.groupBy(doc, "position").agg(F.max_by(F.struct("n_words", "entity", "type"), "n_words").alias("m"))
+    per_doc = longest.groupBy(doc).agg(F.array_sort(F.collect_list(F.struct("position", "m.*"))).alias("c"))
+    init = F.struct(F.lit(0).alias("next"), F.array().cast(_TAGS).alias("out"))
     walk = F.aggregate(
         "c", init,
         lambda acc, x: F.when(
             x["position"] >= acc["next"],
-            F.struct((x["position"] + x["n"]).alias("next"), F.concat(acc["out"], F.array(x)).alias("out")),
+            F.struct((x["position"] + x["n_words"]).alias("next"), F.concat(acc["out"], F.array(x.dropFields("n_words"))).alias("out")),
         ).otherwise(acc),
     )
-    picked = per_doc.select(doc, F.explode(walk["out"]).alias("t"))
-    return picked.select(doc, F.col("t.position").cast("int").alias("position"), F.col("t.e").alias("entity"),
-                         F.lit(entity_type).alias("type"))
+    tagged = per_doc.select(F.col(doc).alias("_tagged"), walk["out"].alias("tags"))
+    return docs.join(tagged, F.col(doc) == F.col("_tagged"), "left").drop("_tagged")
+
+
+def tag_entities(docs: DataFrame, doc: str, text: str, names: DataFrame, name: str, entity_type: str) -> DataFrame:
+    """(doc, position, entity, type) for listed names found in the text, longest match first, left to right.
+
+    Names and texts are lower-cased and split on whitespace.
+    """
+    tokens = docs.filter(F.col(text).isNotNull()).select(doc, words(F.lower(F.col(text))).alias("tokens"))
+    return with_tags(tokens, doc, "tokens", listed_names(names, name, entity_type)).select(doc, F.inline("tags"))
 
 
 def lemmatize(df: DataFrame, key: str, tokens: str, lexicon: DataFrame, word: str = "word", lemma: str = "lemma",

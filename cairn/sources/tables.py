@@ -19,6 +19,7 @@ _TYPES = {
     "double": T.DoubleType(),
     "timestamp": T.TimestampType(),
     "array<float>": T.ArrayType(T.FloatType()),
+    "array<int>": T.ArrayType(T.IntegerType()),
 }
 
 
@@ -81,6 +82,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "embeddings": _schema("vec_id bigint, embedding array<float>, label int"),
     "conversations": _schema("conv_id bigint, turn bigint, role string, text string"),
     "documents": _schema("doc_id bigint, text string, lang string, source string, n_chars bigint"),
+    # Text boxes recognised on scanned papers, one row per box.
+    "scan_boxes": _schema("scan_id bigint, page int, box int, corners array<int>, text string, confidence double"),
     "part": _schema(
         "p_partkey bigint, p_name string, p_brand string, p_type string, p_size int, p_retailprice double"
     ),
