@@ -47,6 +47,12 @@ def json_scan(spark: SparkSession, folder: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).option("pathGlobFilter", "*.json").json(folder)
 
 
+def documents_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_path, body): each file of a folder and those below it as one text."""
+    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(folder)
+    return files.select("_metadata.file_path", files["value"].alias("body"))
+
+
 def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
@@ -131,7 +137,7 @@ def drop_tables(spark: SparkSession, names: Sequence[str]) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def load_files(spark: SparkSession, path: str, table: str, sep: str = ",") -> None:
+def load_files(spark: SparkSession, path: str, table: str, sep: str = ",", multiline: bool = False) -> None:
     """Append delimited files to an existing catalog table, binding columns by position."""
     schema = spark.table(table).schema
-    csv_scan(spark, path, schema, header=False, sep=sep).write.insertInto(table)
+    csv_scan(spark, path, schema, header=False, sep=sep, multiline=multiline).write.insertInto(table)
