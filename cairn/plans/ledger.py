@@ -55,13 +55,21 @@ class StoredLegs:
     def __init__(self, spark: SparkSession, root: str):
         self.table = PartitionedTable(spark, f"{root.rstrip('/')}/legs", STORED_LEG, "part")
 
-    def put(self, legs: DataFrame) -> list[str]:
-        """Replace the stored legs that have an id among ``legs``; returns the parts that had to be rewritten."""
+    def put(self, legs: DataFrame, every_version: bool = False) -> list[str]:
+        """Replace the stored legs that have an id among ``legs``; returns the parts that had to be rewritten.
+
+        If ``legs`` hold ``every_version`` of their sales that was ever posted, the stored ones can only lie in
+        the months of those versions or among the rejects, and no other part is opened.
+        """
         month = F.when(F.col("reject_reason").isNull(), F.date_format("txn_date", "yyyy-MM")).otherwise(REJECTED)
         known = [F.col(c) if c in legs.columns else F.lit(None).cast(t).alias(c) for c, t in (("amount_problem", "string"), ("run", "int"))]
         legs = legs.select(*LEG_COLUMNS, month.alias("part"), *known)
         ids = legs.select("txn_id").distinct()
-        before = self.table.read().join(ids, "txn_id", "left_semi").select(*STORED_LEG.names)
+        possible = None
+        if every_version:
+            months = legs.select(F.date_format("txn_date", "yyyy-MM").alias("month")).distinct().collect()
+            possible = [REJECTED, *(r.month for r in months if r.month)]
+        before = self.table.read(possible).join(ids, "txn_id", "left_semi").select(*STORED_LEG.names)
         both = before.withColumn("_n", F.lit(-1)).union(legs.withColumn("_n", F.lit(1)))
         changes = both.groupBy(*STORED_LEG.names).agg(F.sum("_n").alias("_n")).filter("_n <> 0")
         parts = sorted(r.part for r in changes.select("part").distinct().collect())

@@ -2,12 +2,13 @@
 
 Each micro-batch (``foreachBatch``, at-least-once) is made repeatable:
 
-* valid inputs are added to an inbox, one folder per batch (overwritten on
-  replay); equal inputs count once, so a redelivered message or file changes
-  nothing;
+* valid inputs are added to an inbox in buckets by sale reference, one folder
+  per batch in each (overwritten on replay); equal inputs count once, so a
+  redelivered message or file changes nothing;
 * the legs of every sale reference touched by the batch are recomputed from
-  the inbox and replace that reference's stored legs, so a late or conflicting
-  message corrects earlier postings; only the months that change are rewritten;
+  their buckets and replace that reference's stored legs, so a late or
+  conflicting message corrects earlier postings; only the months of those sales
+  are read, and only those that change are rewritten;
 * rejects are written to one folder per batch id (overwritten on replay).
 
 The result therefore depends only on the set of inputs, not on their
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairn.operators.posting import (
-    AVRO_FEED, LEG_COLUMNS, MESSAGE_FEED, PARQUET_FEED, FeedMapping, rejected, sale_legs,
+    AMOUNT, AVRO_FEED, LEG_COLUMNS, MESSAGE_FEED, PARQUET_FEED, FeedMapping, rejected, sale_legs,
 )
 from cairn.plans.ledger import AS_OF, StoredLegs
 from cairn.session import work_path
@@ -35,6 +36,14 @@ MESSAGE_BODY = T.StructType([T.StructField(n, T.StringType()) for n in
 _STRING_REF = r'"tn_rf_id"\s*:\s*"'
 
 
+#: Buckets of an inbox. A batch opens those of its own sale references.
+BUCKETS = 64
+
+
+def _columns(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
 class PostingStore:
     """Inbox and stored legs of one posting target."""
 
@@ -46,15 +55,25 @@ class PostingStore:
     def post_batch(self, rows: DataFrame, mapping: FeedMapping, accounts: DataFrame, as_of: str, batch_id: int) -> None:
         """Add ``rows`` to the feed's inbox and re-post every reference they touch."""
         rows = rows.select(*(mapping.content or rows.columns))
-        inbox = f"{self.root}/inbox/{mapping.feed}"
-        rows.distinct().write.mode("overwrite").parquet(f"{inbox}/batch={batch_id}")
-        known = self.spark.read.schema(rows.schema).parquet(inbox)
+        known = self.received(rows, mapping, batch_id)
         touched = known.filter(F.col("batch") == batch_id).select(F.col(mapping.ref).alias("_touched")).distinct()
         current = known.drop("batch").join(touched, F.col(mapping.ref).eqNullSafe(F.col("_touched")), "left_semi")
         legs = sale_legs(current, mapping, accounts, as_of).checkpoint(eager=True)
-        self.stored.put(legs)
+        self.stored.put(legs, every_version=True)
         csv_sink(rejected(legs), f"{self.root}/rejects/{mapping.feed}/batch={batch_id}", mode="overwrite")
 
+    def received(self, rows: DataFrame, mapping: FeedMapping, batch_id: int) -> DataFrame:
+        """Add ``rows`` to the feed's inbox; all rows received so far in the buckets of their references, with their ``batch``."""
+        inbox = f"{self.root}/inbox/{mapping.feed}"
+        bucket = F.pmod(F.xxhash64(mapping.ref), F.lit(BUCKETS)).cast("int")
+        placed = rows.distinct().withColumns({"bucket": bucket, "batch": F.lit(batch_id)}).checkpoint()
+        placed.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(inbox)
+        buckets = sorted(r.bucket for r in placed.select("bucket").distinct().collect())
+        if not buckets:
+            return placed.drop("bucket")
+        reader = self.spark.read.schema(f"{_columns(rows)}, batch int").option("basePath", inbox)
+        return reader.parquet(*[f"{inbox}/bucket={b}" for b in buckets])
+
     def result(self) -> DataFrame:
         return self.stored.legs()
 
@@ -85,9 +104,7 @@ def post_message_stream_to(spark: SparkSession, source: DataFrame, accounts: Dat
     def handle(batch: DataFrame, batch_id: int) -> None:
         good, bad = parse_messages(batch)
         bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
-        good = good.withColumn("amt", F.col("amt").try_cast("double")) \
-            .withColumn("gst", F.col("gst").try_cast("double")) \
-            .withColumn("excise_duty", F.col("excise_duty").try_cast("double"))
+        good = good.withColumns({c: F.col(c).try_cast(AMOUNT) for c in ("amt", "gst", "excise_duty")})
         if not good.isEmpty():
             store.post_batch(good, MESSAGE_FEED, accounts, as_of, batch_id)
 

@@ -6,9 +6,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from cairn.operators.posting import PARQUET_FEED
 from cairn.operators.windows import cumulative
 from cairn.plans import ledger
 from cairn.sources.tables import SCHEMAS
+from cairn.streaming.postings import PostingStore
 from tests.helpers import duck, rows_of, sql_rows
 
 
@@ -52,3 +54,28 @@ def test_rejected_legs_are_posted_once_when_their_time_comes(spark, scratch):
         ]
     rows = ledger.statements(ledger.StoredLegs(spark, scratch).ledger()).filter("acc_no = '100'").orderBy("line").collect()
     assert [(r.line, r.txn_date, r.balance) for r in rows] == [(1, dt.date(2024, 3, 1), Decimal(10)), (2, dt.date(2025, 2, 1), Decimal(30))]
+
+
+def test_a_batch_opens_only_its_own_buckets_and_months(spark, scratch, monkeypatch):
+    def sales(*rows):
+        return spark.createDataFrame([(ref, "1", day, amount, 1.0, 0.1) for ref, day, amount in rows], SCHEMAS["sale_feed"])
+
+    accounts = spark.createDataFrame([("100", "Product Sales", "I", ""), ("200", "Value Added Tax", "L", ""), ("300", "Excise Duty", "L", "")], SCHEMAS["accounts"])
+    store = PostingStore(spark, scratch)
+    store.post_batch(sales(*[(f"s{i}", f"01-{month}-24", 5.0) for i, month in enumerate(["Jan", "Feb", "Mar", "Apr", "May", "Jun"] * 5)]), PARQUET_FEED, accounts, "2024-12-31", 0)
+    months, inbox = [], []
+    read, received = store.stored.table.read, store.received
+    monkeypatch.setattr(store.stored.table, "read", lambda parts=None: months.append(parts) or read(parts))
+
+    def watched(*args):
+        inbox.append(received(*args))
+        return inbox[-1]
+
+    monkeypatch.setattr(store, "received", watched)
+    store.post_batch(sales(("s1", "01-Feb-24", 5.0), ("s2", "01-Mar-24", 7.0)), PARQUET_FEED, accounts, "2024-12-31", 1)
+    opened = {path.split("bucket=")[1].split("/")[0] for path in inbox[0].inputFiles()}
+    assert 1 <= len(opened) <= 2
+    assert set().union(*months) == {"rejected", "2024-02", "2024-03"}
+    legs = {(r.source_system_txn_id, r.acc_name): r.reject_reason for r in store.result().collect()}
+    # the second batch repeats one sale and contradicts another
+    assert legs["s1", "Product Sales"] is None and legs["s2", "Product Sales"] == "conflict" and legs["s8", "Product Sales"] is None
