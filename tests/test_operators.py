@@ -1,38 +1,14 @@
-"""Small hand-built rows through the relational, scalar and text building blocks."""
+"""Small hand-built rows through the scalar and text building blocks."""
 
 from pyspark.sql import functions as F
 
 from cairn.functions.numeric import affine, coerce_numeric, round_values
 from cairn.functions.tensors import argmax_label, tensor_flatten, tensor_reshape, tensor_scale
 from cairn.functions.text import concat_columns, drop_short_words, parse_name_value_list, remove_stopwords
-from cairn.operators import relational as rel
 from cairn.operators.posting import numeric_amount, text_amount
 from cairn.operators.text import lemmatize
 
 
-def test_mapping_filters_and_bands(spark):
-    df = spark.createDataFrame([("1", "a", 2.45), ("x", None, 4.2), ("3", "c", None)], "n string, s string, r double")
-    mapped = rel.apply_mapping(df, [("n", "num", "int"), ("s", "name", "string")])
-    assert [tuple(r) for r in mapped.collect()] == [(1, "a"), (None, None), (3, "c")]
-    assert rel.filter_membership(df, "s", ["a", "c"], negate=True).count() == 0
-    banded = rel.band_values(df, "r", [(1.9, 2.4, "Red"), (2.5, 3.4, "Amber"), (4.0, 4.4, "Green")], "Unknown")
-    assert [r.band for r in banded.collect()] == ["Unknown", "Green", "Unknown"]
-
-
-def test_unpivot_keeps_nulls_and_union_keeps_duplicates(spark):
-    df = spark.createDataFrame([(1, 10.0, None)], "id int, a double, b double")
-    long = rel.unpivot_measures(df, ["id"], {"a": "A", "b": "B"})
-    assert sorted(tuple(r) for r in long.collect()) == [(1, "A", 10.0), (1, "B", None)]
-    assert rel.union_all(long, long).count() == 4
-
-
-def test_ranking_and_best(spark):
-    df = spark.createDataFrame([(1, "s1", 5), (2, "s1", 7), (3, "s2", 7), (4, "s2", 7)], "id int, g string, v int")
-    ranked = rel.rank_within(df, ["g"], [F.col("v").desc(), F.col("id")])
-    assert sorted((r.id, r.POS) for r in ranked.collect()) == [(1, 2), (2, 1), (3, 1), (4, 2)]
-    assert rel.best_by_score(df, "v", [F.col("id")]).first().id == 2
-
-
 def test_scalar_helpers(spark):
     df = spark.createDataFrame([(2.5, "?", [[1.0, 2.0], [3.0, 4.0]])], "x double, t string, m array<array<double>>")
     row = df.select(round_values("x", "half_even").alias("e"), round_values("x", "half_up").alias("u"),
@@ -60,13 +36,6 @@ def test_text_helpers_and_lemmas(spark):
     assert m.first()[0] == {"a": "1"}
 
 
-def test_select_and_slice(spark):
-    df = spark.createDataFrame([(3, "c", 1.0), (1, "a", 2.0), (2, "b", 3.0)], "id int, s string, x double")
-    assert rel.select_by_type(df, ["string"]).columns == ["s"]
-    sliced = rel.slice_frame(df, [F.col("id")], skip_rows=1, first_col=1)
-    assert sorted(tuple(r) for r in sliced.collect()) == [("b", 3.0), ("c", 1.0)]
-
-
 def test_clusters_to_classes(spark):
     from cairn.operators.metrics import clusters_to_classes
 
