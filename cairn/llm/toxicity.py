@@ -162,7 +162,7 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int)
 def learn_lexicon(counts: pd.DataFrame, n_toxic: int, n_clean: int) -> Grammar:
     """Choose insults among units with strong evidence, each unit standing for all words that it begins."""
     counts = counts.assign(evidence=_evidence(counts.toxic.to_numpy(), counts.clean.to_numpy(), n_toxic, n_clean))
-    counts = counts[counts.evidence >= EVIDENCE].assign(length=counts.unit.str.len())
+    counts = counts[counts.evidence >= EVIDENCE].assign(length=lambda strong: strong.unit.str.len())
     grammar = Grammar()
     taken: set[str] = set()
     for row in counts.sort_values(["evidence", "length", "unit"], ascending=[False, False, True]).itertuples():

@@ -1,4 +1,4 @@
-"""From raw documents to token shards, in five stages that can each be restarted.
+"""From raw documents to token shards, in five stages.
 
 Every stage takes (spark, docs, tables_dir) and returns a DataFrame; its result
 is written as Parquet and read again as the next stage's documents.

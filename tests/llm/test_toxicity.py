@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import pandas as pd
 import pyarrow as pa
 
 from cairn.llm import toxicity as tox
@@ -68,3 +69,8 @@ def test_without_labels_nothing_is_toxic(spark):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert tox.drop_toxic(docs, none).count() == 1
     assert tox.drop_toxic(docs.limit(0), none).count() == 0
+
+
+def test_weak_evidence_makes_no_lexicon():
+    counts = pd.DataFrame({"unit": ["loser ", "the "], "toxic": [3, 4], "clean": [0, 3]})
+    assert not tox.learn_lexicon(counts, 10, 60).words
