@@ -1,12 +1,13 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. All pages of a host are aligned by the
-paths of their elements, and each different text at a path counts once: texts
-of the template then weigh little, and the deepest element that holds most of
-the rest is the content slot. Texts that most pages of the host have at the
-same path are template. Both are the host's wrapper, which is applied to every
-page of the host; the page's own tags confirm or narrow the slot. A page that
-does not fit its wrapper is read by its tags alone.
+Pages of one host share a template. The commonest form of a host's pages is its
+pattern, and the element tree of every page is aligned with it by simple tree
+matching. Each different text at an aligned element counts once: texts of the
+template then weigh little, and the deepest element that holds most of the rest
+is the content slot. Texts that most pages of the host have at the same element
+are template. Pattern, slot and template are the host's wrapper, which is
+applied to every page of the host; the page's own tags confirm or narrow the
+slot. A page that does not fit its wrapper is read by its tags alone.
 """
 
 from __future__ import annotations
@@ -69,10 +70,12 @@ PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre fig
 class Node:
     """An element: its tag, the names in its class, id and role, and its children in order (elements and texts)."""
 
-    __slots__ = ("tag", "names", "hidden", "children")
+    __slots__ = ("tag", "names", "hidden", "children", "place", "aligned")
 
     def __init__(self, tag: str, names: tuple[str, ...] = (), hidden: bool = False):
         self.tag, self.names, self.hidden, self.children = tag, names, hidden, []
+        #: Number among the parts of its parent's form, and name of the pattern's element that it is aligned with.
+        self.place, self.aligned = -1, ""
 
     @property
     def label(self) -> str:
@@ -81,6 +84,11 @@ class Node:
             return self.tag
         return ".".join([self.tag, *(_NOT_LETTERS.sub("-", n).strip("-") for n in self.names)])
 
+    @property
+    def step(self) -> str:
+        """Its part of a path."""
+        return self.aligned or self.label
+
     def elements(self) -> list[Node]:
         return [c for c in self.children if isinstance(c, Node)]
 
@@ -142,6 +150,94 @@ def parse(page: str) -> Node:
     return root
 
 
+def form(node: Node) -> list:
+    """Label of an element, followed by the forms of those below it.
+
+    Running text counts once for each kind of its elements, and so do like siblings in a row.
+    """
+    parts: list[list] = []
+    kinds = set()
+    for child in node.elements() if node.tag not in APART else ():
+        if child.tag in INLINE or child.tag in VOID or child.tag in RAW:
+            continue
+        if child.tag in PARAGRAPHS:
+            if child.tag not in kinds:
+                kinds.add(child.tag)
+                parts.append([child.tag])
+            continue
+        below = form(child)
+        if not parts or parts[-1] != below:
+            parts.append(below)
+        child.place = len(parts) - 1
+    return [node.label, *parts]
+
+
+def match(a: list, b: list, known: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]]) -> tuple[int, list[tuple[int, int]]]:
+    """Simple tree matching of two forms: the weight of their best alignment, and the pairs of parts right below them in it.
+
+    Only elements of the same tag are aligned, in order, and only if those
+    around them are. A pair weighs 1, and 2 if it has the same names too.
+    ``known`` keeps the results for parts of both.
+    """
+    if a[0].split(".", 1)[0] != b[0].split(".", 1)[0]:
+        return 0, []
+    if (key := (id(a), id(b))) in known:
+        return known[key]
+    first, end_a, end_b = 1, len(a), len(b)
+    pairs = []
+    # Equal parts at both ends always belong to a best alignment.
+    while first < min(end_a, end_b) and a[first] == b[first]:
+        pairs.append((first, first))
+        first += 1
+    while min(end_a, end_b) > first and a[end_a - 1] == b[end_b - 1]:
+        end_a, end_b = end_a - 1, end_b - 1
+        pairs.append((end_a, end_b))
+    best = [[0] * (end_b - first + 1)]
+    for i in range(first, end_a):
+        above, row = best[-1], [0]
+        for j in range(first, end_b):
+            row.append(max(above[j - first + 1], row[-1], above[j - first] + match(a[i], b[j], known)[0]))
+        best.append(row)
+    i, j = end_a - first, end_b - first
+    while i and j:
+        if best[i][j] == best[i - 1][j]:
+            i -= 1
+        elif best[i][j] == best[i][j - 1]:
+            j -= 1
+        else:
+            i, j = i - 1, j - 1
+            pairs.append((first + i, first + j))
+    weight = 1 + (a[0] == b[0]) + sum(match(a[i], b[j], known)[0] for i, j in pairs)
+    known[key] = weight, sorted(pairs)
+    return known[key]
+
+
+@lru_cache(maxsize=1024)
+def alignment(page: str, pattern: str) -> list:
+    """For each part of a page's form the element of the pattern that it is aligned with (empty if none), and the same for what is below it."""
+    known: dict = {}
+
+    def below(a: list, b: list | None) -> list:
+        partner = dict(match(a, b, known)[1]) if b else {}
+        return [
+            (f"{b[partner[i]][0]}.{partner[i]}", below(part, b[partner[i]])) if i in partner else ("", below(part, None))
+            for i, part in enumerate(a[1:], 1)
+        ]
+
+    return below(json.loads(page), json.loads(pattern))
+
+
+def _align(root: Node, pattern: str) -> None:
+    """Name the elements of a page after those of the pattern that they are aligned with."""
+    todo = [(root, alignment(json.dumps(form(root)), pattern))]
+    while todo:
+        node, parts = todo.pop()
+        for child in node.elements():
+            if child.place >= 0:
+                child.aligned, below = parts[child.place]
+                todo.append((child, below))
+
+
 def _apart(node: Node, in_article: bool) -> bool:
     """Whether an element's tag says that it belongs to the page around an article."""
     return node.hidden or node.tag in APART or node.tag == "header" and not in_article
@@ -173,13 +269,13 @@ def _holding_article(root: Node) -> set[int]:
 
 def blocks(
     node: Node, path: str = "", in_article: bool = False, *, slot: str = "", held: set[int] | frozenset = frozenset(),
-    named: list[Node] | None = None, seen: Counter | None = None,
+    named: list[tuple[str, Node]] | None = None, seen: Counter | None = None,
 ) -> Iterator[tuple[str, str]]:
     """Path and text of each block of an element in page order, without the parts that are apart from an article.
 
     Elements around ``slot`` or in ``held`` are not left out for their names.
-    Those that are left out for their names are added to ``named``, and the
-    paths of all others counted in ``seen``.
+    Those that are left out for their names are added to ``named`` with their
+    paths, and the paths of all others counted in ``seen``.
     """
     text: list[str] = []
 
@@ -198,16 +294,16 @@ def blocks(
             text.append(child)
         elif _apart(child, in_article):
             continue
-        elif _named_apart(child, in_article) and id(child) not in held and not f"{slot}/".startswith(f"{path}/{child.label}/"):
+        elif _named_apart(child, in_article) and id(child) not in held and not f"{slot}/".startswith(f"{path}/{child.step}/"):
             if named is not None:
-                named.append(child)
+                named.append((f"{path}/{child.step}", child))
         elif child.tag == "br":
             text.append(" ")
         elif child.tag in INLINE and all(c.tag in INLINE for c in child.elements()):
             todo.append(iter(child.children))
         else:
             yield from flush()
-            here = f"{path}/{child.label}"
+            here = f"{path}/{child.step}"
             if seen is not None:
                 seen[here] += 1
             yield from blocks(child, here, in_article or child.tag in ("article", "main"), slot=slot, held=held, named=named, seen=seen)
@@ -218,12 +314,17 @@ def _size(found: list[tuple[str, str]]) -> int:
     return sum(len(text) for _, text in found)
 
 
-def page_blocks(page: str, slot: str = "", seen: Counter | None = None) -> list[tuple[str, str]]:
-    """Blocks of a page. Names that would leave out nearly all of its text are not believed."""
-    root, named = parse(page), []
+def page_blocks(
+    page: str, slot: str = "", seen: Counter | None = None, *, pattern: str = "", named: list[tuple[str, Node]] | None = None
+) -> list[tuple[str, str]]:
+    """Blocks of a page, aligned with ``pattern`` if given. Names that would leave out nearly all of its text are not believed."""
+    root, named = parse(page), [] if named is None else named
+    if pattern:
+        _align(root, pattern)
     held = _holding_article(root)
     found = list(blocks(root, slot=slot, held=held, named=named, seen=seen))
-    if sum(_size(list(blocks(n))) for n in named) > 4 * _size(found):
+    if sum(_size(list(blocks(n))) for _, n in named) > 4 * _size(found):
+        named.clear()
         if seen is not None:
             seen.clear()
         everything = {id(root)}
@@ -242,15 +343,15 @@ def _node_key(path: str, text: str) -> int:
 
 
 @lru_cache(maxsize=256)
-def _read_wrapper(wrapper: str | None) -> tuple[str, frozenset]:
+def _read_wrapper(wrapper: str | None) -> tuple[str, str, frozenset]:
     known = json.loads(wrapper) if wrapper else {}
-    return known.get("slot", ""), frozenset(known.get("template", []))
+    return known.get("pattern", ""), known.get("slot", ""), frozenset(known.get("template", []))
 
 
 def main_text(page: str | None, wrapper: str | None = None) -> str:
     """Article of a page, one line per block; empty if there is none."""
-    slot, template = _read_wrapper(wrapper)
-    found = page_blocks(page or "", slot)
+    pattern, slot, template = _read_wrapper(wrapper)
+    found = page_blocks(page or "", slot, pattern=pattern)
     tagged = [b for b in found if _IN_ARTICLE.search(b[0])]
     content = [b for b in found if f"{b[0]}/".startswith(f"{slot}/")]
     within = [b for b in content if _IN_ARTICLE.search(b[0])]
@@ -267,30 +368,57 @@ def _host(url: Column) -> Column:
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each different text of a page at its path; a row without text for each path that the page has more than once, and one for the page."""
+    """Each different text of a page at its path; a row without text for each path that the page has more than once, and one for the page.
+
+    Texts that are left out for a name count as ``named`` where a title stands among them.
+    """
     for batch in batches:
-        for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+        for host, page, pattern in zip(*[batch.column(c).to_pylist() for c in ("host", "html", "pattern")]):
             seen: Counter[str] = Counter()
-            texts = dict.fromkeys(page_blocks(page, seen=seen))
-            rows = [(path, _node_key(path, text), len(text)) for path, text in texts]
-            rows += [(path, None, 0) for path, n in seen.items() if n > 1 and _tag(path) not in PARAGRAPHS] + [("", None, 0)]
-            paths, keys, chars = zip(*rows)
+            named: list[tuple[str, Node]] = []
+            texts = dict.fromkeys(page_blocks(page, seen=seen, pattern=pattern, named=named))
+            rows = [(path, _node_key(path, text), len(text), False) for path, text in texts]
+            for path, part in named:
+                left_out = dict.fromkeys(blocks(part, path))
+                if any(_tag(p) == "h1" for p, _ in left_out):
+                    rows += [(p, _node_key(p, text), len(text), True) for p, text in left_out]
+            rows += [(path, None, 0, False) for path, n in seen.items() if n > 1 and _tag(path) not in PARAGRAPHS] + [("", None, 0, False)]
+            paths, keys, chars, apart = zip(*rows)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([host] * len(rows), pa.string()), pa.array(paths, pa.string()), pa.array(keys, pa.int64()), pa.array(chars, pa.int64())],
-                ["host", "path", "node", "chars"],
+                [pa.array([host] * len(rows), pa.string()), pa.array(paths, pa.string()), pa.array(keys, pa.int64()), pa.array(chars, pa.int64()), pa.array(apart)],
+                ["host", "path", "node", "chars", "named"],
             )
 
 
+def _forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        forms = pa.array([json.dumps(form(parse(p.as_py()))) for p in batch.column("html")], pa.string())
+        yield pa.RecordBatch.from_arrays([batch.column("host"), forms], ["host", "form"])
+
+
 def _tag(path: str) -> str:
     return path.rsplit("/", 1)[-1].split(".", 1)[0]
 
 
 def induce(pages: DataFrame) -> DataFrame:
-    """Wrapper of each ``host`` of ``pages`` as JSON: ``slot``, the path of the content element, and ``template``, hashes of texts to leave out."""
-    nodes = pages.filter("html <> ''").select("host", "html").mapInArrow(_nodes, "host string, path string, node bigint, chars bigint")
-    nodes = _written(pages.sparkSession, nodes.groupBy("host", "path", "node").agg(F.count("*").alias("n"), F.max("chars").alias("chars")), "page-nodes")
-    n_pages = nodes.filter("node is null and path = ''").select("host", F.col("n").alias("pages"))
+    """Wrapper of each ``host`` of ``pages`` as JSON.
+
+    ``pattern`` is the commonest form of its pages, ``slot`` the path of the
+    content element and ``template`` hashes of texts to leave out. A slot may
+    lie in an element whose name speaks against it: if most of the host's
+    different titles stand in such elements, only texts there are compared.
+    """
+    spark = pages.sparkSession
+    full = pages.filter("html <> ''").select("host", "html")
+    forms = full.mapInArrow(_forms, "host string, form string").groupBy("host", "form").count()
+    patterns = _written(spark, forms.groupBy("host").agg(F.max_by("form", F.struct("count", "form")).alias("pattern")), "patterns")
+    nodes = full.join(patterns, "host").mapInArrow(_nodes, "host string, path string, node bigint, chars bigint, named boolean")
+    nodes = _written(spark, nodes.groupBy("host", "path", "node", "named").agg(F.count("*").alias("n"), F.max("chars").alias("chars")), "page-nodes")
     is_title = F.col("path").rlike(r"/h1(?=[./]|$)")
+    titles = nodes.filter(F.col("node").isNotNull() & is_title).groupBy("host").agg((F.sum(F.when(F.col("named"), 1).otherwise(-2)) > 0).alias("misnamed"))
+    titles = _written(spark, titles, "page-titles")
+    nodes = nodes.join(titles, "host", "left").filter(F.col("node").isNull() | (F.col("named") == F.coalesce("misnamed", F.lit(False))))
+    n_pages = nodes.filter("node is null and path = ''").select("host", F.col("n").alias("pages"))
     # Sums by path first: there are far fewer paths than texts.
     sums = nodes.filter("node is not null").groupBy("host", "path").agg(F.sum("chars").alias("chars"), F.sum(is_title.cast("long")).alias("titles"))
     steps = F.split("path", "/")
@@ -306,7 +434,7 @@ def induce(pages: DataFrame) -> DataFrame:
     )
     slots = elements.join(whole, "host").join(n_pages, "host").filter(fits).groupBy("host", "pages").agg(F.max_by("path", F.length("path")).alias("slot"))
     # Written, so that the planner knows its size and does not move all texts of a large host to one task.
-    slots = _written(pages.sparkSession, slots, "slots")
+    slots = _written(spark, slots, "slots")
 
     inside = F.startswith(F.concat("path", F.lit("/")), F.concat("slot", F.lit("/")))
     constant = (F.col("n") >= TEMPLATE_PAGES) & (F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
@@ -318,7 +446,7 @@ def induce(pages: DataFrame) -> DataFrame:
     )
     # Where most of the slot is the same on all pages, they are copies of one article and tell nothing about its template.
     template = F.when(2 * F.col("constant") < F.col("size"), F.concat("outside", "inside")).otherwise(F.col("outside"))
-    return texts.select("host", F.to_json(F.struct("slot", F.array_sort(template).alias("template"))).alias("wrapper"))
+    return texts.join(patterns, "host").select("host", F.to_json(F.struct("pattern", "slot", F.array_sort(template).alias("template"))).alias("wrapper"))
 
 
 def extract(pages: DataFrame) -> DataFrame:

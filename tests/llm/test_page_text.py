@@ -1,3 +1,5 @@
+import random
+
 from cairn.llm import page_text as pt
 
 
@@ -68,3 +70,56 @@ def test_deeply_nested_pages_keep_their_text(spark):
     deep = "<div>" * 5000 + "<p>low</p>" + "</div>" * 5000 + "<p>after</p>"
     df = spark.createDataFrame([(1, "https://a.example/", deep), (2, "https://a.example/2", "<ul><li>" * 3000 + "x")], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in pt.extract(df).collect()} == {1: "low\nafter", 2: "x"}
+
+
+def tree_weight(a, b):
+    """Brute-force simple tree matching: tries every way to pair the parts in order."""
+    if a[0].split(".")[0] != b[0].split(".")[0]:
+        return 0
+
+    def lists(x, y):
+        if not x or not y:
+            return 0
+        return max(lists(x[1:], y), lists(x, y[1:]), tree_weight(x[0], y[0]) + lists(x[1:], y[1:]))
+
+    return 1 + (a[0] == b[0]) + lists(a[1:], b[1:])
+
+
+def test_trees_are_matched_as_by_brute_force():
+    rng = random.Random(5)
+
+    def tree(levels):
+        return [rng.choice(["div", "div.a", "div.b", "section"]), *[tree(levels - 1) for _ in range(rng.randrange(4) if levels else 0)]]
+
+    for _ in range(400):
+        a, b = tree(3), tree(3)
+        known = {}
+        weight, pairs = pt.match(a, b, known)
+        assert weight == tree_weight(a, b)
+        assert all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:]))
+        if weight:
+            assert weight == 1 + (a[0] == b[0]) + sum(tree_weight(a[i], b[j]) for i, j in pairs)
+
+
+def test_nameless_siblings_are_told_apart_by_alignment(spark):
+    def made(i):
+        ad = f"<div><span>Buy {i} now</span></div>" if i % 3 == 0 else ""
+        return (
+            f"<body>{ad}<div><ul><li>Seen {i} times today</li></ul></div>"
+            f"<div><h1>Title {i}</h1><p>{f'Word{i} ' * 80}</p><p>End {i}</p></div><div><div><p>Reader {i} writes</p></div></div></body>"
+        )
+
+    got = texts_of(spark, [made(i) for i in range(20)])
+    assert all(got[i] == f"Title {i}\n" + " ".join([f"Word{i}"] * 80) + f"\nEnd {i}" for i in range(20))
+
+
+def test_slot_overrules_a_misleading_name(spark):
+    def made(i):
+        return (
+            f"<body><div class='top'><p>Weather of day {i}: {f'sun{i} ' * 20}</p></div>"
+            f"<div class='widget'><h1>Title {i}</h1><p>{f'word{i} ' * 40}</p></div><div class='related'><p>More {i}</p></div></body>"
+        )
+
+    assert "Title" not in pt.main_text(made(1))
+    got = texts_of(spark, [made(i) for i in range(12)])
+    assert all(got[i] == f"Title {i}\n" + " ".join([f"word{i}"] * 40) for i in range(12))
