@@ -45,6 +45,10 @@ GPL = """This program is free software: you can redistribute it and/or modify
 it under the terms of the GNU General Public License as published by
 the Free Software Foundation, either version 3 of the License, or
 (at your option) any later version."""
+LGPL = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""
 MPL = """This Source Code Form is subject to the terms of the Mozilla Public
 License, v. 2.0. If a copy of the MPL was not distributed with this
 file, You can obtain one at http://mozilla.org/MPL/2.0/."""
@@ -62,3 +66,24 @@ def test_headers_are_found_as_they_stand_in_source_files(spark):
     assert all(len(r.sentences) == 4 for r in got if r.doc_id.startswith("Apache"))
     one = spark.createDataFrame([(1, "Note: released under the MIT License\nMore")], "doc_id long, text string")
     assert lic.scan(one).first().licenses == ["MIT"]
+
+
+def test_usual_notices_are_found(spark):
+    notices = {
+        "# SPDX-License-Identifier: MIT\nimport os": ["MIT"],
+        "// SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause)\nint x;": ["GPL-2.0", "BSD-3-Clause"],
+        "/* SPDX-License-Identifier: Apache-2.0 */": ["Apache-2.0"],
+        "This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.": ["MIT"],
+        "This software is released under the terms of the Apache License 2.0.": ["Apache-2.0"],
+        "Distributed under the BSD 3-Clause License. See LICENSE for more information.": ["BSD-3-Clause"],
+        "The source code is available under the GPL v3.": ["GPL-3.0"],
+        "Copyright (C) 2001 Nobody\n" + GPL: ["GPL-3.0"],
+        "# Copyright 2001 Nobody\n# " + GPL.replace("GNU General", "GNU Affero General").replace("\n", "\n# "): ["AGPL-3.0"],
+        LGPL: ["LGPL-2.1"],
+        "The old road is available under the bridge.": [],
+        "This book is licensed under terms that nobody knows.": [],
+        "The driver is licensed, see the license office.": [],
+    }
+    df = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = {r.doc_id: r.licenses for r in lic.scan(df).collect()}
+    assert {text: sorted(found[i]) for i, text in enumerate(notices)} == {text: sorted(names) for text, names in notices.items()}
