@@ -2,9 +2,11 @@
 
 Five word transducers turn the words of a clause into symbols: insult, threat,
 target (who is addressed), negation and reported speech. A small automaton
-reads the symbols of one clause and says what was matched: an insult or a
-threat, aimed at someone, denied, or only quoted. A document is scored by the
-weights of its matched clauses, not by single words.
+reads the symbols of one clause in order and says what was matched: an insult
+or a threat, aimed at someone, denied, or only quoted. A negation covers what
+follows it up to a comma or a word like "but", reported speech all that follows
+it in the clause. A document is scored by the weights of its matched clauses,
+not by single words.
 
 The insults are learnt from labelled documents, as whole words or as word
 beginnings, with the evidence for each as its weight. So are the weights of the
@@ -50,15 +52,20 @@ NEGATIONS = "not never no isn't aren't wasn't don't nicht kein keine nie pas jam
 REPORTS = (
     "said says wrote called quoted alleged reported sagte schrieb nannte behauptete dit écrit appelé déclaré dijo escribió llamó"
 ).split()
+#: Words after which a negation no longer holds, as after a comma.
+TURNS = "but aber sondern mais pero sino".split()
 
 KINDS = ["insult", "aimed insult", "denied insult", "quoted insult", "threat", "aimed threat", "denied threat", "quoted threat"]
 #: Prior cases: one clause of the kind, and whether it makes a document toxic.
 PRIOR = {"insult": 1, "aimed insult": 1, "threat": 0, "aimed threat": 1, "denied insult": 0, "denied threat": 0, "quoted insult": 0, "quoted threat": 0}
 
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
+_SYMBOL = re.compile(rf"{_WORD.pattern}|,")
 _CLAUSE_END = re.compile(r"[.!?;:\n]")
-_SYMBOLS = {w: "target" for w in TARGETS} | {w: "negation" for w in NEGATIONS} | {w: "report" for w in REPORTS}
+_SYMBOLS = {w: "target" for w in TARGETS} | {w: "negation" for w in NEGATIONS} | {w: "report" for w in REPORTS} | {w: "turn" for w in [",", *TURNS]}
 _THREATS = frozenset(THREATS)
+#: What may cover an insult or a threat; the first counts most.
+_COVERS = ("", "quoted ", "denied ")
 
 
 @dataclass
@@ -81,26 +88,32 @@ class Grammar:
 
 
 def clause_kind(clause: str, grammar: Grammar) -> tuple[str, float] | None:
-    """What a clause says, and how strongly: the automaton over the symbols of its words."""
-    aimed = denied = quoted = threat = False
-    strength = 0.0
-    for word in _WORD.findall(clause):
-        insult = grammar.weight(word)
+    """What a clause says, and how strongly: the automaton over the symbols of its words.
+
+    Its state is what covers the next words: nothing, a negation or reported
+    speech. What is said openly counts before what is quoted or denied, and
+    insults count before threats.
+    """
+    said = dict.fromkeys(_COVERS, 0.0)
+    threatened: set[str] = set()
+    aimed, cover = False, ""
+    for word in _SYMBOL.findall(clause):
         symbol = _SYMBOLS.get(word)
-        if insult:
-            strength += insult
+        if insult := grammar.weight(word):
+            said[cover] += insult
         elif word in _THREATS:
-            threat = True
+            threatened.add(cover)
         elif symbol == "target":
             aimed = True
-        elif symbol == "negation":
-            denied = True
         elif symbol == "report":
-            quoted = True
-    if not strength and not threat:
-        return None
-    how = "quoted " if quoted else "denied " if denied else "aimed " if aimed else ""
-    return (how + ("insult" if strength else "threat"), strength or 1.0)
+            cover = "quoted "
+        elif cover != "quoted " and symbol in ("negation", "turn"):
+            cover = "denied " if symbol == "negation" else ""
+    for what, strengths in (("insult", said), ("threat", dict.fromkeys(threatened, 1.0))):
+        for how in _COVERS:
+            if strengths.get(how):
+                return (how or ("aimed " if aimed else "")) + what, strengths[how]
+    return None
 
 
 def clause_features(text: str | None, grammar: Grammar, finder: re.Pattern) -> np.ndarray:

@@ -62,6 +62,14 @@ def test_clauses_not_words_are_matched():
     assert kind("he said you are an idiot") == "quoted insult"
     assert kind("i will hurt you") == "aimed threat"
     assert kind("the idiotic plan") is None
+    # Negation and reported speech cover only what follows them.
+    assert kind("you idiot, you will never learn") == "aimed insult"
+    assert kind("you will never learn, idiot") == "aimed insult"
+    assert kind("not clever but an idiot") == "insult"
+    assert kind("you idiot said nothing") == "aimed insult"
+    assert kind("he said, you are not clever, you idiot") == "quoted insult"
+    assert kind("i will never hurt you") == "denied threat"
+    assert kind("i will hurt you, never doubt it") == "aimed threat"
 
 
 def test_without_labels_nothing_is_toxic(spark):
