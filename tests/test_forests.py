@@ -81,3 +81,31 @@ def test_seed_is_chosen_on_validation_rows(spark, small):
     chosen = [r for r in rows if r.chosen]
     assert len(chosen) == 1 and chosen[0].seed == min(r.seed for r in rows if r.val_accuracy == max(q.val_accuracy for q in rows))
     assert all((r.test_accuracy is not None) == r.chosen for r in rows)
+
+
+def test_forest_over_a_table_learns_from_every_row(spark):
+    rng = np.random.default_rng(8)
+    x = np.stack([rng.normal(size=4000), rng.integers(0, 3, 4000), rng.normal(size=4000)], axis=1)
+    y = np.round(np.abs(x[:, 0]) * 10 + 5 * x[:, 1])
+    table = spark.createDataFrame([(i, a.tolist(), float(b)) for i, (a, b) in enumerate(zip(x, y))], "id long, x array<double>, y double")
+    train, test = table.filter("id % 4 > 0").checkpoint(), table.filter("id % 4 = 0")
+    found = [
+        {r.id: r.score for r in forests.with_forest_score(rows, test, "x", "y", forests.Settings(20, 2, min_leaf=3, seed=1)).collect()}
+        for rows in (train, train.repartition(5, "y"))
+    ]
+    # Neither the order of the rows nor their partitions matter.
+    assert found[0] == found[1] and len(found[0]) == 1000
+    assert forests.r_squared(y[::4], np.array([found[0][i] for i in range(0, 4000, 4)])) > 0.95
+
+
+def test_tree_over_a_table_is_the_mean_of_equal_rows(spark):
+    rows = spark.createDataFrame([([float(a), float(b)], float(7 * a + b + c)) for a in range(5) for b in range(4) for c in (0, 3)], "x array<double>, y double")
+    scored = forests.with_forest_score(rows, rows, "x", "y", forests.Settings(1, 2), drawn=False).collect()
+    assert len(scored) == 40 and all(r.score == 7 * r.x[0] + r.x[1] + 1.5 for r in scored)
+
+
+def test_forest_over_a_table_keeps_nothing_in_the_driver(spark):
+    """Trees as large as the table are never collected, so a small limit on results is enough."""
+    rows = spark.range(60_000).selectExpr("array(rand(1), rand(2), rand(3)) x", "rand(4) y").checkpoint()
+    plan = forests.with_forest_score(rows, rows, "x", "y", forests.Settings(2, 1, min_leaf=5))
+    assert plan.columns == ["x", "y", "score"] and plan.filter("score between 0 and 1").count() == 60_000
