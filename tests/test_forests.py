@@ -3,6 +3,7 @@
 import numpy as np
 
 from cairn.operators import forests
+from cairn.operators import models as mx
 from cairn.plans import tuning
 
 
@@ -104,8 +105,22 @@ def test_tree_over_a_table_is_the_mean_of_equal_rows(spark):
     assert len(scored) == 40 and all(r.score == 7 * r.x[0] + r.x[1] + 1.5 for r in scored)
 
 
-def test_forest_over_a_table_keeps_nothing_in_the_driver(spark):
-    """Trees as large as the table are never collected, so a small limit on results is enough."""
-    rows = spark.range(60_000).selectExpr("array(rand(1), rand(2), rand(3)) x", "rand(4) y").checkpoint()
-    plan = forests.with_forest_score(rows, rows, "x", "y", forests.Settings(2, 1, min_leaf=5))
-    assert plan.columns == ["x", "y", "score"] and plan.filter("score between 0 and 1").count() == 60_000
+def test_forest_over_a_table_keeps_nothing_in_the_driver(spark, monkeypatch):
+    """There are nearly as many cells as rows, and still only single rows of figures are collected."""
+    rows = spark.range(20_000).selectExpr("array(rand(1), rand(2), rand(3)) x", "rand(4) y").checkpoint()
+    collected, frame = [], type(rows)
+    collect = frame.collect
+
+    def watched(self):
+        found = collect(self)
+        collected.append(len(found))
+        return found
+
+    monkeypatch.setattr(frame, "collect", watched)
+    scored = forests.with_forest_score(rows, rows, "x", "y", forests.Settings(2, 1, min_leaf=5))
+    assert scored.filter("score between 0 and 1").count() == 20_000 and max(collected) == 1
+
+
+def test_tree_of_numbers_is_unpruned(spark):
+    rows = spark.range(40).selectExpr("double(id) a", "double(id % 3) b", "double(id * id) y").checkpoint()
+    assert all(r.prediction == r.y for r in mx.tree_numbers(rows, rows, ["a", "b"], "y").collect())
