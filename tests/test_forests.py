@@ -124,3 +124,10 @@ def test_forest_over_a_table_keeps_nothing_in_the_driver(spark, monkeypatch):
 def test_tree_of_numbers_is_unpruned(spark):
     rows = spark.range(40).selectExpr("double(id) a", "double(id % 3) b", "double(id * id) y").checkpoint()
     assert all(r.prediction == r.y for r in mx.tree_numbers(rows, rows, ["a", "b"], "y").collect())
+
+
+def test_forest_votes_on_classes(spark):
+    rows = spark.range(400).selectExpr("double(id) a", "double(id % 7) b", "int(id >= 200) y").checkpoint()
+    scored = mx.forest_classes(rows, rows, ["a", "b"], "y", trees=20).collect()
+    assert all(0 <= r.probability <= 1 and r.prediction == float(r.probability > 0.5) for r in scored)
+    assert sum(r.prediction == r.y for r in scored) >= 390
