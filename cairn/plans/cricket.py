@@ -39,20 +39,19 @@ REPORT_DATE = "dd-MMM-yy"
 _KEY = ["id", "innings", "overs", "ballnumber"]
 
 
-def distinct_deliveries(deliveries: DataFrame, columns: list[str], predicate: Column | None = None) -> DataFrame:
+def distinct_deliveries(deliveries: DataFrame, columns: list[str | Column], predicate: Column | None = None) -> DataFrame:
     """Deliveries with repeated rows counted once.
 
     Rows equal in match, innings, over and ball number are copies of one
     delivery, so projecting to the needed columns (always keeping those four)
     before ``distinct`` is exact and lets the scan read only those columns.
     Copies are dropped in each task before the shuffle, so however many
-    copies of one row arrive, they never gather in one task.
+    copies of one row arrive, they never gather in one task. Each task holds
+    its rows while it looks for copies, so ask for short columns, such as
+    whether a wicket counts instead of the names of its kind and player.
     """
-    cols = list(dict.fromkeys(_KEY + columns))
-    rows = deliveries.select(*cols)
-    if predicate is not None:
-        rows = rows.filter(predicate)
-    return rows.distinct()
+    rows = deliveries if predicate is None else deliveries.filter(predicate)
+    return rows.select(*_KEY, *columns).distinct()
 
 
 def distinct_matches(matches: DataFrame) -> DataFrame:
@@ -81,7 +80,7 @@ def batting_innings(deliveries: DataFrame) -> DataFrame:
     """One row per (match, batter) with Runs, BF (balls faced), 4s and 6s and the batting team."""
     rows = distinct_deliveries(
         deliveries,
-        ["batter", "batsman_run", "extra_type", "battingteam"],
+        ["batter", "batsman_run", "battingteam"],
         F.col("extra_type").isNotNull() & ~F.col("extra_type").isin(NOT_FACED),
     )
     return rows.groupBy("id", "batter").agg(
@@ -102,7 +101,7 @@ def milestone_innings(deliveries: DataFrame, threshold: int) -> DataFrame:
     """
     rows = distinct_deliveries(
         deliveries,
-        ["batter", "batsman_run", "extra_type", "battingteam"],
+        ["batter", "batsman_run", "battingteam"],
         F.col("extra_type").isNotNull() & ~F.col("extra_type").isin(NOT_FACED),
     )
     seq = running_sum(rows, ["id", "batter"], [F.col("innings"), F.col("overs"), F.col("ballnumber")],
@@ -184,13 +183,14 @@ def bowling_spells(deliveries: DataFrame) -> DataFrame:
     """One row per (match, bowler) over bowling rows (byes, leg byes and penalties excluded)."""
     rows = distinct_deliveries(
         deliveries,
-        ["bowler", "total_run", "extra_type", "kind", "player_out", "iswicketdelivery", "battingteam"],
+        ["bowler", "total_run", "iswicketdelivery", "battingteam", F.col("kind").isin(BOWLER_WICKETS).alias("credited"),
+         (F.col("player_out") != "NA").alias("out")],
         F.col("extra_type").isNotNull() & ~F.col("extra_type").isin(NOT_BOWLED),
     )
     return rows.groupBy("id", "bowler").agg(
         F.size(F.collect_set("innings")).cast("bigint").alias("inns"),
-        F.count_if(F.col("kind").isin(BOWLER_WICKETS)).alias("wk"),
-        F.count_if(F.col("player_out") != "NA").alias("outs"),
+        F.count_if("credited").alias("wk"),
+        F.count_if("out").alias("outs"),
         F.sum("total_run").cast("bigint").alias("runs"),
         F.size(F.collect_set("overs")).cast("bigint").alias("ov"),
         F.sum("iswicketdelivery").alias("dels"),
@@ -263,17 +263,17 @@ def partnerships(deliveries: DataFrame, matches: DataFrame, k: int = 10) -> Data
     task before the shuffle, then ranked per season with a row-number filter
     that keeps ``k`` rows per task before the final shuffle.
     """
+    faced = F.col("extra_type").isNotNull() & ~F.col("extra_type").isin(NOT_FACED)
     rows = distinct_deliveries(
-        deliveries, ["batter", "non_striker", "extra_type", "total_run", "battingteam"],
+        deliveries, ["batter", "non_striker", "total_run", "battingteam", faced.alias("faced")],
         F.col("batter").isNotNull() & F.col("non_striker").isNotNull(),
     )
-    faced = F.col("extra_type").isNotNull() & ~F.col("extra_type").isin(NOT_FACED)
     per = (
         rows.groupBy(
             "id", "innings",
             F.least("batter", "non_striker").alias("Batter1"), F.greatest("batter", "non_striker").alias("Batter2"),
         )
-        .agg(F.sum("total_run").alias("Runs"), F.count(F.when(faced, 1)).alias("Balls"),
+        .agg(F.sum("total_run").alias("Runs"), F.count_if("faced").alias("Balls"),
              F.min("battingteam").alias("Team"))
     )
     joined = with_match_details(per, matches, "Team", batting=True)

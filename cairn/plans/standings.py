@@ -15,11 +15,14 @@ FULL_INNINGS = 120
 
 def innings_scores(deliveries: DataFrame) -> DataFrame:
     """Runs and balls of each team in each match; a team that lost ten wickets is charged with a full innings."""
-    rows = distinct_deliveries(deliveries, ["battingteam", "extra_type", "total_run", "iswicketdelivery", "kind"])
+    rows = distinct_deliveries(deliveries, [
+        "battingteam", "total_run", F.coalesce(~F.col("extra_type").isin("wides", "noballs"), F.lit(True)).alias("bowled"),
+        ((F.col("iswicketdelivery") == 1) & ~F.col("kind").eqNullSafe("retired hurt")).alias("wicket"),
+    ])
     scores = rows.groupBy("id", F.col("battingteam").alias("team")).agg(
         F.sum("total_run").alias("runs"),
-        F.count_if(F.coalesce(~F.col("extra_type").isin("wides", "noballs"), F.lit(True))).alias("bowled"),
-        F.count_if((F.col("iswicketdelivery") == 1) & ~F.col("kind").eqNullSafe("retired hurt")).alias("wickets"),
+        F.count_if("bowled").alias("bowled"),
+        F.count_if("wicket").alias("wickets"),
     )
     return scores.select("id", "team", "runs", F.when(F.col("wickets") >= 10, FULL_INNINGS).otherwise(F.col("bowled")).alias("balls"))
 
