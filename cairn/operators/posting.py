@@ -143,10 +143,10 @@ def open_legs(rows: DataFrame, mapping: FeedMapping) -> DataFrame:
     )
 
 
-def judged(legs: DataFrame, accounts: DataFrame, as_of: str, names: Sequence[str]) -> DataFrame:
+def judged(legs: DataFrame, accounts: DataFrame, as_of: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Look up the accounts of open legs and post or reject each.
 
-    ``names`` are all account names among the legs. Reasons, first applying:
+    ``names`` are all account names among the legs, ``keep`` more columns to return. Reasons, first applying:
     ``conflict``, ``bad_date``, ``future_date`` (after ``as_of``),
     ``unknown_account``, ``missing_amount``, ``bad_amount``.
     """
@@ -158,7 +158,7 @@ def judged(legs: DataFrame, accounts: DataFrame, as_of: str, names: Sequence[str
         .otherwise(F.col("amount_problem"))
     )
     legs = legs.join(account_numbers(accounts, names), "acc_name", "left")
-    return legs.withColumn("reject_reason", reason).select(*LEG_COLUMNS, "amount_problem")
+    return legs.withColumn("reject_reason", reason).select(*LEG_COLUMNS, "amount_problem", *keep)
 
 
 def sale_legs(rows: DataFrame, mapping: FeedMapping, accounts: DataFrame, as_of: str) -> DataFrame:

@@ -49,21 +49,32 @@ STORED_LEG = T.StructType(LEDGER_SCHEMA.fields + [
 REJECTED = "rejected"
 
 
+def placed(legs: DataFrame) -> DataFrame:
+    """Judged legs as they are stored, with the part that each belongs to."""
+    month = F.when(F.col("reject_reason").isNull(), F.date_format("txn_date", "yyyy-MM")).otherwise(REJECTED)
+    known = [F.col(c) if c in legs.columns else F.lit(None).cast(t).alias(c) for c, t in (("amount_problem", "string"), ("run", "int"))]
+    return legs.select(*LEG_COLUMNS, month.alias("part"), *known).select(*STORED_LEG.names)
+
+
 class StoredLegs:
     """The legs stored below ``root``/legs, posted and rejected."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = PartitionedTable(spark, f"{root.rstrip('/')}/legs", STORED_LEG, "part")
 
+    def settled(self, legs: DataFrame) -> DataFrame:
+        """``legs`` ready to be put: computed once if they will be compared with stored ones, else only when they are written."""
+        return legs.checkpoint() if self.table.paths() else legs
+
     def put(self, legs: DataFrame, every_version: bool = False) -> list[str]:
         """Replace the stored legs that have an id among ``legs``; returns the parts that had to be rewritten.
 
         If ``legs`` hold ``every_version`` of their sales that was ever posted, the stored ones can only lie in
         the months of those versions or among the rejects, and no other part is opened.
         """
-        month = F.when(F.col("reject_reason").isNull(), F.date_format("txn_date", "yyyy-MM")).otherwise(REJECTED)
-        known = [F.col(c) if c in legs.columns else F.lit(None).cast(t).alias(c) for c, t in (("amount_problem", "string"), ("run", "int"))]
-        legs = legs.select(*LEG_COLUMNS, month.alias("part"), *known)
+        legs = placed(legs)
+        if not self.table.paths():
+            return self.table.replace([], legs)
         ids = legs.select("txn_id").distinct()
         possible = None
         if every_version:
@@ -87,10 +98,13 @@ class StoredLegs:
         return self.table.read().select(*LEG_COLUMNS, F.when(F.col("reject_reason").isNull(), F.col("run")).alias("posted_run"))
 
     def rejects(self) -> DataFrame:
-        """Rejected legs as they were before they were judged."""
+        """Rejected legs as they were before they were judged; ``judgement`` is what was stored of that."""
         # Where the problem of an amount was not recorded, one that is not there is missing.
         problem = F.coalesce("amount_problem", F.when(F.col("txn_amt").isNull(), "missing_amount"))
-        legs = self.table.read([REJECTED]).withColumns({"conflict": F.col("reject_reason") == "conflict", "amount_problem": problem})
+        legs = self.table.read([REJECTED]).withColumns({
+            "judgement": F.struct("acc_no", "reject_reason", "amount_problem", "run"),
+            "conflict": F.col("reject_reason") == "conflict", "amount_problem": problem,
+        })
         return legs.drop("acc_no", "reject_reason", "part", "run")
 
     def ledger(self, start: str = "", end: str = "9999-12-31") -> DataFrame:
@@ -125,19 +139,23 @@ def post_both_feeds(numeric: DataFrame, text: DataFrame, accounts: DataFrame, as
     """Post the sales of both feeds to the ledger below ``root``, as the run of that number."""
     legs = open_legs(numeric, PARQUET_FEED).unionByName(open_legs(text, AVRO_FEED))
     legs = judged(legs, accounts, as_of, SALE_ACCOUNTS).withColumn("run", F.lit(run).cast("int"))
-    StoredLegs(accounts.sparkSession, root).put(legs.checkpoint())
+    stored = StoredLegs(accounts.sparkSession, root)
+    stored.put(stored.settled(legs))
 
 
 def repost_rejects(accounts: DataFrame, as_of: str, root: str, run: int | None = None) -> None:
     """Judge the rejected legs below ``root`` again: after their date has come or their account has been opened.
 
     Legs that pass now are added to the ledger and leave the rejects; the others
-    keep their latest reason. Posted legs are not touched, so repeating a run,
-    also after a stop, changes nothing.
+    keep their latest reason. Posted legs are neither read nor written, and a
+    leg is never both posted and rejected, so repeating a run, also after a
+    stop, changes nothing.
     """
     stored = StoredLegs(accounts.sparkSession, root)
-    legs = judged(stored.rejects(), accounts, as_of, SALE_ACCOUNTS).withColumn("run", F.lit(run).cast("int"))
-    stored.put(legs.checkpoint())
+    legs = judged(stored.rejects(), accounts, as_of, SALE_ACCOUNTS, keep=["judgement"]).withColumn("run", F.lit(run).cast("int"))
+    now = F.struct("acc_no", "reject_reason", "amount_problem", "run")
+    if not legs.filter(~now.eqNullSafe(F.col("judgement"))).isEmpty():
+        stored.table.replace([REJECTED], placed(legs))
 
 
 def statements(ledger: DataFrame) -> DataFrame:

@@ -5,11 +5,14 @@ Each micro-batch (``foreachBatch``, at-least-once) is made repeatable:
 * valid inputs are added to an inbox in buckets by sale reference, one folder
   per batch in each (overwritten on replay); equal inputs count once, so a
   redelivered message or file changes nothing;
-* the legs of every sale reference touched by the batch are recomputed from
-  their buckets and replace that reference's stored legs, so a late or
-  conflicting message corrects earlier postings; only the months of those sales
-  are read, and only those that change are rewritten;
-* rejects are written to one folder per batch id (overwritten on replay).
+* once all that waits has been received, the legs of every sale reference
+  touched are recomputed from their buckets and replace that reference's stored
+  legs, so a late or conflicting message corrects earlier postings; only the
+  months of those sales are read, and only those that change are rewritten,
+  once for all batches;
+* rejects are written to one folder per posting, named by its last batch;
+* the last batch posted is recorded at the end, so what a stopped run received
+  is posted by the next.
 
 The result therefore depends only on the set of inputs, not on their
 arrival order, batching or restarts.
@@ -17,6 +20,9 @@ arrival order, batching or restarts.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,9 +30,10 @@ from pyspark.sql import types as T
 from cairn.operators.posting import (
     AMOUNT, AVRO_FEED, LEG_COLUMNS, MESSAGE_FEED, PARQUET_FEED, FeedMapping, rejected, sale_legs,
 )
-from cairn.plans.ledger import AS_OF, StoredLegs
+from cairn.plans.ledger import AS_OF, REJECTED, StoredLegs
 from cairn.session import work_path
 from cairn.sources.files import AVRO_FORMAT, csv_sink
+from cairn.sources.snapshots import KeyedTable, matching_folders
 from cairn.sources.tables import SCHEMAS, read_table
 
 #: Declared body of a sale message; amounts are read as text (JSON numbers keep their digits).
@@ -40,10 +47,6 @@ _STRING_REF = r'"tn_rf_id"\s*:\s*"'
 BUCKETS = 64
 
 
-def _columns(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-
-
 class PostingStore:
     """Inbox and stored legs of one posting target."""
 
@@ -51,28 +54,49 @@ class PostingStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.stored = StoredLegs(spark, self.root)
+        self.done = KeyedTable(spark, f"{self.root}/posted", ["feed"], T.StructType().add("feed", "string").add("batch", T.IntegerType()))
 
     def post_batch(self, rows: DataFrame, mapping: FeedMapping, accounts: DataFrame, as_of: str, batch_id: int) -> None:
         """Add ``rows`` to the feed's inbox and re-post every reference they touch."""
-        rows = rows.select(*(mapping.content or rows.columns))
-        known = self.received(rows, mapping, batch_id)
-        touched = known.filter(F.col("batch") == batch_id).select(F.col(mapping.ref).alias("_touched")).distinct()
-        current = known.drop("batch").join(touched, F.col(mapping.ref).eqNullSafe(F.col("_touched")), "left_semi")
-        legs = sale_legs(current, mapping, accounts, as_of).checkpoint(eager=True)
-        self.stored.put(legs, every_version=True)
-        csv_sink(rejected(legs), f"{self.root}/rejects/{mapping.feed}/batch={batch_id}", mode="overwrite")
+        self.receive(rows, mapping, batch_id)
+        self.post([mapping], accounts, as_of, again=batch_id)
 
-    def received(self, rows: DataFrame, mapping: FeedMapping, batch_id: int) -> DataFrame:
-        """Add ``rows`` to the feed's inbox; all rows received so far in the buckets of their references, with their ``batch``."""
-        inbox = f"{self.root}/inbox/{mapping.feed}"
+    def receive(self, rows: DataFrame, mapping: FeedMapping, batch_id: int) -> None:
+        """Add ``rows`` to the feed's inbox, to be posted later."""
         bucket = F.pmod(F.xxhash64(mapping.ref), F.lit(BUCKETS)).cast("int")
-        placed = rows.distinct().withColumns({"bucket": bucket, "batch": F.lit(batch_id)}).checkpoint()
-        placed.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(inbox)
-        buckets = sorted(r.bucket for r in placed.select("bucket").distinct().collect())
-        if not buckets:
-            return placed.drop("bucket")
-        reader = self.spark.read.schema(f"{_columns(rows)}, batch int").option("basePath", inbox)
-        return reader.parquet(*[f"{inbox}/bucket={b}" for b in buckets])
+        new = rows.select(*(mapping.content or rows.columns)).distinct().withColumns({"bucket": bucket, "batch": F.lit(batch_id)})
+        new.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("bucket", "batch").parquet(f"{self.root}/inbox/{mapping.feed}")
+
+    def received(self, mapping: FeedMapping, buckets: Iterable[int]) -> DataFrame:
+        """All rows received so far in some buckets of the feed's inbox, with their ``batch``."""
+        inbox = f"{self.root}/inbox/{mapping.feed}"
+        return self.spark.read.option("basePath", inbox).parquet(*[f"{inbox}/bucket={b}" for b in sorted(buckets)]).drop("bucket")
+
+    def post(self, feeds: Sequence[FeedMapping], accounts: DataFrame, as_of: str, again: int | None = None) -> None:
+        """Post every reference touched since the last posting, or by the batch ``again``, from all its rows."""
+        done = {r.feed: r.batch for r in self.done.read().collect()}
+        parts = []
+        for mapping in feeds:
+            after = done.get(mapping.feed, -1)
+            folders = [f.split("/bucket=")[1].split("/batch=") for f in matching_folders(self.spark, f"{self.root}/inbox/{mapping.feed}/bucket=*/batch=*")]
+            new = [(int(bucket), int(batch)) for bucket, batch in folders if int(batch) > after or int(batch) == again]
+            if not new:
+                continue
+            known = self.received(mapping, {bucket for bucket, _ in new})
+            if len(new) < len(folders):
+                touched = known.filter(F.col("batch").isin({batch for _, batch in new})).select(F.col(mapping.ref).alias("_touched")).distinct()
+                known = known.join(touched, F.col(mapping.ref).eqNullSafe(F.col("_touched")), "left_semi")
+            parts.append(sale_legs(known.drop("batch"), mapping, accounts, as_of))
+            done[mapping.feed] = max(after, *(batch for _, batch in new))
+        if not parts:
+            return
+        first = not self.stored.table.paths()
+        legs = self.stored.settled(reduce(DataFrame.unionByName, parts))
+        self.stored.put(legs, every_version=True)
+        rejects = self.stored.table.read([REJECTED]).select(*LEG_COLUMNS) if first else rejected(legs)
+        csv_sink(rejects, f"{self.root}/rejects/{'-'.join(f'{feed}_{batch}' for feed, batch in sorted(done.items()))}", mode="overwrite")
+        self.done.publish(self.spark.createDataFrame(list(done.items()), self.done.schema))
 
     def result(self) -> DataFrame:
         return self.stored.legs()
@@ -106,11 +130,12 @@ def post_message_stream_to(spark: SparkSession, source: DataFrame, accounts: Dat
         bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
         good = good.withColumns({c: F.col(c).try_cast(AMOUNT) for c in ("amt", "gst", "excise_duty")})
         if not good.isEmpty():
-            store.post_batch(good, MESSAGE_FEED, accounts, as_of, batch_id)
+            store.receive(good, MESSAGE_FEED, batch_id)
 
     q = (source.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint/messages")
          .trigger(availableNow=True).start())
     _run(q)
+    store.post([MESSAGE_FEED], accounts, as_of)
     return store.result().select(*LEG_COLUMNS)
 
 
@@ -129,7 +154,7 @@ def post_message_stream(spark: SparkSession, tables_dir: str, out: str | None =
 
 def ingest_sales_folder(spark: SparkSession, landing: str, accounts: DataFrame, root: str, as_of: str = AS_OF,
                         files_per_batch: int = 10) -> DataFrame:
-    """Watch the folders under ``landing`` and post each new file through its feed's mapping into one ledger.
+    """Watch the folders under ``landing`` and post all new files, each through its feed's mapping, into one ledger.
 
     ``*.parquet`` files are the numeric feed and ``*.avro`` files the
     text-valued feed, in any sub-folder of ``landing``; each format is a file stream with its own checkpoint,
@@ -145,11 +170,12 @@ def ingest_sales_folder(spark: SparkSession, landing: str, accounts: DataFrame,
     for mapping, source in streams:
         def handle(batch: DataFrame, batch_id: int, mapping: FeedMapping = mapping) -> None:
             if not batch.isEmpty():
-                store.post_batch(batch, mapping, accounts, as_of, batch_id)
+                store.receive(batch, mapping, batch_id)
 
         q = (source.writeStream.foreachBatch(handle)
              .option("checkpointLocation", f"{root}/checkpoint/{mapping.feed}").trigger(availableNow=True).start())
         _run(q)
+    store.post([mapping for mapping, _ in streams], accounts, as_of)
     return store.result()
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from cairn.operators.posting import PARQUET_FEED
 from cairn.operators.windows import cumulative
 from cairn.plans import ledger
+from cairn.sources.snapshots import PartitionedTable
 from cairn.sources.tables import SCHEMAS
-from cairn.streaming.postings import PostingStore
+from cairn.streaming.postings import PostingStore, ingest_sales_folder
 from tests.helpers import duck, rows_of, sql_rows
 
 
@@ -79,3 +80,50 @@ def test_a_batch_opens_only_its_own_buckets_and_months(spark, scratch, monkeypat
     legs = {(r.source_system_txn_id, r.acc_name): r.reject_reason for r in store.result().collect()}
     # the second batch repeats one sale and contradicts another
     assert legs["s1", "Product Sales"] is None and legs["s2", "Product Sales"] == "conflict" and legs["s8", "Product Sales"] is None
+
+
+def test_waiting_files_are_posted_together(spark, scratch, monkeypatch):
+    # made-up sales: twelve files in several batches, all of the same months; one sale comes twice, another is contradicted
+    rows = [(f"s{i}", "1", f"01-{month}-24", 5.0, 1.0, 0.1) for i in range(12) for month in ("Jan", "Feb")[i % 2:i % 2 + 1]]
+    accounts = spark.createDataFrame([("100", "Product Sales", "I", ""), ("200", "Value Added Tax", "L", ""), ("300", "Excise Duty", "L", "")], SCHEMAS["accounts"])
+
+    def land(name, *sales):
+        spark.createDataFrame(sales, SCHEMAS["sale_feed"]).coalesce(1).write.parquet(f"{scratch}/landing/{name}")
+
+    for i, row in enumerate(rows):
+        land(f"f{i}", row, rows[0])
+    writes = []
+    replace = PartitionedTable.replace
+    monkeypatch.setattr(PartitionedTable, "replace", lambda self, parts, legs: writes.append(set(parts)) or replace(self, parts, legs))
+
+    def run():
+        legs = ingest_sales_folder(spark, f"{scratch}/landing", accounts, f"{scratch}/out", files_per_batch=3)
+        return {(r.source_system_txn_id, r.acc_name): (r.posting_month, r.reject_reason) for r in legs.collect()}
+
+    found = run()
+    assert len(writes) == 1 and len(found) == 36 and found["s1", "Product Sales"] == ("2024-02", None)
+    # a run that is stopped before it posts leaves its files to the next
+    land("late", ("s1", "1", "01-Mar-24", 5.0, 1.0, 0.1))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(PostingStore, "post", lambda *_: None)
+        assert run() == found
+    found = run()
+    assert len(found) == 36 and found["s1", "Product Sales"] == (None, "conflict") and found["s0", "Product Sales"] == ("2024-01", None)
+    assert writes[1:] == [{"2024-02", "rejected"}]
+    run()
+    assert len(writes) == 2
+
+
+def test_reposting_leaves_posted_legs_alone(spark, scratch):
+    sales = spark.createDataFrame([("a", "1", "01-Mar-24", 10.0, 1.0, 0.1)], SCHEMAS["sale_feed"])
+    none = spark.createDataFrame([], SCHEMAS["sale_feed_avro"])
+    accounts = [("100", "Product Sales", "I", ""), ("200", "Value Added Tax", "L", "")]
+    few, many = (spark.createDataFrame(accounts[:n], SCHEMAS["accounts"]) for n in (1, 2))
+    ledger.post_both_feeds(sales, none, few, "2024-12-31", scratch, run=1)
+    table = ledger.StoredLegs(spark, scratch).table
+    before = table.paths()
+    ledger.repost_rejects(many, "2024-12-31", scratch, run=2)
+    after = table.paths()
+    assert set(before["2024-03"]) < set(after["2024-03"]) and table.read(["2024-03"]).count() == 2
+    ledger.repost_rejects(many, "2024-12-31", scratch, run=2)
+    assert table.paths() == after
