@@ -259,22 +259,20 @@ def partnerships(deliveries: DataFrame, matches: DataFrame, k: int = 10) -> Data
     A partnership counts every run scored while the pair was at the crease,
     extras included; Balls counts the deliveries faced (not wides). The pair
     is named in name order, so the striker and non-striker roles merge.
-    Deliveries are aggregated per (match, innings, pair), combined in each
-    task before the shuffle, then ranked per season with a row-number filter
-    that keeps ``k`` rows per task before the final shuffle.
+    Each task gathers the different balls of every (match, innings, pair), which
+    drops copies and names the pair once for all its balls, so only short rows
+    are shuffled, and only once. Pairs are then ranked per season with a
+    row-number filter that keeps ``k`` rows per task before the final shuffle.
     """
     faced = F.col("extra_type").isNotNull() & ~F.col("extra_type").isin(NOT_FACED)
-    rows = distinct_deliveries(
-        deliveries, ["batter", "non_striker", "total_run", "battingteam", faced.alias("faced")],
-        F.col("batter").isNotNull() & F.col("non_striker").isNotNull(),
+    pair = ["id", "innings", "Batter1", "Batter2"]
+    rows = deliveries.filter(F.col("batter").isNotNull() & F.col("non_striker").isNotNull()).select(
+        "id", "innings", F.least("batter", "non_striker").alias("Batter1"), F.greatest("batter", "non_striker").alias("Batter2"),
+        F.struct("overs", "ballnumber", "total_run", "battingteam", faced.alias("faced"), (F.col("batter") < F.col("non_striker")).alias("first")).alias("ball"),
     )
-    per = (
-        rows.groupBy(
-            "id", "innings",
-            F.least("batter", "non_striker").alias("Batter1"), F.greatest("batter", "non_striker").alias("Batter2"),
-        )
-        .agg(F.sum("total_run").alias("Runs"), F.count_if("faced").alias("Balls"),
-             F.min("battingteam").alias("Team"))
+    balls = rows.groupBy(*pair).agg(F.collect_set("ball").alias("balls")).select(*pair, F.inline("balls"))
+    per = balls.groupBy(*pair).agg(
+        F.sum("total_run").alias("Runs"), F.count_if("faced").alias("Balls"), F.min("battingteam").alias("Team")
     )
     joined = with_match_details(per, matches, "Team", batting=True)
     order = [F.col("Runs").desc(), F.col("Balls").asc(), F.col("id").asc(), F.col("innings").asc(),
