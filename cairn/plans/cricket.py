@@ -15,13 +15,15 @@ by range, for ranking.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.dates import DAY_MONTH_YEAR, format_date, parse_date
 from cairn.functions.numeric import ratio_half_up
 from cairn.operators.windows import first_crossing, numbered, running_sum, top_k
-from cairn.session import work_path
+from cairn.session import session_conf, work_path
 from cairn.sources.files import csv_scan, csv_sink_partitioned
 from cairn.sources.tables import read_table
 
@@ -37,6 +39,14 @@ BOWLER_WICKETS = ["caught", "caught and bowled", "stumped", "bowled", "lbw"]
 REPORT_DATE = "dd-MMM-yy"
 
 _KEY = ["id", "innings", "overs", "ballnumber"]
+#: Most bytes of deliveries that a task reads at once. They are stored in few bytes each, but held whole while copies are dropped.
+READ_BYTES = 16 << 20
+
+
+def short_reads(spark: SparkSession) -> AbstractContextManager:
+    """Let each task of the jobs run in this block read few deliveries, however large the table is."""
+    now = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return session_conf(spark, {"spark.sql.files.maxPartitionBytes": str(min(now, READ_BYTES))})
 
 
 def distinct_deliveries(deliveries: DataFrame, columns: list[str | Column], predicate: Column | None = None) -> DataFrame:
@@ -48,7 +58,8 @@ def distinct_deliveries(deliveries: DataFrame, columns: list[str | Column], pred
     Copies are dropped in each task before the shuffle, so however many
     copies of one row arrive, they never gather in one task. Each task holds
     its rows while it looks for copies, so ask for short columns, such as
-    whether a wicket counts instead of the names of its kind and player.
+    whether a wicket counts instead of the names of its kind and player, and
+    run the job within :func:`short_reads`.
     """
     rows = deliveries if predicate is None else deliveries.filter(predicate)
     return rows.select(*_KEY, *columns).distinct()
@@ -327,43 +338,50 @@ def fastest_fifties(spark: SparkSession, tables_dir: str, out: str | None = None
 def most_fours_innings(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per season, every batting innings ranked by fours; CSV per season."""
     d, m = _inputs(spark, tables_dir)
-    return publish_report(spark, innings_table(d, m, by_fours=True), "most_fours_innings", out)
+    with short_reads(spark):
+        return publish_report(spark, innings_table(d, m, by_fours=True), "most_fours_innings", out)
 
 
 def highest_scores(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per season, every batting innings ranked by runs; CSV per season."""
     d, m = _inputs(spark, tables_dir)
-    return publish_report(spark, innings_table(d, m, by_fours=False), "highest_scores", out)
+    with short_reads(spark):
+        return publish_report(spark, innings_table(d, m, by_fours=False), "highest_scores", out)
 
 
 def season_batting(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Season batting table with one ranking by runs over all seasons; CSV per season."""
     d, m = _inputs(spark, tables_dir)
-    return publish_report(spark, season_batting_table(d, m), "season_batting", out)
+    with short_reads(spark):
+        return publish_report(spark, season_batting_table(d, m), "season_batting", out)
 
 
 def season_bowling(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Season bowling table with one ranking by wickets over all seasons; CSV per season."""
     d, m = _inputs(spark, tables_dir)
-    return publish_report(spark, season_bowling_table(d, m), "season_bowling", out)
+    with short_reads(spark):
+        return publish_report(spark, season_bowling_table(d, m), "season_bowling", out)
 
 
 def most_runs_conceded(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per season, every bowling spell ranked by runs conceded; CSV per season."""
     d, m = _inputs(spark, tables_dir)
-    return publish_report(spark, runs_conceded_table(d, m), "most_runs_conceded", out)
+    with short_reads(spark):
+        return publish_report(spark, runs_conceded_table(d, m), "most_runs_conceded", out)
 
 
 def venue_batting_leaders(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten leading run scorers at each venue over all seasons."""
     d, m = _inputs(spark, tables_dir)
-    return venue_leaders(d, m, k)
+    with short_reads(spark):
+        return venue_leaders(d, m, k).checkpoint()
 
 
 def partnership_records(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten highest partnerships of each season."""
     d, m = _inputs(spark, tables_dir)
-    return partnerships(d, m, k)
+    with short_reads(spark):
+        return partnerships(d, m, k).checkpoint()
 
 
 def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
