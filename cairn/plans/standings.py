@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.numeric import ratio_half_up
-from cairn.plans.cricket import distinct_deliveries
+from cairn.plans.cricket import distinct_deliveries, short_reads
 from cairn.sources.tables import read_table
 
 #: Balls of a full innings, which count for a team that is all out.
@@ -57,7 +57,8 @@ def season_table(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def season_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League table of every season."""
-    return season_table(read_table(spark, tables_dir, "matches"), read_table(spark, tables_dir, "deliveries"))
+    with short_reads(spark):
+        return season_table(read_table(spark, tables_dir, "matches"), read_table(spark, tables_dir, "deliveries")).checkpoint()
 
 
 SEASON_STANDINGS_SQL = """

@@ -2,9 +2,27 @@
 
 import re
 
-from cairn.plans import cricket
+from cairn.plans import cricket, standings
 from cairn.sources.tables import read_table
 
+SPLIT = "spark.sql.files.maxPartitionBytes"
+
+
+def test_each_task_reads_few_deliveries(spark, small, monkeypatch):
+    before, during = spark.conf.get(SPLIT), []
+
+    def watched(rows, *args):
+        during.append(int(spark.conf.get(SPLIT)))
+        return distinct(rows, *args)
+
+    distinct = cricket.distinct_deliveries
+    monkeypatch.setattr(cricket, "distinct_deliveries", watched)
+    monkeypatch.setattr(standings, "distinct_deliveries", watched)
+    for report in (cricket.fastest_fifties, cricket.fastest_centuries, cricket.most_runs_conceded, standings.season_standings):
+        report(spark, small)
+    assert during == [cricket.READ_BYTES] * 4
+    assert spark.conf.get(SPLIT) == before
+
 
 def test_the_balls_of_partnerships_are_shuffled_once(spark, small):
     report = cricket.partnerships(read_table(spark, small, "deliveries"), read_table(spark, small, "matches"))
