@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from cairn.operators import models
 from cairn.plans import learning
 
 
@@ -40,3 +41,19 @@ def test_kmeans_assigns_rows_to_nearest_centre(spark, small):
     centres = np.stack([x[c == k].mean(0) for k in (0, 1)])
     d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(2)
     assert (d.argmin(1) == c).mean() > 0.99
+
+
+def test_more_kmeans_starts_take_no_more_jobs(spark):
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.normal(at, 0.1, (60, 3)) for at in (0, 5)])
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "id long, v array<double>")
+    jobs = []
+    for starts in (1, 8):
+        spark.sparkContext.setJobGroup(f"{starts} starts", "")
+        centres = models.kmeans_best_of(df, "v", 2, starts, 7)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{starts} starts")))
+        assert np.allclose(sorted(centres.tolist()), [x[:60].mean(axis=0), x[60:].mean(axis=0)])
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs[1] <= jobs[0] + 4
+    same = df.select("id", F.array(F.lit(1.0), F.lit(2.0)).alias("v"))
+    assert models.kmeans_best_of(same, "v", 2, 3, 7).tolist() == [[1, 2]]
