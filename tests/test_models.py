@@ -57,3 +57,17 @@ def test_more_kmeans_starts_take_no_more_jobs(spark):
     assert jobs[1] <= jobs[0] + 4
     same = df.select("id", F.array(F.lit(1.0), F.lit(2.0)).alias("v"))
     assert models.kmeans_best_of(same, "v", 2, 3, 7).tolist() == [[1, 2]]
+
+
+def test_neighbours_are_compared_with_close_groups_only(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(4000, 2))
+    df = spark.createDataFrame([(i, v, i % 2) for i, v in enumerate(x.tolist())], "id long, v array<double>, y int")
+    asked = df.filter("id % 40 = 0")
+    got = {}
+    for r in models.nearest_neighbours(df, asked, "id", "v", "y", 7).orderBy("qkey", "rank").collect():
+        got.setdefault(r.qkey, []).append(r.nkey)
+    assert got == {i: np.argsort(((x - x[i]) ** 2).sum(axis=1), kind="stable")[:7].tolist() for i in range(0, 4000, 40)}
+    groups = models._near_groups(x, 256)
+    assert sorted(np.concatenate(groups).tolist()) == list(range(4000)) and max(map(len, groups)) <= 256
+    assert sum(np.ptp(x[g], axis=0).prod() for g in groups) < 2 * np.ptp(x, axis=0).prod()
