@@ -40,13 +40,14 @@ def _create(spark: SparkSession, table: str, schema: T.StructType, partition: st
     spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {by} LOCATION '{location}'")
 
 
-def rebuild(spark: SparkSession, sources: str, root: str, now: str, database: str = "restaurant_warehouse") -> DataFrame:
+def rebuild(spark: SparkSession, sources: str, root: str, now: str, database: str = "restaurant_warehouse", packed: bool = False) -> DataFrame:
     """Reset all tables of ``database`` from the files below ``sources`` and report what each holds.
 
     ``sources`` has ``countries`` (CSV with a header), ``run_log`` (CSV without
     one) and ``responses`` (one JSON document per file, named
-    ``restaurants_<date>_<number>.json`` or in a folder of that name). The
-    tables' data go to a new folder below ``root``.
+    ``restaurants_<date>_<number>.json`` or in a folder of that name; with
+    ``packed``, many documents to a file, as ``documents_sink`` writes them).
+    The tables' data go to a new folder below ``root``.
     """
     folder = f"{root.rstrip('/')}/rebuild={uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -59,7 +60,7 @@ def rebuild(spark: SparkSession, sources: str, root: str, now: str, database: st
     lines = csv_scan_named(spark, f"{sources}/run_log", SCHEMAS["run_log"].names)
     typed_run_log(lines).write.insertInto(new["run_log"])
 
-    documents = documents_scan(spark, f"{sources}/responses")
+    documents = documents_scan(spark, f"{sources}/responses", packed)
     pages = documents.select(F.regexp_extract("file_path", "(restaurants_[^/]*)", 1).alias("file_name"), "body")
     rows, unreadable = flatten(pages)
     unreadable.write.parquet(f"{folder}/quarantine")
