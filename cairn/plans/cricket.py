most_runs_conceded: shuffle each bowler's balls once

Symptom: The report shuffled eight times as much data as it read: 494 MB written and 508 MB read for 60 MB of tables.
Evidence: Dropping repeated deliveries shuffled every ball with the bowler's name (275 MB), and adding up the spells then shuffled 4.2 million partial sums for 400,000 spells (180 MB).
Fix: Each task gathers the different balls of a bowler in a match, and they are shuffled once by match and bowler; the spell is worked out from them in place. Gathering holds a ball in about a fifth more memory, so tasks of the cricket reports read 12 MB of deliveries at most instead of 16.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1382 -> 651 s, shuffle 6.90 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 268 -> 76 MB; at 6 GB of input CPU 4808 -> 2162 s, shuffle 44.07 -> 12.77 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 4.19 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 537 -> 277 MB; with hot keys, at 1 GB of input CPU 1158 -> 694 s, shuffle 6.90 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 268 -> 76 MB.

@@ -40,7 +40,7 @@ REPORT_DATE = "dd-MMM-yy"
 
 _KEY = ["id", "innings", "overs", "ballnumber"]
 #: Most bytes of deliveries that a task reads at once. They are stored in few bytes each, but held whole while copies are dropped.
-READ_BYTES = 16 << 20
+READ_BYTES = 12 << 20
 
 
 def short_reads(spark: SparkSession) -> AbstractContextManager:
@@ -49,7 +49,8 @@ def short_reads(spark: SparkSession) -> AbstractContextManager:
     return session_conf(spark, {"spark.sql.files.maxPartitionBytes": str(min(now, READ_BYTES))})
 
 
-def distinct_deliveries(deliveries: DataFrame, columns: list[str | Column], predicate: Column | None = None) -> DataFrame:
+def distinct_deliveries(deliveries: DataFrame, columns: list[str | Column], predicate: Column | None = None,
+                        player: str | None = None) -> DataFrame:
     """Deliveries with repeated rows counted once.
 
     Rows equal in match, innings, over and ball number are copies of one
@@ -60,9 +61,20 @@ def distinct_deliveries(deliveries: DataFrame, columns: list[str | Column], pred
     its rows while it looks for copies, so ask for short columns, such as
     whether a wicket counts instead of the names of its kind and player, and
     run the job within :func:`short_reads`.
+
+    With the column of a ``player``, the result has one row per match and
+    player, with that player's different deliveries in the array ``balls``.
+    They are shuffled once, under one copy of the name, and what is worked out
+    from them needs no other shuffle. An array is never longer than what one
+    player bowls or faces in a match.
     """
     rows = deliveries if predicate is None else deliveries.filter(predicate)
-    return rows.select(*_KEY, *columns).distinct()
+    if player is None:
+        return rows.select(*_KEY, *columns).distinct()
+    rows = rows.select(*_KEY, player, *columns)
+    match = _KEY[0]
+    ball = [c for c in rows.columns if c not in (match, player)]
+    return rows.groupBy(match, player).agg(F.collect_set(F.struct(*ball)).alias("balls"))
 
 
 def distinct_matches(matches: DataFrame) -> DataFrame:
@@ -190,22 +202,39 @@ def season_batting_table(deliveries: DataFrame, matches: DataFrame) -> DataFrame
                          "4s", "6s", "season")
 
 
+def _distinct_in(values: str) -> Column:
+    """Number of different values of an array, nulls left out."""
+    return F.size(F.array_distinct(F.array_compact(values))).cast("bigint")
+
+
+def _count_in(flags: str) -> Column:
+    """Number of true flags of an array."""
+    return F.size(F.filter(flags, lambda flag: flag)).cast("bigint")
+
+
+def _sum_in(values: str) -> Column:
+    """Sum of an array, nulls left out; NULL if nothing is left."""
+    return F.aggregate(values, F.lit(None).cast("bigint"), lambda total, value: F.coalesce(total + value, total, value))
+
+
 def bowling_spells(deliveries: DataFrame) -> DataFrame:
     """One row per (match, bowler) over bowling rows (byes, leg byes and penalties excluded)."""
-    rows = distinct_deliveries(
+    spells = distinct_deliveries(
         deliveries,
-        ["bowler", "total_run", "iswicketdelivery", "battingteam", F.col("kind").isin(BOWLER_WICKETS).alias("credited"),
+        ["total_run", "iswicketdelivery", "battingteam", F.col("kind").isin(BOWLER_WICKETS).alias("credited"),
          (F.col("player_out") != "NA").alias("out")],
         F.col("extra_type").isNotNull() & ~F.col("extra_type").isin(NOT_BOWLED),
+        "bowler",
     )
-    return rows.groupBy("id", "bowler").agg(
-        F.size(F.collect_set("innings")).cast("bigint").alias("inns"),
-        F.count_if("credited").alias("wk"),
-        F.count_if("out").alias("outs"),
-        F.sum("total_run").cast("bigint").alias("runs"),
-        F.size(F.collect_set("overs")).cast("bigint").alias("ov"),
-        F.sum("iswicketdelivery").alias("dels"),
-        F.min("battingteam").alias("battingteam"),
+    return spells.select(
+        "id", "bowler",
+        _distinct_in("balls.innings").alias("inns"),
+        _count_in("balls.credited").alias("wk"),
+        _count_in("balls.out").alias("outs"),
+        _sum_in("balls.total_run").alias("runs"),
+        _distinct_in("balls.overs").alias("ov"),
+        _sum_in("balls.iswicketdelivery").alias("dels"),
+        F.array_min("balls.battingteam").alias("battingteam"),
     )
 
 

@@ -69,6 +69,24 @@ def test_milestone_counts_balls_not_wides(spark):
     assert [(r.Player, r.BF, r.Runs, r.Against, r.MatchDate) for r in out] == [("A", 9, 54, "T2", "05-Apr-16")]
 
 
+def test_bowling_spells_of_repeated_and_incomplete_deliveries(spark):
+    # made-up deliveries: copies in several partitions, and rows with nulls in them
+    ball = dict(id=1, batter="A", extra_type="NA", batsman_run=0, total_run=0)
+    rows = [dict(ball, overs=0, ballnumber=1, total_run=4)] * 4 + [dict(ball, overs=None, ballnumber=2, total_run=1)] * 2 + [
+        dict(ball, overs=1, ballnumber=1, innings=None, total_run=None, kind=None, player_out=None),
+        dict(ball, overs=1, ballnumber=2, iswicketdelivery=1, kind="run out", player_out="A"),
+        dict(ball, overs=1, ballnumber=3, iswicketdelivery=1, kind="bowled", player_out="A"),
+        dict(ball, overs=2, ballnumber=1, extra_type="byes", total_run=4),
+        dict(ball, overs=2, ballnumber=2, extra_type=None, total_run=4),
+        dict(ball, overs=3, ballnumber=1, bowler=None, battingteam=None, total_run=None),
+    ]
+    d = spark.createDataFrame(_balls(rows), SCHEMAS["deliveries"]).repartition(3)
+    fields = ["id", "bowler", "inns", "wk", "outs", "runs", "ov", "dels", "battingteam"]
+    got = {tuple(r) for r in cricket.bowling_spells(d).select(fields).collect()}
+    assert got == {(1, "B", 1, 1, 2, 5, 2, 2, "T1"), (1, None, 1, 0, 0, None, 1, 0, None)}
+    assert cricket.bowling_spells(d.limit(0)).count() == 0
+
+
 def _fold(start, changes):
     master = {r["acc_no"]: (r["acc_name"], r["acc_type"], r["acc_desc"]) for r in start}
     for c in sorted(changes, key=lambda c: (c["changed_at"], c["change_id"])):

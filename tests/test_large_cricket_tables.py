@@ -28,3 +28,9 @@ def test_the_balls_of_partnerships_are_shuffled_once(spark, small):
     report = cricket.partnerships(read_table(spark, small, "deliveries"), read_table(spark, small, "matches"))
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange hashpartitioning\(id#\d+L?, innings", plan)) == 1
+
+
+def test_the_balls_of_bowling_spells_are_shuffled_once(spark, small):
+    spells = cricket.bowling_spells(read_table(spark, small, "deliveries"))
+    plan = spells._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan)) == ["id, bowler"]
