fastest_fifties: shuffle each batter's balls once

Symptom: The report shuffled nine times as much data as it read: 517 MB written and 521 MB read for 60 MB of tables.
Evidence: Every ball was shuffled twice, first to drop repeated deliveries (261 MB) and then to put each innings in order (246 MB), although one innings in ten reaches fifty.
Fix: Each task gathers the different balls of a batter in a match, and they are shuffled once by match and batter. Innings whose runs cannot reach the milestone are left out before the balls are put in order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1324 -> 725 s, shuffle 6.53 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 311 -> 244 MB; at 6 GB of input CPU 4269 -> 2234 s, shuffle 40.77 -> 11.22 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.24 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 470 -> 134 MB; with hot keys, at 1 GB of input CPU 1265 -> 763 s, shuffle 6.44 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 311 -> 210 MB.

@@ -120,13 +120,17 @@ def milestone_innings(deliveries: DataFrame, threshold: int) -> DataFrame:
 
     BF is the number of balls faced up to and including the ball on which the
     running total first reached the threshold; Runs, 4s and 6s cover the
-    whole innings.
+    whole innings. Only innings with enough runs are put in order ball by ball.
     """
-    rows = distinct_deliveries(
+    innings = distinct_deliveries(
         deliveries,
-        ["batter", "batsman_run", "battingteam"],
+        ["batsman_run", "battingteam"],
         F.col("extra_type").isNotNull() & ~F.col("extra_type").isin(NOT_FACED),
+        "batter",
     )
+    # No running total is higher than the sum of the runs above zero.
+    most = F.aggregate("balls.batsman_run", F.lit(0).cast("bigint"), lambda total, runs: total + F.greatest(runs, F.lit(0)))
+    rows = innings.filter(most >= threshold).select("id", "batter", F.inline("balls"))
     seq = running_sum(rows, ["id", "batter"], [F.col("innings"), F.col("overs"), F.col("ballnumber")],
                       "batsman_run", seq="_n", total="_run")
     agg = seq.groupBy("id", "batter").agg(

@@ -69,6 +69,23 @@ def test_milestone_counts_balls_not_wides(spark):
     assert [(r.Player, r.BF, r.Runs, r.Against, r.MatchDate) for r in out] == [("A", 9, 54, "T2", "05-Apr-16")]
 
 
+def test_milestones_of_repeated_and_incomplete_deliveries(spark):
+    # made-up deliveries: copies in several partitions, rows with nulls in them, and runs taken back
+    ball = dict(id=1, extra_type="NA", total_run=0)
+    sixes = [dict(ball, batter="A", overs=i, ballnumber=1, batsman_run=6) for i in range(9)]
+    rows = sixes * 3 + [
+        dict(ball, batter="A", overs=None, ballnumber=1, batsman_run=0),  # counts as the first ball
+        dict(ball, batter="A", overs=4, ballnumber=2, batsman_run=None, battingteam=None),
+        dict(ball, batter="A", overs=9, ballnumber=1, batsman_run=-20),
+    ]
+    rows += [dict(r, batter=None) for r in sixes] + [dict(r, batter="B") for r in sixes[:8]] * 2
+    d = spark.createDataFrame(_balls(rows), SCHEMAS["deliveries"]).repartition(3)
+    fields = ["id", "batter", "BF", "Runs", "4s", "6s", "battingteam"]
+    got = {tuple(r) for r in cricket.milestone_innings(d, 50).select(fields).collect()}
+    assert got == {(1, "A", 11, 34, 0, 9, "T1"), (1, None, 9, 54, 0, 9, "T1")}
+    assert cricket.milestone_innings(d.limit(0), 50).count() == 0
+
+
 def test_bowling_spells_of_repeated_and_incomplete_deliveries(spark):
     # made-up deliveries: copies in several partitions, and rows with nulls in them
     ball = dict(id=1, batter="A", extra_type="NA", batsman_run=0, total_run=0)

@@ -30,7 +30,15 @@ def test_the_balls_of_partnerships_are_shuffled_once(spark, small):
     assert len(re.findall(r"Exchange hashpartitioning\(id#\d+L?, innings", plan)) == 1
 
 
+def hash_shuffles(df):
+    """The keys of each shuffle by hash in the plan."""
+    plan = re.sub(r"#\d+L?", "", df._jdf.queryExecution().executedPlan().toString())
+    return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+
+
 def test_the_balls_of_bowling_spells_are_shuffled_once(spark, small):
-    spells = cricket.bowling_spells(read_table(spark, small, "deliveries"))
-    plan = spells._jdf.queryExecution().executedPlan().toString()
-    assert re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan)) == ["id, bowler"]
+    assert hash_shuffles(cricket.bowling_spells(read_table(spark, small, "deliveries"))) == ["id, bowler"]
+
+
+def test_the_balls_of_fifties_are_shuffled_once(spark, small):
+    assert hash_shuffles(cricket.milestone_innings(read_table(spark, small, "deliveries"), 50)) == ["id, batter"]
