@@ -42,3 +42,10 @@ def test_the_balls_of_bowling_spells_are_shuffled_once(spark, small):
 
 def test_the_balls_of_fifties_are_shuffled_once(spark, small):
     assert hash_shuffles(cricket.milestone_innings(read_table(spark, small, "deliveries"), 50)) == ["id, batter"]
+
+
+def test_innings_short_of_a_hundred_are_left_out_before_balls_are_ordered(spark, small):
+    innings = cricket.milestone_innings(read_table(spark, small, "deliveries"), 100)
+    assert hash_shuffles(innings) == ["id, batter"]
+    plan = innings._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Window .*Generate inline.*Filter [^\n]*>= 100.*Aggregate", plan, re.DOTALL)
